@@ -1,0 +1,49 @@
+"""Compare a job's rows with its DuckDB statement over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+
+TABLES = ["submissions", "post_info", "extracted_posts", "verdict_labels", "word_lists", "lemma_lexicon"]
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isinf(v):
+            return v
+        return round(v, 6) + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def normalized(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def compare(spark_df, data_dir: str, sql: str) -> tuple[Counter, Counter]:
+    """Rows only in Spark's result, and rows only in DuckDB's."""
+    cols, expected = duckdb_rows(data_dir, sql)
+    got = [tuple(r[c] for c in cols) for r in spark_df.collect()]
+    a, b = normalized(got), normalized(expected)
+    return a - b, b - a
