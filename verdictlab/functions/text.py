@@ -81,29 +81,6 @@ def is_proper_noun(token: Column, index: Column) -> Column:
     return token.rlike(UPPER_START) & (index > 0) & (token != F.lit("I"))
 
 
-def is_stop_word(token: Column, stop_words: list[str], case_sensitive: bool = True) -> Column:
-    if not stop_words:
-        return F.lit(False)
-    probe = token if case_sensitive else F.lower(token)
-    words_ = stop_words if case_sensitive else sorted({w.lower() for w in stop_words})
-    return probe.isin(words_)
-
-
-def keep_word(
-    token: Column,
-    index: Column,
-    stop_words: list[str],
-    case_sensitive: bool = True,
-    drop_proper_nouns: bool = True,
-) -> Column:
-    """The keep rule of cleaning for one token at ``index`` in its sentence."""
-    keep = ~is_stop_word(token, stop_words, case_sensitive)
-    keep = keep & is_alphanumeric(token) & ~token.rlike(DIGITS)
-    if drop_proper_nouns:
-        keep = keep & ~is_proper_noun(token, index)
-    return keep
-
-
 def suffix_candidates(word: Column) -> Column:
     """array<string>: the word and each applicable suffix rewrite (null if not applicable)."""
     rewrites = [
@@ -116,6 +93,15 @@ def suffix_candidates(word: Column) -> Column:
     return F.array(word, *rewrites)
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_list(values: Iterable[str]) -> str:
+    return ", ".join(sql_string(v) for v in values)
+
+
 class Lexicon:
     """A noun lexicon small enough to inline in the plan.
 
@@ -126,74 +112,115 @@ class Lexicon:
         self.irregular = dict(irregular)
         self.forms = sorted(set(forms))
 
-    def lemma(self, word: Column) -> Column:
-        """Noun lemma of a lower-case word.
+    def lemma_sql(self, word: str) -> str:
+        """SQL for the noun lemma of the lower-case word expression ``word``.
 
         An irregular form gives its lemma; else the shortest, then first in code-point
         order, of the word and its suffix rewrites that is a lexicon form; else the word.
         """
-        if self.forms:
-            found = F.filter(
-                suffix_candidates(word), lambda c: c.isNotNull() & c.isin(self.forms)
-            )
-            best = F.array_min(
-                F.transform(found, lambda c: F.struct(F.length(c).alias("n"), c.alias("w")))
-            ).getField("w")
-        else:
-            best = F.lit(None).cast("string")
+        parts = []
         if self.irregular:
             keys = sorted(self.irregular)
-            table = F.map_from_arrays(
-                F.array(*[F.lit(k) for k in keys]),
-                F.array(*[F.lit(self.irregular[k]) for k in keys]),
+            values = [self.irregular[k] for k in keys]
+            table = f"map_from_arrays(array({_sql_list(keys)}), array({_sql_list(values)}))"
+            parts.append(f"try_element_at({table}, {word})")
+        if self.forms:
+            rewrites = ", ".join(
+                f"CASE WHEN endswith({word}, {sql_string(suffix)}) "
+                f"THEN concat(left({word}, length({word}) - {len(suffix)}), {sql_string(replacement)}) END"
+                for suffix, replacement in NOUN_SUFFIX_RULES
             )
-            return F.coalesce(F.try_element_at(table, word), best, word)
-        return F.coalesce(best, word)
+            found = f"filter(array({word}, {rewrites}), c_ -> c_ IS NOT NULL AND c_ IN ({_sql_list(self.forms)}))"
+            parts.append(f"array_min(transform({found}, c_ -> named_struct('n', length(c_), 'w', c_))).w")
+        parts.append(word)
+        return f"coalesce({', '.join(parts)})"
 
+    def lemma(self, word_col: str) -> Column:
+        """The noun lemma of the lower-case word column named ``word_col``."""
+        return F.expr(self.lemma_sql(f"`{word_col}`"))
 
-def kept_sentence_words(
-    sentence: Column,
-    stop_words: list[str],
-    case_sensitive: bool = True,
-    drop_proper_nouns: bool = True,
-) -> Column:
-    """array<string>: the kept words of one sentence, case kept."""
-    return F.filter(
-        words(sentence),
-        lambda t, i: keep_word(t, i, stop_words, case_sensitive, drop_proper_nouns),
+
+# The cleaning expressions below are emitted as Spark SQL text: a stop list or
+# lexicon of thousands of words then reaches the JVM in one call, and the
+# optimizer turns each membership test into a hash-set lookup.
+
+
+def _stop_sql(token: str, stop_words: list[str], case_sensitive: bool) -> str:
+    if not stop_words:
+        return "false"
+    if case_sensitive:
+        return f"{token} IN ({_sql_list(sorted(set(stop_words)))})"
+    return f"lower({token}) IN ({_sql_list(sorted({w.lower() for w in stop_words}))})"
+
+
+def keep_word_sql(
+    token: str, index: str, stop_words: list[str], case_sensitive: bool = True, drop_proper_nouns: bool = True
+) -> str:
+    """SQL of the keep rule for ``token`` at ``index`` in its sentence."""
+    rule = (
+        f"NOT {_stop_sql(token, stop_words, case_sensitive)}"
+        f" AND {token} RLIKE {sql_string(ALPHANUMERIC)}"
+        f" AND NOT {token} RLIKE {sql_string(DIGITS)}"
     )
+    if drop_proper_nouns:
+        rule += f" AND NOT ({token} RLIKE {sql_string(UPPER_START)} AND {index} > 0 AND {token} <> 'I')"
+    return rule
+
+
+def sentences_sql(text: str) -> str:
+    return f"split(coalesce({text}, ''), {sql_string(SENTENCE_BREAK)}, -1)"
+
+
+def words_sql(sentence: str) -> str:
+    return f"regexp_extract_all(regexp_replace({sentence}, {sql_string(CLITIC)}, '$2'), {sql_string(WORD)}, 0)"
+
+
+def kept_sentence_words_sql(
+    sentence: str, stop_words: list[str], case_sensitive: bool = True, drop_proper_nouns: bool = True
+) -> str:
+    """SQL of array<string>: the kept words of one sentence, case kept."""
+    keep = keep_word_sql("t_", "i_", stop_words, case_sensitive, drop_proper_nouns)
+    return f"filter({words_sql(sentence)}, (t_, i_) -> {keep})"
+
+
+def kept_words_sql(
+    text: str, stop_words: list[str], case_sensitive: bool = True, drop_proper_nouns: bool = True
+) -> str:
+    """SQL of array<string>: every kept word of a text, lower-cased, in order."""
+    kept = kept_sentence_words_sql("s_", stop_words, case_sensitive, drop_proper_nouns)
+    return f"flatten(transform({sentences_sql(text)}, s_ -> transform({kept}, k_ -> lower(k_))))"
 
 
 def kept_words(
-    text: Column,
-    stop_words: list[str],
-    case_sensitive: bool = True,
-    drop_proper_nouns: bool = True,
+    text_col: str, stop_words: list[str], case_sensitive: bool = True, drop_proper_nouns: bool = True
 ) -> Column:
-    """array<string>: every kept word of a text, lower-cased, in order."""
-    per_sentence = F.transform(
-        sentences(text),
-        lambda s: F.transform(
-            kept_sentence_words(s, stop_words, case_sensitive, drop_proper_nouns),
-            lambda t: F.lower(t),
-        ),
-    )
-    return F.flatten(per_sentence)
+    """array<string>: every kept word of the text column ``text_col``, lower-cased."""
+    return F.expr(kept_words_sql(f"`{text_col}`", stop_words, case_sensitive, drop_proper_nouns))
+
+
+def kept_sentence_words(
+    sentence_col: str, stop_words: list[str], case_sensitive: bool = True, drop_proper_nouns: bool = True
+) -> Column:
+    """array<string>: the kept words of the sentence column ``sentence_col``."""
+    return F.expr(kept_sentence_words_sql(f"`{sentence_col}`", stop_words, case_sensitive, drop_proper_nouns))
 
 
 def clean_text(
-    text: Column,
+    text_col: str,
     stop_words: list[str],
     lexicon: Lexicon,
     case_sensitive: bool = True,
     drop_proper_nouns: bool = True,
 ) -> Column:
-    """The cleaned text: kept, lower-cased, lemmatized words joined by single spaces."""
-    lemmas = F.transform(
-        kept_words(text, stop_words, case_sensitive, drop_proper_nouns),
-        lambda w: lexicon.lemma(w),
-    )
-    return F.array_join(lemmas, " ")
+    """The cleaned text of column ``text_col``: kept, lower-cased, lemmatized words
+    joined by single spaces."""
+    kept = kept_words_sql(f"`{text_col}`", stop_words, case_sensitive, drop_proper_nouns)
+    return F.expr(f"array_join(transform({kept}, w_ -> {lexicon.lemma_sql('w_')}), ' ')")
+
+
+def drop_stop_words(tokens_col: str, stop_words: list[str], case_sensitive: bool = True) -> Column:
+    """array<string>: the tokens of column ``tokens_col`` that are not stop words."""
+    return F.expr(f"filter(`{tokens_col}`, t_ -> NOT {_stop_sql('t_', stop_words, case_sensitive)})")
 
 
 def split_tokens(text: Column) -> Column:

@@ -83,10 +83,7 @@ def tokenize_words(sentences: DataFrame) -> DataFrame:
 
 
 def remove_stopwords(tokens: DataFrame, stop_words: list[str], case_sensitive: bool = True) -> DataFrame:
-    return tokens.withColumn(
-        "tokens",
-        F.filter("tokens", lambda t: ~tx.is_stop_word(t, stop_words, case_sensitive)),
-    )
+    return tokens.withColumn("tokens", tx.drop_stop_words("tokens", stop_words, case_sensitive))
 
 
 def keep_alphanumeric(tokens: DataFrame) -> DataFrame:
@@ -104,10 +101,10 @@ def remove_proper_nouns(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _shape_kept(sentence: Column, rules: CleaningRules, with_stop: bool) -> Column:
+def _shape_kept(sentence_col: str, rules: CleaningRules, with_stop: bool) -> Column:
     """Kept words of a sentence; the stop test is left out when ``with_stop`` is False."""
     stop = rules.stop_words if with_stop else []
-    return tx.kept_sentence_words(sentence, stop or [], rules.case_sensitive, rules.drop_proper_nouns)
+    return tx.kept_sentence_words(sentence_col, stop or [], rules.case_sensitive, rules.drop_proper_nouns)
 
 
 def _kept_occurrences(stored: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -117,7 +114,7 @@ def _kept_occurrences(stored: DataFrame, rules: CleaningRules) -> DataFrame:
         "oid",
         "field",
         "sentence_no",
-        F.posexplode(_shape_kept(F.col("sentence"), rules, with_stop=rules.stop_words is not None)).alias(
+        F.posexplode(_shape_kept("sentence", rules, with_stop=rules.stop_words is not None)).alias(
             "word_no", "word"
         ),
     )
@@ -133,7 +130,7 @@ def _kept_occurrences(stored: DataFrame, rules: CleaningRules) -> DataFrame:
 def _lemma_table(words: DataFrame, rules: CleaningRules) -> DataFrame:
     """(word, lemma) for distinct lower-case ``words``, resolved against the lexicon."""
     if rules.lexicon is not None:
-        return words.select("word", rules.lexicon.lemma(F.col("word")).alias("lemma"))
+        return words.select("word", rules.lexicon.lemma("word").alias("lemma"))
     lex = rules.lexicon_table
     irregular = lex.where(F.col("kind") == "irregular").select(
         F.col("form").alias("word"), F.col("lemma").alias("irregular")
@@ -160,7 +157,7 @@ def lemmatize_tokens(stored: DataFrame, rules: CleaningRules) -> DataFrame:
     if rules.inline:
         occ = _fields(spread(stored)).select(
             F.explode(
-                tx.kept_words(F.col("text"), rules.stop_words, rules.case_sensitive, rules.drop_proper_nouns)
+                tx.kept_words("text", rules.stop_words, rules.case_sensitive, rules.drop_proper_nouns)
             ).alias("word")
         )
     else:
@@ -178,7 +175,7 @@ def clean_posts(stored: DataFrame, rules: CleaningRules) -> DataFrame:
     if rules.inline:
         cleaned = {
             f: tx.clean_text(
-                F.col(f), rules.stop_words, rules.lexicon, rules.case_sensitive, rules.drop_proper_nouns
+                f, rules.stop_words, rules.lexicon, rules.case_sensitive, rules.drop_proper_nouns
             ).alias(f)
             for f in FIELDS
         }
