@@ -114,10 +114,10 @@ def _kept_occurrences(stored: DataFrame, rules: CleaningRules) -> DataFrame:
         "oid",
         "field",
         "sentence_no",
-        F.posexplode(_shape_kept("sentence", rules, with_stop=rules.stop_words is not None)).alias(
+        F.posexplode_outer(_shape_kept("sentence", rules, with_stop=rules.stop_words is not None)).alias(
             "word_no", "word"
         ),
-    )
+    ).where(F.col("word").isNotNull())
     if rules.stop_words is None:
         probe = F.col("word") if rules.case_sensitive else F.lower(F.col("word"))
         stop = rules.stop_table.select(
@@ -156,10 +156,10 @@ def lemmatize_tokens(stored: DataFrame, rules: CleaningRules) -> DataFrame:
     """Noun lemma of each distinct kept word (lower-cased) over all headers and bodies."""
     if rules.inline:
         occ = _fields(spread(stored)).select(
-            F.explode(
+            F.explode_outer(
                 tx.kept_words("text", rules.stop_words, rules.case_sensitive, rules.drop_proper_nouns)
             ).alias("word")
-        )
+        ).where(F.col("word").isNotNull())
     else:
         occ = _kept_occurrences(stored, rules).select(F.col("lower").alias("word"))
     return _lemma_table(occ.distinct(), rules)

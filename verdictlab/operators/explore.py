@@ -87,9 +87,14 @@ def document_words(cleaned: DataFrame) -> DataFrame:
 
 def explode_label_words(cleaned: DataFrame) -> DataFrame:
     """One row per word occurrence: oid, label, position in the post's list, word."""
-    return document_words(cleaned).select(
-        "oid", "label", F.posexplode("tokens").alias("position", "word")
-    ).withColumn("position", F.col("position").cast("int"))
+    # The outer generator keeps Catalyst from inferring a non-empty filter on the
+    # token list and evaluating the whole cleaning expression a second time below it.
+    return (
+        document_words(cleaned)
+        .select("oid", "label", F.posexplode_outer("tokens").alias("position", "word"))
+        .where(F.col("word").isNotNull())
+        .withColumn("position", F.col("position").cast("int"))
+    )
 
 
 def filter_ignored_words(occurrences: DataFrame, ignore: list[str]) -> DataFrame:

@@ -41,7 +41,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
     shuffle already reduces each post to its distinct terms.
     """
     return (
-        docs.select("oid", F.explode("tokens").alias("term"))
+        docs.select("oid", F.explode_outer("tokens").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("oid", "term")
         .agg(F.count(F.lit(1)).alias("count"))
     )
