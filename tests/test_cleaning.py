@@ -90,3 +90,14 @@ def test_clean_plan_has_no_shuffle_or_python(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange") <= 1
+
+
+def test_stop_words_joined_when_too_large_to_inline(spark):
+    tokens = spark.createDataFrame(
+        [("o1", "content", 0, ["I", "i", "the", "dog", "the"]), ("o2", "content", 0, [])],
+        "oid string, field string, sentence_no int, tokens array<string>",
+    )
+    stop = spark.createDataFrame([(w,) for w in STOP], "word string")
+    inline = {r["oid"]: r["tokens"] for r in cleaning.remove_stopwords(tokens, STOP).collect()}
+    joined = {r["oid"]: r["tokens"] for r in cleaning.remove_stopwords(tokens, stop).collect()}
+    assert inline == joined == {"o1": ["I", "dog"], "o2": []}

@@ -31,7 +31,7 @@ from verdictlab.operators import (
 )
 from verdictlab.operators.labels import LabelSet
 from verdictlab.plans import clean, extract, train
-from verdictlab.settings import work_dir
+from verdictlab.settings import bounded_rows, work_dir
 from verdictlab.sources import sinks, tables
 from verdictlab.sources.schemas import POST_COLUMNS
 from verdictlab.streaming import ingest as streaming
@@ -50,8 +50,16 @@ def cleaning_rules(spark: SparkSession, data_dir: str) -> cleaning.CleaningRules
     )
 
 
-def ignore_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return sorted(r["word"] for r in tables.word_list(spark, data_dir, "ignore").collect())
+def _word_list(spark: SparkSession, data_dir: str, name: str) -> list[str] | DataFrame:
+    """The words of list ``name``: a sorted list when small enough to inline, else
+    the DataFrame itself (the operators then join it)."""
+    table = tables.word_list(spark, data_dir, name)
+    rows = bounded_rows(table)
+    return table if rows is None else sorted(r["word"] for r in rows)
+
+
+def ignore_words(spark: SparkSession, data_dir: str) -> list[str] | DataFrame:
+    return _word_list(spark, data_dir, "ignore")
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +161,7 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    stop = sorted(r["word"] for r in tables.word_list(spark, data_dir, "stop").collect())
-    return cleaning.remove_stopwords(tokenize_words(spark, data_dir), stop)
+    return cleaning.remove_stopwords(tokenize_words(spark, data_dir), _word_list(spark, data_dir, "stop"))
 
 
 def keep_alphanumeric(spark: SparkSession, data_dir: str) -> DataFrame:

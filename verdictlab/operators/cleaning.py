@@ -82,8 +82,28 @@ def tokenize_words(sentences: DataFrame) -> DataFrame:
     return sentences.select("oid", "field", "sentence_no", tx.words(F.col("sentence")).alias("tokens"))
 
 
-def remove_stopwords(tokens: DataFrame, stop_words: list[str], case_sensitive: bool = True) -> DataFrame:
-    return tokens.withColumn("tokens", tx.drop_stop_words("tokens", stop_words, case_sensitive))
+def remove_stopwords(
+    tokens: DataFrame, stop_words: list[str] | DataFrame, case_sensitive: bool = True
+) -> DataFrame:
+    """Drop stop words from each sentence's tokens, order and repeats kept.
+
+    ``stop_words`` is a list (inlined as a hash-set test) or, for a list too large
+    to inline, a one-column DataFrame ``word``: tokens are then exploded, anti-joined
+    and gathered back per sentence in their original order.
+    """
+    if not isinstance(stop_words, DataFrame):
+        return tokens.withColumn("tokens", tx.drop_stop_words("tokens", stop_words, case_sensitive))
+    keys = ["oid", "field", "sentence_no"]
+    probe = F.col("word") if case_sensitive else F.lower(F.col("word"))
+    stop = stop_words.select((F.col("word") if case_sensitive else F.lower(F.col("word"))).alias("_stop")).distinct()
+    occ = tokens.select(*keys, F.posexplode_outer("tokens").alias("pos", "word")).where(F.col("word").isNotNull())
+    kept = occ.join(stop, probe == F.col("_stop"), "left_anti")
+    gathered = kept.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_w"))
+    return (
+        tokens.select(*keys)
+        .join(gathered, keys, "left")
+        .select(*keys, F.coalesce(F.transform("_w", lambda x: x["word"]), F.array().cast("array<string>")).alias("tokens"))
+    )
 
 
 def keep_alphanumeric(tokens: DataFrame) -> DataFrame:

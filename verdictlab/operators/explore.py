@@ -97,8 +97,14 @@ def explode_label_words(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def filter_ignored_words(occurrences: DataFrame, ignore: list[str]) -> DataFrame:
-    """Drop occurrences of ignore-list words; positions are not renumbered."""
+def filter_ignored_words(occurrences: DataFrame, ignore: list[str] | DataFrame) -> DataFrame:
+    """Drop occurrences of ignore-list words; positions are not renumbered.
+
+    ``ignore`` is a list of words (inlined as a hash-set test) or, for a list too
+    large to inline, a one-column DataFrame ``word`` that is anti-joined.
+    """
+    if isinstance(ignore, DataFrame):
+        return occurrences.join(ignore.select("word").distinct(), "word", "left_anti").select(*occurrences.columns)
     if not ignore:
         return occurrences
     return occurrences.where(~F.col("word").isin(ignore))

@@ -12,9 +12,13 @@ every column, so scaled TF-IDF and scaled counts differ only for terms whose IDF
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IDF, MinMaxScaler, SQLTransformer, Word2Vec
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector, SparseVector, Vector, VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from verdictlab.operators.features import count_vectorizer, fit_vocabulary, vocabulary_list
 from verdictlab.settings import DEFAULT_SEED, VOCAB_CAP
@@ -38,6 +42,39 @@ def word2vec(seed: int = DEFAULT_SEED, num_partitions: int = 1, output_col: str
     )
 
 
+# Vectors up to this size are clipped with array functions (dense output); wider
+# ones, such as vocabulary counts, keep their sparsity.
+DENSE_CLIP_LIMIT = 4096
+
+
+def _clip_sparse(v: Vector) -> Vector:
+    if isinstance(v, SparseVector):
+        return SparseVector(v.size, v.indices, np.clip(v.values, 0.0, 1.0))
+    return DenseVector(np.clip(v.toArray(), 0.0, 1.0))
+
+
+_clip_sparse_udf = F.udf(_clip_sparse, VectorUDT())
+
+
+class UnitClip(Transformer):
+    """Clip a feature vector to [0, 1].
+
+    Scaling is fitted on training rows, so a held-out row can fall outside [0, 1];
+    multinomial naive Bayes needs non-negative features.
+    """
+
+    def __init__(self, column: str = "features", size: int = 0):
+        super().__init__()
+        self.column = column
+        self.size = size
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if 0 < self.size <= DENSE_CLIP_LIMIT:
+            clipped = F.transform(vector_to_array(F.col(self.column)), lambda x: F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0)))
+            return dataset.withColumn(self.column, array_to_vector(clipped))
+        return dataset.withColumn(self.column, _clip_sparse_udf(F.col(self.column)))
+
+
 def fit_featurizer(
     name: str,
     train: DataFrame,
@@ -45,10 +82,12 @@ def fit_featurizer(
     vocab_cap: int = VOCAB_CAP,
     scale: bool = True,
     num_partitions: int = 1,
+    clip: bool = False,
 ) -> PipelineModel:
     """Fit featurizer ``name`` on the ``tokens`` of ``train``; output ``features``.
 
-    With ``scale`` the raw features are min-max scaled to [0, 1] on the training rows.
+    With ``scale`` the raw features are min-max scaled to [0, 1] on the training rows;
+    with ``clip`` every row, held-out ones included, is then clipped to [0, 1].
     """
     if name not in FEATURIZERS:
         raise ValueError(f"unknown featurizer: {name!r} (expected one of {', '.join(FEATURIZERS)})")
@@ -65,4 +104,7 @@ def fit_featurizer(
         stages.append(MinMaxScaler(inputCol="raw", outputCol="features").fit(raw))
     else:
         stages.append(SQLTransformer(statement="SELECT *, raw AS features FROM __THIS__"))
+    if clip:
+        size = VECTOR_SIZE if name == "embedding" else len(stages[0].vocabulary)
+        stages.append(UnitClip("features", size))
     return PipelineModel(stages)

@@ -12,6 +12,9 @@ log_prior_c = ln((n_c + l) / (N + C l)),  log_theta_cj = ln((s_cj + l) / (s_c +
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,43 +33,46 @@ def fit(counts: DataFrame, docs: DataFrame, smoothing: float = 1.0) -> DataFrame
     """Fit on training ``counts`` (oid, term, count) and ``docs`` (oid, label_id).
 
     Returns (label_id, term, log_prior, log_theta), one row per present label and
-    training term, zero counts included.
+    training term, zero counts included. The per-(label, term) sums are computed once
+    and kept; label-level figures (one row per label) are read on the driver.
     """
     lam = float(smoothing)
-    priors = docs.groupBy("label_id").agg(F.count(F.lit(1)).alias("n_c"))
-    stats = priors.agg(F.sum("n_c").alias("N"), F.count(F.lit(1)).alias("C")).collect()[0]
-    present = sorted(r["label_id"] for r in priors.select("label_id").collect())
+    priors = {r["label_id"]: r["n"] for r in docs.groupBy("label_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    present = sorted(priors)
+    n_rows, n_classes = sum(priors.values()), len(present)
     labelled = counts.join(docs.select("oid", "label_id"), "oid")
-    s_cj = labelled.groupBy("label_id", "term").agg(F.sum("count").cast("double").alias("s_cj"))
-    terms = counts.select("term").distinct()
-    n_terms = terms.count()
-    grid = terms.select("term", F.explode(F.array(*[F.lit(p) for p in present])).alias("label_id"))
-    cells = grid.join(s_cj, ["label_id", "term"], "left").fillna(0.0, ["s_cj"])
-    s_c = s_cj.groupBy("label_id").agg(F.sum("s_cj").alias("s_c"))
-    log_prior = F.log(
-        (F.col("n_c") + F.lit(lam)) / (F.lit(float(stats["N"])) + F.lit(stats["C"] * lam))
+    s_cj = (
+        labelled.groupBy("label_id", "term")
+        .agg(F.sum("count").cast("double").alias("s_cj"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    log_theta = _safe_log(
-        (F.col("s_cj") + F.lit(lam)) / (F.col("s_c") + F.lit(n_terms * lam))
+    terms = s_cj.select("term").distinct()
+    n_terms = terms.count()
+    s_c = {r["label_id"]: r["s_c"] for r in s_cj.groupBy("label_id").agg(F.sum("s_cj").alias("s_c")).collect()}
+    classes = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("label_id"),
+                F.lit(math.log((priors[c] + lam) / (n_rows + n_classes * lam))).alias("log_prior"),
+                F.lit(float(s_c.get(c, 0.0)) + n_terms * lam).alias("denominator"),
+            )
+            for c in present
+        ]
     )
-    return (
-        cells.join(F.broadcast(s_c), "label_id")
-        .join(F.broadcast(priors), "label_id")
-        .select(
-            F.col("label_id").cast("int").alias("label_id"),
-            "term",
-            log_prior.alias("log_prior"),
-            log_theta.alias("log_theta"),
-        )
+    cells = terms.select("term", F.inline(classes)).join(s_cj, ["label_id", "term"], "left").fillna(0.0, ["s_cj"])
+    log_theta = _safe_log((F.col("s_cj") + F.lit(lam)) / F.col("denominator"))
+    return cells.select(
+        F.col("label_id").cast("int").alias("label_id"), "term", "log_prior", log_theta.alias("log_theta")
     )
 
 
 def predict(counts: DataFrame, docs: DataFrame, model: DataFrame, model_rows: int | None = None) -> DataFrame:
     """Score ``docs`` (oid, label_id) from their ``counts``; terms not in the model
     are ignored. Returns (oid, label_id, prediction)."""
-    priors = model.select("label_id", "log_prior").distinct()
-    present = sorted(r["label_id"] for r in priors.select("label_id").collect())
-    prior_map = {r["label_id"]: r["log_prior"] for r in priors.collect()}
+    prior_map = {
+        r["label_id"]: r["log_prior"] for r in model.select("label_id", "log_prior").distinct().collect()
+    }
+    present = sorted(prior_map)
     theta = model.select(F.col("label_id").alias("c"), "term", "log_theta")
     if model_rows is not None and model_rows <= BROADCAST_MODEL_ROWS:
         theta = F.broadcast(theta)

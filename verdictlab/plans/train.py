@@ -32,6 +32,12 @@ CLASSIFIERS = ("nb", "rf", "svm")
 ROWS_PER_PARTITION = 20_000
 
 
+def tuning_parallelism(spark) -> int:
+    """Concurrent fits during tuning: enough to keep the cluster busy with the small
+    per-fit jobs, bounded so the driver does not juggle too many threads."""
+    return max(2, min(8, spark.sparkContext.defaultParallelism))
+
+
 @dataclass
 class Split:
     """The shared split: balanced training rows with folds, and test rows."""
@@ -73,7 +79,7 @@ def train_and_evaluate(
     classifier: str | None,
     k: int = K_FOLDS,
     seed: int = DEFAULT_SEED,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """One row: featurizer, classifier, n_train, n_test, f1, accuracy, precision, recall."""
     if not featurizer or featurizer not in FEATURIZERS:
@@ -82,8 +88,10 @@ def train_and_evaluate(
         raise ValueError(f"a classifier is required, one of {', '.join(CLASSIFIERS)}; got {classifier!r}")
     sampling.check_fold_sizes(split.train, k)
     spark = split.train.sparkSession
+    parallelism = parallelism or tuning_parallelism(spark)
     num_partitions = max(1, spark.sparkContext.defaultParallelism)
-    model = fit_featurizer(featurizer, split.train, seed, num_partitions=num_partitions)
+    # Naive Bayes needs non-negative features, also on held-out rows.
+    model = fit_featurizer(featurizer, split.train, seed, num_partitions=num_partitions, clip=classifier == "nb")
     rows = _packed(
         model.transform(split.train).select(F.col("label_id").cast("double").alias("label"), "features", "fold"),
         split.n_train,
@@ -111,7 +119,7 @@ def train(
     log_path: str | None = None,
     seed: int = DEFAULT_SEED,
     k: int = K_FOLDS,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Run the protocol for one featurizer and classifier; append the metrics line
     to the log at ``log_path``."""
@@ -130,7 +138,7 @@ def compare_models(
     log_path: str | None = None,
     seed: int = DEFAULT_SEED,
     k: int = K_FOLDS,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Every featurizer x classifier pair on one shared split: nine rows."""
     split = prepare(docs, seed=seed, k=k)
