@@ -100,3 +100,22 @@ def test_quota_status_zero_fills(spark):
     assert rows["ASSHOLE"]["n"] == 3 and rows["ASSHOLE"]["met"]
     assert rows["EVERYONE SUCKS"]["n"] == 0 and not rows["EVERYONE SUCKS"]["met"]
     assert not any(r["all_met"] for r in rows.values())
+
+
+def test_json_page_dumps_round_trip(spark, scratch_dir):
+    import json
+
+    from verdictlab.sources import dumps
+
+    records = [
+        {"sub_id": "a1", "forum": "WasIWrong", "author": "u", "created_utc": 20, "retrieved_at": "2022-01-01T00:00:00Z",
+         "score": 12, "num_comments": 1, "selftext": "x"},
+        {"sub_id": "a2", "forum": "wasiwrong", "created_utc": 10, "retrieved_at": "2022-01-01T00:00:01Z", "score": None},
+    ]
+    # made-up pages for the test: one page with two records, one empty page
+    with open(f"{scratch_dir}/pages.json", "w") as out:
+        out.write(json.dumps({"data": records}) + "\n")
+        out.write(json.dumps({"data": []}) + "\n")
+    rows = {r["sub_id"]: r for r in dumps.scan_submission_pages(spark, f"{scratch_dir}/pages.json").collect()}
+    assert sorted(rows) == ["a1", "a2"]
+    assert rows["a2"]["author"] is None and rows["a2"]["selftext"] is None and rows["a1"]["score"] == 12

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IDF, MinMaxScaler, SQLTransformer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import DenseVector, SparseVector, Vector, VectorUDT
+from pyspark.ml.linalg import DenseVector, SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ def word2vec(seed: int = DEFAULT_SEED, num_partitions: int = 1, output_col: str
 DENSE_CLIP_LIMIT = 4096
 
 
-def _clip_sparse(v: Vector) -> Vector:
+def _clip_sparse(v):
     if isinstance(v, SparseVector):
         return SparseVector(v.size, v.indices, np.clip(v.values, 0.0, 1.0))
     return DenseVector(np.clip(v.toArray(), 0.0, 1.0))
