@@ -40,22 +40,43 @@ from verdictlab.streaming import ingest as streaming
 # ---------------------------------------------------------------- shared inputs
 
 
+# The reference tables (labels, word lists, lexicon) are small and fixed; each is
+# read once per session and data folder instead of once per job.
+_REFERENCE: dict[tuple, object] = {}
+
+
+def _memo(spark: SparkSession, data_dir: str, what: str, build):
+    key = (id(spark), spark.sparkContext.applicationId, data_dir, what)
+    if key not in _REFERENCE:
+        _REFERENCE[key] = build()
+    return _REFERENCE[key]
+
+
 def label_set(spark: SparkSession, data_dir: str) -> LabelSet:
-    return LabelSet.from_table(tables.verdict_labels(spark, data_dir))
+    return _memo(spark, data_dir, "labels", lambda: LabelSet.from_table(tables.verdict_labels(spark, data_dir)))
 
 
 def cleaning_rules(spark: SparkSession, data_dir: str) -> cleaning.CleaningRules:
-    return cleaning.CleaningRules.from_tables(
-        tables.word_list(spark, data_dir, "stop"), tables.lemma_lexicon(spark, data_dir)
+    return _memo(
+        spark,
+        data_dir,
+        "rules",
+        lambda: cleaning.CleaningRules.from_tables(
+            tables.word_list(spark, data_dir, "stop"), tables.lemma_lexicon(spark, data_dir)
+        ),
     )
 
 
 def _word_list(spark: SparkSession, data_dir: str, name: str) -> list[str] | DataFrame:
     """The words of list ``name``: a sorted list when small enough to inline, else
     the DataFrame itself (the operators then join it)."""
-    table = tables.word_list(spark, data_dir, name)
-    rows = bounded_rows(table)
-    return table if rows is None else sorted(r["word"] for r in rows)
+
+    def build():
+        table = tables.word_list(spark, data_dir, name)
+        rows = bounded_rows(table)
+        return table if rows is None else sorted(r["word"] for r in rows)
+
+    return _memo(spark, data_dir, f"words:{name}", build)
 
 
 def ignore_words(spark: SparkSession, data_dir: str) -> list[str] | DataFrame:
