@@ -3,12 +3,12 @@
 import os
 
 import pytest
-from oracle_compare import compare
+from sql_compare import compare
 
 from verdictlab import jobs
-from verdictlab.operators import sql as reference_sql
+from verdictlab.operators import sql as statements
 
-NAMES = reference_sql.names()
+NAMES = statements.names()
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -17,5 +17,5 @@ def test_job_matches_statement(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no tables at {data_dir}")
-    extra, missing = compare(getattr(jobs, name)(spark, data_dir), data_dir, reference_sql.statement(name))
+    extra, missing = compare(getattr(jobs, name)(spark, data_dir), data_dir, statements.statement(name))
     assert not extra and not missing, (list(extra)[:3], list(missing)[:3])

@@ -40,16 +40,16 @@ from verdictlab.streaming import ingest as streaming
 # ---------------------------------------------------------------- shared inputs
 
 
-# The reference tables (labels, word lists, lexicon) are small and fixed; each is
-# read once per session and data folder instead of once per job.
-_REFERENCE: dict[tuple, object] = {}
+# The small fixed tables (labels, word lists, lexicon) are read once per session
+# and data folder instead of once per job.
+_SMALL_TABLES: dict[tuple, object] = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, what: str, build):
     key = (id(spark), spark.sparkContext.applicationId, data_dir, what)
-    if key not in _REFERENCE:
-        _REFERENCE[key] = build()
-    return _REFERENCE[key]
+    if key not in _SMALL_TABLES:
+        _SMALL_TABLES[key] = build()
+    return _SMALL_TABLES[key]
 
 
 def label_set(spark: SparkSession, data_dir: str) -> LabelSet:
