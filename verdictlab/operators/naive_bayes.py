@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictlab.operators.metrics import metrics_from_confusion
+from verdictlab.settings import stable
 
 # A model with at most this many (label, term) rows is broadcast when scoring.
 BROADCAST_MODEL_ROWS = 4_000_000
@@ -33,8 +34,9 @@ def fit(counts: DataFrame, docs: DataFrame, smoothing: float = 1.0) -> DataFrame
     """Fit on training ``counts`` (oid, term, count) and ``docs`` (oid, label_id).
 
     Returns (label_id, term, log_prior, log_theta), one row per present label and
-    training term, zero counts included. The per-(label, term) sums are computed once
-    and kept; label-level figures (one row per label) are read on the driver.
+    training term, zero counts included. The per-(label, term) sums are computed once;
+    label-level figures (one row per label) are read on the driver, and the model is
+    checkpointed so scoring reads it without recomputing the fit.
     """
     lam = float(smoothing)
     priors = {r["label_id"]: r["n"] for r in docs.groupBy("label_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -61,9 +63,13 @@ def fit(counts: DataFrame, docs: DataFrame, smoothing: float = 1.0) -> DataFrame
     )
     cells = terms.select("term", F.inline(classes)).join(s_cj, ["label_id", "term"], "left").fillna(0.0, ["s_cj"])
     log_theta = _safe_log((F.col("s_cj") + F.lit(lam)) / F.col("denominator"))
-    return cells.select(
+    model = cells.select(
         F.col("label_id").cast("int").alias("label_id"), "term", "log_prior", log_theta.alias("log_theta")
     )
+    # The model is scored against many rows; write it once and release the sums.
+    model = stable(model)
+    s_cj.unpersist()
+    return model
 
 
 def predict(counts: DataFrame, docs: DataFrame, model: DataFrame, model_rows: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +51,14 @@ def append_posts(batch: DataFrame, path: str) -> bool:
     Nothing is merged or replaced: appending a batch twice stores each row twice.
     An empty batch writes nothing. Returns whether anything was written.
     """
-    if batch.isEmpty():
-        return False
-    _stamp(batch.select(*POST_COLUMNS), uuid.uuid4().hex).write.mode("append").parquet(path)
-    return True
+    rows = batch.select(*POST_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if rows.isEmpty():
+            return False
+        _stamp(rows, uuid.uuid4().hex).write.mode("append").parquet(path)
+        return True
+    finally:
+        rows.unpersist()
 
 
 def _same_post(a: str, b: str) -> Column:
