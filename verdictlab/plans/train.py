@@ -57,12 +57,13 @@ def prepare(
     ratio: float = TRAIN_RATIO,
     seed: int = DEFAULT_SEED,
     k: int = K_FOLDS,
+    balance: bool = True,
 ) -> Split:
-    """Split, balance and fold ``docs`` (oid, key, label_id, tokens)."""
+    """Split, balance (unless ``balance`` is False) and fold ``docs``
+    (oid, key, label_id, tokens)."""
     split = sampling.train_test_split(docs, ratio, seed)
     train = split.where(F.col("split") == "train")
-    fractions = sampling.undersample_fractions(train)
-    balanced = sampling.undersample(train, fractions, seed)
+    balanced = sampling.undersample(train, sampling.undersample_fractions(train), seed) if balance else train
     folded = sampling.cv_folds(balanced, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
     test = split.where(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     return Split(folded, test, folded.count(), test.count())
@@ -120,10 +121,12 @@ def train(
     seed: int = DEFAULT_SEED,
     k: int = K_FOLDS,
     parallelism: int | None = None,
+    ratio: float = TRAIN_RATIO,
+    balance: bool = True,
 ) -> DataFrame:
     """Run the protocol for one featurizer and classifier; append the metrics line
     to the log at ``log_path``."""
-    split = prepare(docs, seed=seed, k=k)
+    split = prepare(docs, ratio=ratio, seed=seed, k=k, balance=balance)
     try:
         out = train_and_evaluate(split, featurizer, classifier, k, seed, parallelism)
     finally:
@@ -139,9 +142,11 @@ def compare_models(
     seed: int = DEFAULT_SEED,
     k: int = K_FOLDS,
     parallelism: int | None = None,
+    ratio: float = TRAIN_RATIO,
+    balance: bool = True,
 ) -> DataFrame:
     """Every featurizer x classifier pair on one shared split: nine rows."""
-    split = prepare(docs, seed=seed, k=k)
+    split = prepare(docs, ratio=ratio, seed=seed, k=k, balance=balance)
     try:
         rows = [
             train_and_evaluate(split, f, c, k, seed, parallelism).collect()[0]
