@@ -3,7 +3,7 @@
 ``start_ingest`` reads dump files as they arrive (in arrival order, which is
 retrieval order), keeps the first capture of every post with a per-post state
 flag, filters and labels it against the static lookup table and appends it to a
-Parquet posts folder. The file sink and the state store are checkpointed, so a
+stored-posts folder (the stored-post schema). The file sink and the state store are checkpointed, so a
 restart after a stop neither loses nor repeats posts. There is no event-time
 watermark: pages arrive newest first and an old post arriving late is still kept.
 
@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from verdictlab.operators import ingest
 from verdictlab.operators.labels import LabelSet
-from verdictlab.sources.schemas import POSTS, SUBMISSIONS
+from verdictlab.sources.schemas import POST_COLUMNS, STORED_POSTS, SUBMISSIONS
 from verdictlab.settings import DEFAULT_FORUM, DEFAULT_QUOTA
 
 CAPTURE_COLUMNS = ["sub_id", "forum", "created_utc", "retrieved_at", "score", "selftext"]
@@ -98,8 +98,15 @@ def start_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source)
     posts = ingested_posts(stream, ingest.latest_lookups(post_info), labels, forum, start_epoch, end_epoch)
+    # Rows in the stored-post shape. Each post is appended once, so its store id can
+    # be derived from the post id; a replayed batch then writes the same ids.
+    stored = posts.select(
+        F.struct(F.substring(F.md5(F.concat(F.lit("post:"), F.col("post_id"))), 1, 24).alias("oid")).alias("_id"),
+        *POST_COLUMNS,
+        F.current_timestamp().alias("inserted_at"),
+    )
     writer = (
-        posts.writeStream.format("parquet")
+        stored.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)
     )
@@ -122,7 +129,7 @@ def start_label_counts(
     After each batch the complete counts replace the table at ``counts_path`` and,
     with ``quota_path``, the quota status of all labels replaces that table.
     """
-    posts = spark.readStream.schema(POSTS).parquet(posts_path)
+    posts = spark.readStream.schema(STORED_POSTS).parquet(posts_path)
     counts = posts.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -140,4 +147,5 @@ def start_label_counts(
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(POSTS).parquet(path)
+    """The ingested posts (the five post columns) from the stream's stored-posts folder."""
+    return spark.read.schema(STORED_POSTS).parquet(path).select(*POST_COLUMNS)
