@@ -91,3 +91,25 @@ def test_train_needs_parts_and_enough_rows(spark, data_dir):
     tiny = jobs._docs(spark, f"{data_dir}/../sf0.001")
     with pytest.raises(ValueError, match="too few training rows"):
         train_plan.train(tiny, "bow", "nb")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_naive_bayes_predict_matches_brute_force(spark, data_root, scale):
+    import collections
+
+    data_dir = f"{data_root}/{scale}"
+    model, test = jobs._nb_model(spark, data_dir)
+    theta, prior = collections.defaultdict(dict), {}
+    for r in model.collect():
+        theta[r["label_id"]][r["term"]] = r["log_theta"]
+        prior[r["label_id"]] = r["log_prior"]
+    pred = {r["oid"]: (r["label_id"], r["prediction"]) for r in jobs.naive_bayes_predict(spark, data_dir).collect()}
+    rows = test.collect()
+    assert len(pred) == len(rows)
+    for r in rows:
+        counts = collections.Counter(r["tokens"])
+        scores = {c: prior[c] + sum(n * theta[c][t] for t, n in counts.items() if t in theta[c]) for c in prior}
+        ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))
+        if len(ranked) > 1 and abs(ranked[0][1] - ranked[1][1]) < 1e-9 * abs(ranked[0][1]):
+            continue
+        assert pred[r["oid"]] == (r["label_id"], ranked[0][0])

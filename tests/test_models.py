@@ -42,8 +42,13 @@ def test_naive_bayes_keeps_true_label_ids(spark):
     docs = spark.createDataFrame([("a", 0), ("b", 3)], "oid string, label_id int")
     counts = spark.createDataFrame([("a", "x", 1), ("b", "y", 1)], "oid string, term string, count long")
     model = naive_bayes.fit(counts, docs, 1.0)
-    pred = {r["oid"]: r["prediction"] for r in naive_bayes.predict(counts, docs, model).collect()}
-    assert pred == {"a": 0, "b": 3}
+    scoring = spark.createDataFrame(
+        [("a", 0, "x", 1), ("b", 3, "y", 1), ("e", 3, None, 0), ("u", 0, "unseen", 2)],
+        "oid string, label_id int, term string, count long",
+    )
+    pred = {r["oid"]: r["prediction"] for r in naive_bayes.predict(scoring, model).collect()}
+    # empty and unseen-only documents fall back to the priors, which tie: lowest id wins
+    assert pred == {"a": 0, "b": 3, "e": 0, "u": 0}
     rows = {(r["label_id"], r["term"]): r for r in model.collect()}
     assert rows[(0, "x")]["log_theta"] == pytest.approx(math.log(2 / 3))
     assert rows[(0, "x")]["log_prior"] == pytest.approx(math.log(2 / 4))

@@ -469,7 +469,7 @@ def doc_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _nb_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     balanced, test = _balanced(spark, data_dir)
-    model = naive_bayes.fit(features.term_counts(balanced), balanced.select("oid", "label_id"), 1.0)
+    model = naive_bayes.fit(features.term_counts(balanced, ("label_id",)), balanced.select("oid", "label_id"), 1.0)
     return model.persist(StorageLevel.MEMORY_AND_DISK), test
 
 
@@ -479,9 +479,8 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     model, test = _nb_model(spark, data_dir)
-    return naive_bayes.predict(
-        features.term_counts(test), test.select("oid", "label_id"), model, model_rows=model.count()
-    )
+    counts = features.term_counts(test, ("label_id",), keep_empty=True)
+    return naive_bayes.predict(counts, model, model_rows=model.count())
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

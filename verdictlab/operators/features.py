@@ -34,18 +34,20 @@ def document_tokens(cleaned: DataFrame, labels: LabelSet) -> DataFrame:
     )
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(oid, term, count) for every term of every document.
-
-    A post's tokens live in one partition, so the partial aggregation before the
-    shuffle already reduces each post to its distinct terms.
+def term_counts(docs: DataFrame, carry: tuple[str, ...] = (), keep_empty: bool = False) -> DataFrame:
+    """(oid, *carry, term, count) for every term of every document.
+
+    ``carry`` columns (such as the label) travel with the counts so later steps need
+    no join back to the documents. With ``keep_empty`` a document without tokens
+    keeps one row with a null term and count 0. A post's tokens live in one
+    partition, so the partial aggregation before the shuffle already reduces each
+    post to its distinct terms.
     """
-    return (
-        docs.select("oid", F.explode_outer("tokens").alias("term"))
-        .where(F.col("term").isNotNull())
-        .groupBy("oid", "term")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    keys = ["oid", *carry]
+    exploded = docs.select(*keys, F.explode_outer("tokens").alias("term"))
+    if not keep_empty:
+        exploded = exploded.where(F.col("term").isNotNull())
+    return exploded.groupBy(*keys, "term").agg(F.count("term").alias("count"))
 
 
 def term_stats(counts: DataFrame) -> DataFrame:

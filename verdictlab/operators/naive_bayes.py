@@ -42,7 +42,7 @@ def fit(counts: DataFrame, docs: DataFrame, smoothing: float = 1.0) -> DataFrame
     priors = {r["label_id"]: r["n"] for r in docs.groupBy("label_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     present = sorted(priors)
     n_rows, n_classes = sum(priors.values()), len(present)
-    labelled = counts.join(docs.select("oid", "label_id"), "oid")
+    labelled = counts if "label_id" in counts.columns else counts.join(docs.select("oid", "label_id"), "oid")
     s_cj = (
         labelled.groupBy("label_id", "term")
         .agg(F.sum("count").cast("double").alias("s_cj"))
@@ -72,31 +72,35 @@ def fit(counts: DataFrame, docs: DataFrame, smoothing: float = 1.0) -> DataFrame
     return model
 
 
-def predict(counts: DataFrame, docs: DataFrame, model: DataFrame, model_rows: int | None = None) -> DataFrame:
-    """Score ``docs`` (oid, label_id) from their ``counts``; terms not in the model
-    are ignored. Returns (oid, label_id, prediction)."""
+def predict(counts: DataFrame, model: DataFrame, model_rows: int | None = None) -> DataFrame:
+    """Score documents from their term ``counts`` (oid, label_id, term, count), where a
+    document without tokens has one row with a null term. Terms not in the model are
+    ignored. Returns (oid, label_id, prediction).
+
+    The model is broadcast when small enough, so the only shuffle is one aggregation
+    that pivots each document's per-class sums into columns.
+    """
     prior_map = {
         r["label_id"]: r["log_prior"] for r in model.select("label_id", "log_prior").distinct().collect()
     }
     present = sorted(prior_map)
-    theta = model.select(F.col("label_id").alias("c"), "term", "log_theta")
+    theta = model.select("term", F.col("label_id").alias("c"), "log_theta")
     if model_rows is not None and model_rows <= BROADCAST_MODEL_ROWS:
         theta = F.broadcast(theta)
-    sums = (
-        counts.join(theta, "term")
-        .groupBy("oid", "c")
-        .agg(F.sum(F.col("count") * F.col("log_theta")).alias("ll"))
-    )
-    classes = F.array(
-        *[F.struct(F.lit(c).alias("c"), F.lit(prior_map[c]).alias("log_prior")) for c in present]
-    )
-    grid = docs.select("oid", "label_id", F.inline(classes))
-    scored = grid.join(sums, ["oid", "c"], "left").select(
-        "oid", "label_id", "c", (F.col("log_prior") + F.coalesce(F.col("ll"), F.lit(0.0))).alias("score")
-    )
-    best = F.max(F.struct(F.col("score"), (-F.col("c")).alias("neg_c")))
-    return scored.groupBy("oid", "label_id").agg(best.alias("b")).select(
-        "oid", F.col("label_id").cast("int").alias("label_id"), (-F.col("b.neg_c")).cast("int").alias("prediction")
+    scored = counts.join(theta, "term", "left").select(
+        "oid", "label_id", "c", (F.col("count") * F.col("log_theta")).alias("ll")
+    )
+    sums = scored.groupBy("oid", "label_id").pivot("c", present).agg(F.sum("ll"))
+    candidates = [
+        F.struct(
+            (F.lit(prior_map[c]) + F.coalesce(F.col(f"`{c}`"), F.lit(0.0))).alias("score"),
+            F.lit(-c).alias("neg_c"),
+        )
+        for c in present
+    ]
+    best = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
+    return sums.select(
+        "oid", F.col("label_id").cast("int").alias("label_id"), (-best.getField("neg_c")).cast("int").alias("prediction")
     )
 
 
