@@ -495,7 +495,10 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     balanced, _ = _balanced(spark, data_dir)
     folded = sampling.cv_folds(balanced)
     return naive_bayes.cross_validate_smoothing(
-        features.term_counts(folded), folded.select("oid", "label_id", "fold"), classifiers.NB_SMOOTHING, 7
+        features.term_counts(folded, ("label_id", "fold")),
+        folded.select("oid", "label_id", "fold"),
+        classifiers.NB_SMOOTHING,
+        7,
     )
 
 

@@ -112,15 +112,16 @@ def cross_validate_smoothing(
 ) -> DataFrame:
     """k-fold grid search of the smoothing on weighted F1, all fits in one plan.
 
-    ``docs`` holds (oid, label_id, fold) and ``counts`` (oid, term, count). For each
-    held-out fold h the model is the totals minus fold h's sums; its vocabulary is
-    the terms seen outside fold h, and held-out terms outside it are ignored.
-    Returns (smoothing, mean_f1, best); ties in mean F1 go to the smaller smoothing.
+    ``docs`` holds (oid, label_id, fold) and ``counts`` (oid, label_id, fold, term,
+    count); the label and fold travel with the counts so no step joins them back.
+    For each held-out fold h the model is the totals minus fold h's sums; its
+    vocabulary is the terms seen outside fold h, and held-out terms outside it are
+    ignored. Returns (smoothing, mean_f1, best); ties in mean F1 go to the smaller
+    smoothing.
     """
     folds = F.array(*[F.lit(h) for h in range(k)])
     lambdas = F.array(*[F.lit(float(x)) for x in smoothings])
-    labelled = counts.join(docs.select("oid", "label_id", "fold"), "oid")
-    per_fold = labelled.groupBy("fold", "label_id", "term").agg(F.sum("count").cast("double").alias("s"))
+    per_fold = counts.groupBy("fold", "label_id", "term").agg(F.sum("count").cast("double").alias("s"))
     totals = per_fold.groupBy("label_id", "term").agg(F.sum("s").alias("S"))
     held = per_fold.select(F.col("fold").alias("h"), "label_id", "term", F.col("s").alias("s_h"))
     train_cells = (
@@ -162,7 +163,7 @@ def cross_validate_smoothing(
         .select("h", F.col("label_id").alias("c"), "n_c", "n_rows", "n_classes", F.explode(lambdas).alias("lam"))
         .select("h", "lam", "c", _safe_log((F.col("n_c") + F.col("lam")) / (F.col("n_rows") + F.col("n_classes") * F.col("lam"))).alias("log_prior"))
     )
-    held_counts = counts.join(docs.select("oid", F.col("fold").alias("h")), "oid")
+    held_counts = counts.select("oid", F.col("fold").alias("h"), "term", "count")
     sums = (
         held_counts.join(theta, ["h", "term"])
         .groupBy("h", "lam", "oid", "c")
