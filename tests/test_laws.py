@@ -113,3 +113,56 @@ def test_naive_bayes_predict_matches_brute_force(spark, data_root, scale):
         if len(ranked) > 1 and abs(ranked[0][1] - ranked[1][1]) < 1e-9 * abs(ranked[0][1]):
             continue
         assert pred[r["oid"]] == (r["label_id"], ranked[0][0])
+
+
+def test_cross_validate_matches_brute_force(spark, data_root):
+    import collections
+
+    from verdictlab.operators import sampling
+
+    data_dir = f"{data_root}/sf0.01"
+    balanced, _ = jobs._balanced(spark, data_dir)
+    rows = [(r["label_id"], r["fold"], collections.Counter(r["tokens"])) for r in sampling.cv_folds(balanced).collect()]
+    got = {r["smoothing"]: (r["mean_f1"], r["best"]) for r in jobs.cross_validate(spark, data_dir).collect()}
+
+    def weighted_f1(pairs):
+        labels = {y for y, _ in pairs}
+        total, f1 = len(pairs), 0.0
+        for c in labels:
+            tp = sum(1 for y, p in pairs if y == c and p == c)
+            t = sum(1 for y, _ in pairs if y == c)
+            p = sum(1 for _, q in pairs if q == c)
+            pr, re = (tp / p if p else 0.0), tp / t
+            f1 += t / total * (2 * pr * re / (pr + re) if pr + re else 0.0)
+        return f1
+
+    for lam in [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]:
+        scores = []
+        for h in range(7):
+            train = [(y, c) for y, f, c in rows if f != h]
+            n_c = collections.Counter(y for y, _ in train)
+            s = collections.defaultdict(collections.Counter)
+            for y, c in train:
+                s[y].update(c)
+            vocab = set().union(*[set(s[y]) for y in s])
+            classes = sorted(n_c)
+
+            def log(x):
+                return math.log(x) if x > 0 else float("-inf")
+
+            pairs = []
+            for y, f, c in rows:
+                if f != h:
+                    continue
+                best = None
+                for k in classes:
+                    denom = sum(s[k].values()) + len(vocab) * lam
+                    score = log((n_c[k] + lam) / (len(train) + len(classes) * lam))
+                    score += sum(n * log((s[k][t] + lam) / denom) for t, n in c.items() if t in vocab)
+                    if best is None or score > best[0]:
+                        best = (score, k)
+                pairs.append((y, best[1]))
+            scores.append(weighted_f1(pairs))
+        assert got[lam][0] == pytest.approx(sum(scores) / 7, abs=1e-9)
+    top = max(got, key=lambda lam: (got[lam][0], -lam))
+    assert [lam for lam, (_, b) in got.items() if b] == [top]
