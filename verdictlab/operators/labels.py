@@ -49,13 +49,6 @@ class LabelSet:
             F.raise_error(F.concat(F.lit("unknown verdict label: "), F.coalesce(col, F.lit("null"))))
         ).cast("int")
 
-    def label_of(self, col: Column) -> Column:
-        """The label text of a class id column."""
-        table = F.map_from_arrays(
-            F.array(*[F.lit(i) for i in self.ids]), F.array(*[F.lit(x) for x in self.labels])
-        )
-        return F.try_element_at(table, col)
-
     def spine(self, spark) -> DataFrame:
         """One row per label: label, label_id, short_name."""
         return spark.createDataFrame(
