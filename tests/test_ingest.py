@@ -118,3 +118,13 @@ def test_json_page_dumps_round_trip(spark, scratch_dir):
     rows = {r["sub_id"]: r for r in dumps.scan_submission_pages(spark, f"{scratch_dir}/pages.json").collect()}
     assert sorted(rows) == ["a1", "a2"]
     assert rows["a2"]["author"] is None and rows["a2"]["selftext"] is None and rows["a1"]["score"] == 12
+
+
+def test_unknown_label_fails_the_encoding(spark):
+    import pytest
+
+    ok = spark.createDataFrame([("ASSHOLE",), ("EVERYONE SUCKS",)], "label string")
+    assert [r[0] for r in ok.select(LABELS.id_or_fail(ok["label"])).collect()] == [1, 3]
+    bad = spark.createDataFrame([("ASSHOLE",), ("asshole",)], "label string")
+    with pytest.raises(Exception, match="unknown verdict label"):
+        bad.select(LABELS.id_or_fail(bad["label"])).collect()
