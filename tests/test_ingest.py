@@ -91,6 +91,10 @@ def test_append_twice_and_merge_twice(spark, scratch_dir):
     assert merged.count() == 2
     again = sinks.merge_posts(batch, path)
     assert sorted(map(tuple, again.select("_id.oid", "post_id", "inserted_at").collect())) == first
+    # merges add versions; the earlier ones are left in place
+    import os
+
+    assert len([d for d in os.listdir(path) if d.startswith("version=")]) == 3
 
 
 def test_quota_status_zero_fills(spark):

@@ -40,6 +40,6 @@ def test_restart_neither_loses_nor_repeats(spark, scratch_dir):
         spark, sink, LABELS, f"{scratch_dir}/counts", f"{scratch_dir}/ckpt2", quota_path=f"{scratch_dir}/quota", quota=2
     )
     counts_q.awaitTermination()
-    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/counts").collect()] == [("ASSHOLE", 3)]
-    quota = {r["label"]: (r["n"], r["met"], r["all_met"]) for r in spark.read.parquet(f"{scratch_dir}/quota").collect()}
+    assert [tuple(r) for r in streaming.read_counts(spark, f"{scratch_dir}/counts").collect()] == [("ASSHOLE", 3)]
+    quota = {r["label"]: (r["n"], r["met"], r["all_met"]) for r in streaming.read_quota_status(spark, f"{scratch_dir}/quota").collect()}
     assert quota["ASSHOLE"] == (3, True, False) and quota["EVERYONE SUCKS"] == (0, False, False)

@@ -345,12 +345,12 @@ def _stream_counts(spark: SparkSession, data_dir: str, quota: int) -> str:
 
 def stream_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_counts(spark, data_dir, 100)
-    return spark.read.parquet(f"{root}/label_counts").select("label", F.col("n").cast("bigint").alias("n"))
+    return streaming.read_counts(spark, f"{root}/label_counts")
 
 
 def stream_quota_status(spark: SparkSession, data_dir: str, quota: int = 100) -> DataFrame:
     root = _stream_counts(spark, data_dir, quota)
-    return spark.read.parquet(f"{root}/quota_status")
+    return streaming.read_quota_status(spark, f"{root}/quota_status")
 
 
 # ---------------------------------------------------------------- features

@@ -1,16 +1,17 @@
-"""The clean command: stored posts to cleaned posts, overwriting the cleaned table."""
+"""The clean command: stored posts to cleaned posts, replacing the cleaned table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from verdictlab.operators.cleaning import CleaningRules, clean_posts
-from verdictlab.sources import sinks
+from verdictlab.sources import sinks, versions
 from verdictlab.sources.schemas import CLEANED_POSTS
 
 
 def clean(stored: DataFrame, rules: CleaningRules, out_path: str) -> DataFrame:
     """Clean ``stored`` (oid, post_id, label, header, content, created_at, ...),
-    replace the cleaned table at ``out_path`` and return it as read back."""
-    sinks.overwrite_table(clean_posts(stored, rules), out_path)
-    return stored.sparkSession.read.schema(CLEANED_POSTS).parquet(out_path)
+    replace the cleaned table at ``out_path`` (as a new version) and return it as
+    read back."""
+    sinks.replace_table(clean_posts(stored, rules), out_path)
+    return versions.read_latest(stored.sparkSession, out_path, CLEANED_POSTS)

@@ -1,10 +1,10 @@
 """Sinks of the stored posts table, the cleaned posts table and the metrics log.
 
-The stored posts table is a Parquet folder with the stored-post schema (``_id``,
-the five post fields and ``inserted_at``). Appends never de-duplicate; merges are
-keyed on ``post_id`` and are idempotent. A merge reads the table it rewrites, so the
-merged result is checkpointed to the shared checkpoint folder before the table is
-overwritten.
+The stored posts table is a folder of versions (see ``versions``), each a Parquet
+table with the stored-post schema (``_id``, the five post fields and
+``inserted_at``). Appends add files to the latest version and never de-duplicate;
+merges are keyed on ``post_id``, are idempotent, and write the merged table as a new
+version, so nothing is deleted and a reader of the old version is not disturbed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictlab.settings import stable
+from verdictlab.sources import versions
 from verdictlab.sources.schemas import POST_COLUMNS, STORED_POSTS
 
 OID_HEX_DIGITS = 24
@@ -36,13 +36,13 @@ def _stamp(batch: DataFrame, run_id: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored posts at ``path`` with the stored-post schema."""
-    return spark.read.schema(STORED_POSTS).parquet(path)
+    """The stored posts at ``path`` (latest version) with the stored-post schema."""
+    return versions.read_latest(spark, path, STORED_POSTS)
 
 
 def init_store(stored: DataFrame, path: str) -> None:
-    """Write ``stored`` (with the stored-post schema) as a new table at ``path``."""
-    stored.select(*STORED_POSTS.fieldNames()).write.mode("errorifexists").parquet(path)
+    """Write ``stored`` (with the stored-post schema) as the first version at ``path``."""
+    versions.write_version(stored.select(*STORED_POSTS.fieldNames()), path)
 
 
 def append_posts(batch: DataFrame, path: str) -> bool:
@@ -55,7 +55,12 @@ def append_posts(batch: DataFrame, path: str) -> bool:
     try:
         if rows.isEmpty():
             return False
-        _stamp(rows, uuid.uuid4().hex).write.mode("append").parquet(path)
+        stamped = _stamp(rows, uuid.uuid4().hex)
+        folder = versions.latest_version(batch.sparkSession, path)
+        if folder is None:
+            versions.write_version(stamped, path)
+        else:
+            stamped.write.mode("append").parquet(folder)
         return True
     finally:
         rows.unpersist()
@@ -106,14 +111,13 @@ def merge_posts(batch: DataFrame, path: str) -> DataFrame:
         "s._id", *[F.col(f"s.{c}").alias(c) for c in POST_COLUMNS], "s.inserted_at"
     )
     unkeyed = store.where(F.col("post_id").isNull())
-    merged = stable(merged_batch.unionByName(store_only).unionByName(unkeyed))
-    merged.write.mode("overwrite").parquet(path)
+    versions.write_version(merged_batch.unionByName(store_only).unionByName(unkeyed), path)
     return read_store(spark, path)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str) -> str:
+    """Replace the table at ``path`` with ``df`` by writing a new version."""
+    return versions.write_version(df, path)
 
 
 def append_metrics_log(metrics: DataFrame, path: str) -> None:

@@ -1,0 +1,57 @@
+"""Tables replaced by writing a new version folder instead of deleting the old one.
+
+A replaced table at ``path`` is a folder of versions, ``path/version=<name>``. A
+writer adds a new version; a reader takes the last complete one (the greatest name
+that holds Spark's ``_SUCCESS`` marker). Nothing is deleted, so a reader of the
+previous version is never disturbed, and a failed write leaves no complete version
+behind. Old versions can be removed by whoever owns the storage.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+PREFIX = "version="
+
+
+def new_version(path: str, tag: int | None = None) -> str:
+    """A fresh version folder under ``path``; ``tag`` (e.g. a batch id) orders it,
+    otherwise the current time does."""
+    order = tag if tag is not None else int(time.time() * 1000)
+    return f"{path.rstrip('/')}/{PREFIX}{order:015d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The last complete version folder under ``path``, or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = [
+        s.getPath().getName()
+        for s in fs.listStatus(root)
+        if s.isDirectory() and s.getPath().getName().startswith(PREFIX)
+    ]
+    for name in sorted(names, reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def write_version(df: DataFrame, path: str, tag: int | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``path``; returns its folder."""
+    folder = new_version(path, tag)
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The last complete version of the table at ``path`` (empty if none)."""
+    folder = latest_version(spark, path)
+    if folder is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from verdictlab.operators import ingest
 from verdictlab.operators.labels import LabelSet
+from verdictlab.sources import versions
 from verdictlab.sources.schemas import POST_COLUMNS, STORED_POSTS, SUBMISSIONS
 from verdictlab.settings import DEFAULT_FORUM, DEFAULT_QUOTA
 
@@ -126,16 +128,21 @@ def start_label_counts(
 ) -> StreamingQuery:
     """Start the running count per label over the ingested posts at ``posts_path``.
 
-    After each batch the complete counts replace the table at ``counts_path`` and,
-    with ``quota_path``, the quota status of all labels replaces that table.
+    After each batch the complete counts become a new version of the table at
+    ``counts_path`` and, with ``quota_path``, the quota status of all labels a new
+    version of that table (read them with ``read_counts`` / ``read_quota_status``).
     """
     posts = spark.readStream.schema(STORED_POSTS).parquet(posts_path)
     counts = posts.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        # A new version per batch: readers see the last complete result, and a
+        # replayed batch writes the same complete counts again.
+        counts = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        versions.write_version(counts, counts_path, tag=batch_id)
         if quota_path is not None:
-            ingest.quota_status_from_counts(batch, labels, quota).write.mode("overwrite").parquet(quota_path)
+            versions.write_version(ingest.quota_status_from_counts(counts, labels, quota), quota_path, tag=batch_id)
+        counts.unpersist()
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -146,6 +153,18 @@ def start_label_counts(
     return writer.start()
 
 
+COUNTS_SCHEMA = "label string, n long"
+QUOTA_SCHEMA = "label string, n long, met boolean, all_met boolean"
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    return versions.read_latest(spark, path, COUNTS_SCHEMA)
+
+
+def read_quota_status(spark: SparkSession, path: str) -> DataFrame:
+    return versions.read_latest(spark, path, QUOTA_SCHEMA)
+
+
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """The ingested posts (the five post columns) from the stream's stored-posts folder."""
     return spark.read.schema(STORED_POSTS).parquet(path).select(*POST_COLUMNS)
