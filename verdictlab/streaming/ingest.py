@@ -44,8 +44,8 @@ def _first_capture(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         return
     best = None
     for pdf in batches:
-        row = pdf.loc[[pdf["retrieved_at"].idxmin()]]
-        if best is None or row["retrieved_at"].iloc[0] < best["retrieved_at"].iloc[0]:
+        row = pdf.iloc[[int(pdf["retrieved_at"].values.argmin())]]
+        if best is None or row["retrieved_at"].values[0] < best["retrieved_at"].values[0]:
             best = row
     if best is None:
         return
