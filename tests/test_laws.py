@@ -72,7 +72,7 @@ def test_topics_laws(spark, data_dir):
 
 
 def test_doc_embedding_is_mean_over_all_tokens(spark, data_dir):
-    docs = jobs._docs(spark, data_dir).limit(40).cache()
+    docs = jobs.token_documents(spark, data_dir).limit(40).cache()
     model = embeddings.fit_word_vectors(docs)
     vectors = {r["term"]: np.array(r["vector"]) for r in embeddings.word_vectors(model).collect()}
     tokens = {r["oid"]: r["tokens"] for r in docs.collect()}
@@ -83,12 +83,12 @@ def test_doc_embedding_is_mean_over_all_tokens(spark, data_dir):
 
 
 def test_train_needs_parts_and_enough_rows(spark, data_dir):
-    docs = jobs._docs(spark, data_dir)
+    docs = jobs.token_documents(spark, data_dir)
     with pytest.raises(ValueError):
         train_plan.train(docs, None, "nb")
     with pytest.raises(ValueError):
         train_plan.train(docs, "bow", "knn")
-    tiny = jobs._docs(spark, f"{data_dir}/../sf0.001")
+    tiny = jobs.token_documents(spark, f"{data_dir}/../sf0.001")
     with pytest.raises(ValueError, match="too few training rows"):
         train_plan.train(tiny, "bow", "nb")
 

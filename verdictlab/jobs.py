@@ -356,12 +356,13 @@ def stream_quota_status(spark: SparkSession, data_dir: str, quota: int = 100) ->
 # ---------------------------------------------------------------- features
 
 
-def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token documents of the cleaned posts: oid, key, label_id, tokens."""
     return features.document_tokens(cleaned(spark, data_dir), label_set(spark, data_dir))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _docs(spark, data_dir).select("oid", "label_id", "tokens")
+    return token_documents(spark, data_dir).select("oid", "label_id", "tokens")
 
 
 def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,11 +370,11 @@ def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.fit_vocabulary(_docs(spark, data_dir))
+    return features.fit_vocabulary(token_documents(spark, data_dir))
 
 
 def _docs_and_vocab(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    docs = _docs(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = token_documents(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return docs, features.fit_vocabulary(docs)
 
 
@@ -421,7 +422,7 @@ def lda_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.train_test_split(_docs(spark, data_dir))
+    return sampling.train_test_split(token_documents(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,7 +462,7 @@ def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return embeddings.doc_embeddings(_word_vector_model(spark, data_dir), _docs(spark, data_dir))
+    return embeddings.doc_embeddings(_word_vector_model(spark, data_dir), token_documents(spark, data_dir))
 
 
 # ---------------------------------------------------------------- naive Bayes (DataFrame form)
@@ -524,11 +525,11 @@ def svm_one_vs_rest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train.compare_models(_docs(spark, data_dir), log_path=work_dir(spark, "metrics_log"))
+    return train.compare_models(token_documents(spark, data_dir), log_path=work_dir(spark, "metrics_log"))
 
 
 def _train(spark: SparkSession, data_dir: str, featurizer: str, classifier: str) -> DataFrame:
-    return train.train(_docs(spark, data_dir), featurizer, classifier, log_path=work_dir(spark, "metrics_log"))
+    return train.train(token_documents(spark, data_dir), featurizer, classifier, log_path=work_dir(spark, "metrics_log"))
 
 
 def train_nb_bow(spark: SparkSession, data_dir: str) -> DataFrame:
