@@ -6,8 +6,8 @@ stays a constant of the template if it recurs at its position; the others become
 fields too. Lines of templates that recur across documents are dropped from all of them.
 
 Copies of one document are not what makes a line recur: documents count as different only
-if the smallest hash of their words is, which copies and near copies nearly always share.
-Those are left to the document-level operators.
+if the leading words of their other lines are (by the smallest hash). Copies, which may
+differ by a few words, are left to the document-level operators.
 """
 
 from __future__ import annotations
@@ -33,23 +33,29 @@ def _masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(line)
 
 
+def _opening(line: Column) -> Column:
+    return F.xxhash64(F.substring_index(line, " ", DEPTH))
+
+
 def _least(words: Column) -> Column:
     return F.when(words >= SHORT_WORDS, LEAST_DOCUMENTS).otherwise(LEAST_DOCUMENTS_SHORT)
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """One row per line: document signature, place in the tree, masked line."""
-    words = F.transform(F.split(F.col(text), r"\s+"), lambda w: F.xxhash64(w))
-    lines = docs.where(F.length(text) > 0).select(F.array_min(words).alias("document"), F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
-    masked = lines.select("document", F.trim(_masked(F.trim("line"))).alias("line")).where("line != ''")
+    """One row per line: signature of the document's other lines, place in the tree, masked line."""
+    own = docs.where(F.length(text) > 0).select(F.array_distinct(F.split(text, "\n")).alias("lines"))
+    own = own.withColumn("least", F.slice(F.array_sort(F.transform("lines", _opening)), 1, 2))
+    lines = own.select("least", F.explode("lines").alias("line")).where("trim(line) != ''")
+    other = F.when(_opening(F.col("line")) == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0)))
+    masked = lines.select(F.coalesce(other, F.lit(0)).alias("document"), F.trim(_masked(F.trim("line"))).alias("line"))
     return masked.select("document", F.size(F.split("line", " ")).alias("n"), F.substring_index("line", " ", DEPTH).alias("lead"), "line")
 
 
 def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """The masked lines whose template recurs across documents: ``line``, ``template``, ``documents``."""
     lines = _lines(docs, text)
-    leaves = lines.groupBy("n", "lead").agg(F.approx_count_distinct("document", 0.02).alias("d")).where(F.col("d") >= _least(F.col("n")) * 0.9)
-    leaves = stored(leaves.select("n", "lead"), "leaves")
+    leaves = lines.select("n", "lead", "document").distinct().groupBy("n", "lead").agg(F.count(F.lit(1)).alias("d"))
+    leaves = stored(leaves.where(F.col("d") >= _least(F.col("n"))).select("n", "lead"), "leaves")
     held = stored(lines.join(leaves, ["n", "lead"]).groupBy("n", "lead", "line", "document").agg(F.count(F.lit(1)).alias("rows")), "leaf_lines")
     by_line = held.groupBy("n", "lead", "line").agg(F.count(F.lit(1)).alias("documents"))
     words = by_line.select("n", "lead", "line", "documents", F.posexplode(F.split("line", " ")).alias("at", "word"))

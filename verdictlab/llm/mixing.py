@@ -9,6 +9,7 @@ probabilities with which their documents are drawn.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from verdictlab.llm.tables import stored
 
 #: Rounds of fitting at most, and the largest error of a share at which it ends before.
-ROUNDS, TOLERANCE = 30, 1e-4
+ROUNDS, TOLERANCE = 30, 1e-3
 #: Rounds between two looks at the error.
-ROUNDS_AT_ONCE = 3
+ROUNDS_AT_ONCE = 2
 #: What a document is about, as far as its wording shows: the first pattern that it matches.
 TOPICS = {
     "licensing": r"(?i)licensed? under|public license|all rights reserved",
@@ -70,10 +71,9 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], weight: str = "toke
                 fitted = fitted.withColumn("factor", F.when(F.col("_now") > 0, F.col("factor") * F.col(f"_share_{attribute}") / F.col("_now")).otherwise(0.0)).drop("_value", "_now")
         fitted = stored(fitted, "cells")
         errors = [
-            fitted.groupBy(attribute).agg(F.abs(F.sum(mass) - F.max(f"_share_{attribute}")).alias("e")).agg(F.max("e")).first()[0] or 0.0
-            for attribute in list(targets)[:-1]
+            fitted.groupBy(F.col(a).cast("string")).agg(F.abs(F.sum(mass) - F.max(f"_share_{a}")).alias("error")).select("error") for a in targets
         ]
-        if max(errors, default=0.0) <= TOLERANCE:
+        if (reduce(DataFrame.unionByName, errors).agg(F.max("error")).first()[0] or 0.0) <= TOLERANCE:
             break
     return fitted.select(*names, "factor")
 

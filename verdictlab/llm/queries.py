@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictlab.llm import exact_dedup, line_templates, mixing, packing, personal_data, token_counts, toxicity
+from verdictlab.llm import exact_dedup, line_templates, mixing, packing, personal_data, suffix_tree, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group with equal texts."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learnt from all but the held-out seventh."""
+    scored = suffix_tree.score_texts(_table(spark, data_dir, "documents"), _remainder(7) != 2)
+    return scored.select("doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

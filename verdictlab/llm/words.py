@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are coded at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 12 << 20
 
 
 class CodedTexts:
@@ -19,14 +20,20 @@ class CodedTexts:
     callers give no weight.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    def __init__(self, texts: pa.Array, lower: bool = False) -> None:
+        texts = pc.fill_null(texts, "")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
         coded = split.flatten().dictionary_encode()
-        self.words: list[str] = coded.dictionary.to_pylist()
+        self.dictionary: pa.Array = coded.dictionary
         self.codes = coded.indices.to_numpy()
         offsets = split.offsets.to_numpy()
         self.bounds = (offsets - offsets[0]).astype(np.int64)
-        self.filled = np.array([w != "" for w in self.words], bool)
+        self.filled = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)
+
+    @cached_property
+    def words(self) -> list[str]:
+        """The distinct words, as the codes number them."""
+        return self.dictionary.to_pylist()
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -41,11 +48,11 @@ class CodedTexts:
         return self.sums(self.filled.astype(np.int64))
 
 
-def coded_slices(texts: pa.Array) -> Iterator[CodedTexts]:
-    """The texts in order, a few megabytes at a time."""
+def coded_slices(texts: pa.Array, lower: bool = False) -> Iterator[CodedTexts]:
+    """The texts in order, a few megabytes at a time; ``lower`` lower-cases A to Z."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
-            yield CodedTexts(texts.slice(start, end - start))
+            yield CodedTexts(texts.slice(start, end - start), lower)
