@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictlab.llm import exact_dedup, line_templates, mixing, packing, personal_data, suffix_tree, token_counts, toxicity
+from verdictlab.llm import exact_dedup, hilbert_search, line_templates, mixing, packing, personal_data, shingle_join, suffix_tree, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, learnt from all but the held-out seventh."""
     scored = suffix_tree.score_texts(_table(spark, data_dir, "documents"), _remainder(7) != 2)
     return scored.select("doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document: four-word shingles, similarity 0.85."""
+    return shingle_join.similar_documents(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return hilbert_search.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
