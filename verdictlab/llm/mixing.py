@@ -20,20 +20,20 @@ from verdictlab.llm.tables import stored
 ROUNDS, TOLERANCE = 30, 1e-3
 #: Rounds between two looks at the error.
 ROUNDS_AT_ONCE = 2
-#: What a document is about, as far as its wording shows: the first pattern that it matches.
+#: What a document is about, as far as its wording shows: the first topic with a phrase in it.
 TOPICS = {
-    "licensing": r"(?i)licensed? under|public license|all rights reserved",
-    "contact": r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.|\+[0-9]+ \(",
-    "credentials": r"(?i)password=|token = |AKIA[0-9A-Z]{12}",
-    "tabular": r" \| ",
+    "licensing": ("icensed under", "Public License", "All rights reserved"),
+    "contact": ("@", "+1 ("),
+    "credentials": ("password=", "token = ", "AKIA"),
+    "tabular": (" | ",),
 }
 
 
-def topic(text: Column, patterns: Mapping[str, str] = TOPICS) -> Column:
-    """The name of the first pattern found in the text; ``general`` if none is."""
+def topic(text: Column, phrases: Mapping[str, tuple[str, ...]] = TOPICS) -> Column:
+    """The name of the first topic one of whose phrases is in the text; ``general`` if none is."""
     named = F.lit("general")
-    for name, pattern in reversed(patterns.items()):
-        named = F.when(text.rlike(pattern), name).otherwise(named)
+    for name, some in reversed(phrases.items()):
+        named = F.when(reduce(Column.__or__, (text.contains(p) for p in some)), name).otherwise(named)
     return named
 
 
@@ -78,24 +78,20 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], weight: str = "toke
     return fitted.select(*names, "factor")
 
 
-def mix(docs: DataFrame, powers: Mapping[str, float], key: str = "doc_id", text: str = "text", seed: int = 42) -> DataFrame:
+def mix(docs: DataFrame, powers: Mapping[str, float], tokens: Column, key: str = "doc_id", seed: int = 42) -> DataFrame:
     """``docs`` with ``probability`` and ``sampled``: a draw to flattened shares of each attribute.
 
     ``powers`` names the attributes and how far the shares keep their present ratio (1: as
-    they are, 0: all equal). A null attribute is a value of its own. A document's draw
-    depends on its key and text alone, so repeated rows are drawn together. Documents without a word
-    are drawn as likely as the likeliest.
+    they are, 0: all equal); ``tokens`` is a document's size. A null attribute is a value of
+    its own. A document's draw depends on its key and size alone, so repeated rows are drawn
+    together. Documents without tokens are always drawn.
     """
-    weighed = docs.withColumn("_tokens", word_count(F.col(text)))
-    cells = stored(weighed.groupBy(*powers).agg(F.sum("_tokens").alias("tokens")), "cells")
+    cells = stored(docs.groupBy(*powers).agg(F.sum(tokens).alias("tokens")), "cells")
     factors = rake(cells, {a: tempered_shares(cells, a, power) for a, power in powers.items()})
     most = factors.agg(F.max("factor")).first()[0] or 1.0
-    factors = factors.select(*(F.col(a).alias(f"_{a}") for a in powers), (F.col("factor") / most).alias("probability"))
-    same = [F.col(a).eqNullSafe(F.col(f"_{a}")) for a in powers]
-    on = same[0]
-    for also in same[1:]:
-        on = on & also
-    drawn = F.pmod(F.xxhash64(F.col(key), F.xxhash64(text), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    chance = F.when(F.col("_tokens") > 0, F.coalesce(F.col("probability"), F.lit(1.0))).otherwise(1.0)
-    mixed = docs.drop("probability", "sampled").withColumn("_tokens", word_count(F.col(text))).join(factors, on, "left").withColumn("probability", chance)
-    return mixed.withColumn("sampled", drawn < F.col("probability")).select(*docs.drop("probability", "sampled").columns, "probability", "sampled")
+    factors = factors.select(*(F.col(a).alias(f"_{a}") for a in powers), (F.col("factor") / most).alias("_chance"))
+    same = reduce(Column.__and__, (docs[a].eqNullSafe(F.col(f"_{a}")) for a in powers))
+    drawn = F.pmod(F.xxhash64(F.col(key), tokens, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    chance = F.when(tokens > 0, F.coalesce("_chance", F.lit(1.0))).otherwise(1.0)
+    columns = [c for c in docs.columns if c not in ("probability", "sampled")]
+    return docs.join(factors, same, "left").select(*(docs[c] for c in columns), chance.alias("probability"), (drawn < chance).alias("sampled"))

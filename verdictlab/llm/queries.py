@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictlab.llm import exact_dedup, hilbert_search, line_templates, mixing, packing, personal_data, shingle_join, suffix_tree, token_counts, toxicity
+from verdictlab.llm.tables import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,8 +41,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance in a mix with flattened shares of sources, languages and topics."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang", mixing.topic(F.col("text")).alias("topic"))
-    return mixing.mix(docs, {"source": 0.7, "lang": 0.7, "topic": 0.9}).drop("text")
+    text = F.col("text")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "lang", mixing.topic(text).alias("topic"), mixing.word_count(text).alias("tokens"))
+    return mixing.mix(stored(docs, "attributes"), {"source": 0.7, "lang": 0.7, "topic": 0.9}, F.col("tokens"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
