@@ -101,3 +101,8 @@ def test_stop_words_joined_when_too_large_to_inline(spark):
     inline = {r["oid"]: r["tokens"] for r in cleaning.remove_stopwords(tokens, STOP).collect()}
     joined = {r["oid"]: r["tokens"] for r in cleaning.remove_stopwords(tokens, stop).collect()}
     assert inline == joined == {"o1": ["I", "dog"], "o2": []}
+
+
+def test_stacked_clitics_are_removed_together(spark):
+    text = F.lit("He shouldn't've gone and I'd've stayed")
+    assert spark.range(1).select(tx.words(text).alias("t")).first()["t"] == ["He", "should", "gone", "and", "I", "stayed"]

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 # Whitespace run after sentence-final punctuation.
 SENTENCE_BREAK = r"(?<=[.!?])[ \t\r\n]+"
-# A clitic followed by a non-letter, non-digit or the end; group 2 is what follows.
-CLITIC = r"(?i)(n't|'(?:s|m|d|re|ve|ll))([^\p{L}\p{Nd}]|$)"
+# A clitic that no letter or digit follows; clitics can follow each other.
+CLITIC = r"(?i)(n't|'(?:s|m|d|re|ve|ll))(?![\p{L}\p{Nd}])"
 # A word: letters and digits, optionally joined by single connectors.
 WORD = r"[\p{L}\p{Nd}]+(?:[-'./_][\p{L}\p{Nd}]+)*"
 # A token of letters and digits only.
@@ -64,7 +64,7 @@ def sentences(text: Column) -> Column:
 
 def words(sentence: Column) -> Column:
     """array<string>: the words of one sentence in order, case kept."""
-    stripped = F.regexp_replace(sentence, CLITIC, "$2")
+    stripped = F.regexp_replace(sentence, CLITIC, "")
     return F.regexp_extract_all(stripped, F.lit(WORD), F.lit(0))
 
 
@@ -172,7 +172,7 @@ def sentences_sql(text: str) -> str:
 
 
 def words_sql(sentence: str) -> str:
-    return f"regexp_extract_all(regexp_replace({sentence}, {sql_string(CLITIC)}, '$2'), {sql_string(WORD)}, 0)"
+    return f"regexp_extract_all(regexp_replace({sentence}, {sql_string(CLITIC)}, ''), {sql_string(WORD)}, 0)"
 
 
 def kept_sentence_words_sql(

@@ -167,13 +167,13 @@ def candidates(
     forum: str = DEFAULT_FORUM,
     start_epoch: int | None = None,
     end_epoch: int = 0,
+    with_text: bool = True,
 ) -> DataFrame:
     """Harvest candidates: first captures of the forum that score enough and fall in
     the time range, with the label of their latest successful lookup (null when it
-    is missing or not a verdict) and the title."""
-    firsts = first_captures(
-        submissions, ["sub_id", "forum", "created_utc", "retrieved_at", "score", "selftext"]
-    )
+    is missing or not a verdict) and the title. Without ``with_text`` the bodies are not read."""
+    columns = ["sub_id", "forum", "created_utc", "retrieved_at", "score"]
+    firsts = first_captures(submissions, columns + ["selftext"] * with_text)
     firsts = firsts.where(in_forum(forum) & scores_enough() & in_time_range(start_epoch, end_epoch))
     joined = join_post_info(firsts, latest_lookups(post_info))
     return joined.withColumn("label", verdict_label(labels))

@@ -62,7 +62,7 @@ def fit(counts: DataFrame, docs: DataFrame, smoothing: float = 1.0) -> DataFrame
         ]
     )
     cells = terms.select("term", F.inline(classes)).join(s_cj, ["label_id", "term"], "left").fillna(0.0, ["s_cj"])
-    log_theta = _safe_log((F.col("s_cj") + F.lit(lam)) / F.col("denominator"))
+    log_theta = _safe_log(F.try_divide(F.col("s_cj") + F.lit(lam), F.col("denominator")))
     model = cells.select(
         F.col("label_id").cast("int").alias("label_id"), "term", "log_prior", log_theta.alias("log_theta")
     )
@@ -156,7 +156,7 @@ def cross_validate_smoothing(
         "lam",
         F.col("label_id").alias("c"),
         "term",
-        _safe_log((F.col("s") + F.col("lam")) / (F.col("s_c") + F.col("n_terms") * F.col("lam"))).alias("log_theta"),
+        _safe_log(F.try_divide(F.col("s") + F.col("lam"), F.col("s_c") + F.col("n_terms") * F.col("lam"))).alias("log_theta"),
     )
     priors = (
         n_c.join(fold_stats, "h")

@@ -1,65 +1,29 @@
 """Approximate word statistics for corpora too large to count exactly.
 
-Heavy hitters use a mergeable summary: each partition counts its (label, word)
-pairs and keeps only the ``capacity`` most frequent words per label. A word left
-out of a partition's summary occurs there at most n/(capacity + 1) times (n being
-the label's occurrences in that partition), so summing the summaries undercounts
-any word by at most N/(capacity + 1) overall. Only partitions x labels x capacity
-rows are shuffled, however large the vocabulary.
-
-Distinct counts use HyperLogLog++ (``approx_count_distinct``).
+Heavy hitters use Spark's mergeable frequent-items sketch (``approx_top_k``), whose size
+does not depend on the vocabulary. Distinct counts use HyperLogLog++
+(``approx_count_distinct``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictlab.settings import TOP_WORDS
 
-# Words kept per label in each partition's summary: error <= N / 2001 < 0.0005 N.
-SUMMARY_CAPACITY = 2000
+# Words that the frequent-items sketch of a label tracks.
+TRACKED_WORDS = 20_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
 
-def _partition_summary(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for pdf in batches:
-            counts = pdf.groupby(["label", "word"], sort=False).size()
-            total = counts if total is None else total.add(counts, fill_value=0)
-        if total is None or total.empty:
-            return
-        frame = total.rename("c").reset_index()
-        frame["c"] = frame["c"].astype("int64")
-        frame = frame.sort_values(["label", "c", "word"], ascending=[True, False, True])
-        yield frame.groupby("label", sort=False).head(capacity)
-
-    return summarize
-
-
-def word_summaries(occurrences: DataFrame, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """(label, word, c): per-partition truncated counts of (label, word) occurrences."""
-    return occurrences.select("label", "word").mapInPandas(
-        _partition_summary(capacity), "label string, word string, c long"
-    )
-
-
-def approx_top_words_by_label(
-    occurrences: DataFrame, n: int = TOP_WORDS, capacity: int = SUMMARY_CAPACITY
-) -> DataFrame:
+def approx_top_words_by_label(occurrences: DataFrame, n: int = TOP_WORDS, tracked: int = TRACKED_WORDS) -> DataFrame:
     """(label, rank, word, est): the ``n`` words with the largest estimated counts."""
-    est = word_summaries(occurrences, capacity).groupBy("label", "word").agg(F.sum("c").alias("est"))
+    top = occurrences.groupBy("label").agg(F.expr(f"approx_top_k(word, {int(n)}, {int(tracked)})").alias("top"))
+    est = top.select("label", F.inline("top").alias("word", "est"))
     order = Window.partitionBy("label").orderBy(F.desc("est"), F.asc("word"))
-    return (
-        est.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= F.lit(n))
-        .select("label", F.col("rank").cast("int").alias("rank"), "word", F.col("est").cast("bigint").alias("est"))
-    )
+    return est.select("label", F.row_number().over(order).cast("int").alias("rank"), "word", F.col("est").cast("bigint").alias("est"))
 
 
 def approx_vocabulary_size(occurrences: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
