@@ -52,19 +52,23 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The masked lines whose template recurs across documents: ``line``, ``template``, ``documents``."""
+    """The masked lines whose template recurs across documents: ``line``, ``template``, ``documents``.
+
+    ``line`` is the masked line's ``xxhash64``: a line has a row per word on the way to its
+    template, and those rows are the bulk of what is shuffled.
+    """
     lines = _lines(docs, text)
     leaves = lines.select("n", "lead", "document").distinct().groupBy("n", "lead").agg(F.count(F.lit(1)).alias("d"))
     leaves = stored(leaves.where(F.col("d") >= _least(F.col("n"))).select("n", "lead"), "leaves")
     held = stored(lines.join(leaves, ["n", "lead"]).groupBy("n", "lead", "line", "document").agg(F.count(F.lit(1)).alias("rows")), "leaf_lines")
     by_line = held.groupBy("n", "lead", "line").agg(F.count(F.lit(1)).alias("documents"))
-    words = by_line.select("n", "lead", "line", "documents", F.posexplode(F.split("line", " ")).alias("at", "word"))
-    constant = words.groupBy("n", "lead", "at", "word").agg(F.sum("documents").alias("d")).where(F.col("d") >= _least(F.col("n"))).drop("d")
-    fields = words.join(constant.withColumn("constant", F.lit(True)), ["n", "lead", "at", "word"], "left")
+    words = by_line.select("n", F.xxhash64("n", "lead").alias("leaf"), F.xxhash64("line").alias("line"), "documents", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    constant = words.groupBy("n", "leaf", "at", "word").agg(F.sum("documents").alias("d")).where(F.col("d") >= _least(F.col("n"))).drop("n", "d")
+    fields = words.join(constant.withColumn("constant", F.lit(True)), ["leaf", "at", "word"], "left")
     template = F.transform(F.array_sort(F.collect_list(F.struct("at", F.when(F.col("constant"), F.col("word")).otherwise(FIELD).alias("word")))), lambda x: x["word"])
-    templates = fields.groupBy("n", "lead", "line").agg(F.array_join(template, " ").alias("template"), F.count("constant").alias("constants"))
+    templates = fields.groupBy("n", "line").agg(F.array_join(template, " ").alias("template"), F.count("constant").alias("constants"))
     templates = templates.where(F.col("constants") >= LEAST_CONSTANT * F.col("n")).select("line", "n", "template")
-    seen = held.select("line", "document", "rows").join(templates, "line")
+    seen = held.select(F.xxhash64("line").alias("line"), "document", "rows").join(templates, "line")
     by_template = seen.groupBy("n", "template", "document").agg(F.sum("rows").alias("rows")).groupBy("n", "template").agg(F.count(F.lit(1)).alias("documents"), F.sum("rows").alias("rows"))
     recurring = by_template.where((F.col("documents") >= _least(F.col("n"))) & (F.col("documents") >= LEAST_DIFFERENT * F.col("rows")))
     return templates.join(recurring.select("n", "template", "documents"), ["n", "template"]).select("line", "template", "documents")
@@ -77,12 +81,12 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", count: str = "drop
     lose no line keep every character, null texts stay null, and a text of nothing but
     recurring lines becomes empty.
     """
-    dropped = stored(recurring_lines(docs, text).select(F.xxhash64("line").alias("line")).distinct(), "recurring_lines")
+    dropped = stored(recurring_lines(docs, text).select("line").distinct(), "recurring_lines")
     key = [F.xxhash64(text).alias("_text"), F.length(text).alias("_length")]
     lines = docs.where(F.length(text) > 0).select(*key, F.posexplode(F.split(text, "\n")).alias("at", "line"))
     lines = lines.select("_text", "_length", "at", F.xxhash64(F.trim(_masked(F.trim("line")))).alias("line"))
     places = stored(lines.join(dropped, "line", "left_semi").groupBy("_text", "_length").agg(F.collect_set("at").alias("_places")), "dropped_places")
-    marked = docs.drop(count).withColumns({"_text": F.xxhash64(text), "_length": F.length(text)}).join(places, ["_text", "_length"], "left")
+    marked = docs.drop(count).withColumns({"_text": F.xxhash64(text), "_length": F.length(text)}).join(places.hint("merge"), ["_text", "_length"], "left")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("_places", at)), "\n")
     marked = marked.withColumns({count: F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")), text: F.when(F.col("_places").isNull(), F.col(text)).otherwise(kept)})
     return marked.select(*docs.drop(count).columns, count)
