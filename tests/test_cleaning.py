@@ -1,21 +1,21 @@
 """Cleaning rules on small made-up posts."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from verdictlab.functions import text as tx
 from verdictlab.operators import cleaning
+from verdictlab.plans import clean
 
 # A small stop list in the style of an English stop list (made up for the test).
 STOP = ["i", "me", "my", "the", "and", "of", "is", "she", "he", "or", "for", "in", "did", "a", "to"]
 LEXICON = ["dog", "dish", "box", "visit", "party", "wolf", "woman", "glass", "glasses", "child", "eat"]
 
 
-def _rules(spark, lexicon=LEXICON, irregular=None, inline=True):
+def _rules(spark, lexicon=LEXICON, irregular=None):
     stop = spark.createDataFrame([(w,) for w in STOP], "word string")
     rows = [(w, w, "noun") for w in lexicon] + [(f, l, "irregular") for f, l in (irregular or {}).items()]
     lex = spark.createDataFrame(rows, "form string, lemma string, kind string")
-    return cleaning.CleaningRules.from_tables(stop, lex, inline_limit=100_000 if inline else 0)
+    return cleaning.CleaningRules.from_tables(stop, lex)
 
 
 def _posts(spark, texts):
@@ -35,20 +35,18 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_kept_words_follow_the_rules(spark, inline):
-    rules = _rules(spark, lexicon=[], inline=inline)
+def test_kept_words_follow_the_rules(spark):
+    rules = _rules(spark, lexicon=[])
     out = cleaning.clean_posts(_posts(spark, [c[0] for c in CASES]), rules)
     got = {r["oid"]: r["content"] for r in out.collect()}
     assert [got[f"o{i}"] for i in range(len(CASES))] == [c[1] for c in CASES]
     assert all(r["header"] == "" for r in out.collect())
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_noun_lemmas(spark, inline):
+def test_noun_lemmas(spark):
     words = "dogs dishes boxes visits parties wolves women glasses eating got xyzs"
     expected = "dog dish box visit party wolf woman glass eating got xyzs"
-    rules = _rules(spark, inline=inline)
+    rules = _rules(spark)
     out = cleaning.clean_posts(_posts(spark, [words]), rules).collect()[0]
     assert out["content"] == expected
 
@@ -92,15 +90,19 @@ def test_clean_plan_has_no_shuffle_or_python(spark):
     assert plan.count("Exchange") <= 1
 
 
-def test_stop_words_joined_when_too_large_to_inline(spark):
+def test_stop_words_are_removed_case_sensitively(spark):
     tokens = spark.createDataFrame(
         [("o1", "content", 0, ["I", "i", "the", "dog", "the"]), ("o2", "content", 0, [])],
         "oid string, field string, sentence_no int, tokens array<string>",
     )
-    stop = spark.createDataFrame([(w,) for w in STOP], "word string")
-    inline = {r["oid"]: r["tokens"] for r in cleaning.remove_stopwords(tokens, STOP).collect()}
-    joined = {r["oid"]: r["tokens"] for r in cleaning.remove_stopwords(tokens, stop).collect()}
-    assert inline == joined == {"o1": ["I", "dog"], "o2": []}
+    got = {r["oid"]: r["tokens"] for r in cleaning.remove_stopwords(tokens, STOP).collect()}
+    assert got == {"o1": ["I", "dog"], "o2": []}
+
+
+def test_two_cleans_give_two_plain_tables(spark, scratch_dir):
+    for run in ("first", "second"):
+        clean.clean(_posts(spark, ["x", None, "Hello there"]), _rules(spark), f"{scratch_dir}/{run}")
+        assert spark.read.parquet(f"{scratch_dir}/{run}").count() == 3
 
 
 def test_stacked_clitics_are_removed_together(spark):

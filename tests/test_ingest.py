@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from verdictlab.operators import ingest
 from verdictlab.operators.labels import LabelSet
@@ -86,15 +87,15 @@ def test_append_twice_and_merge_twice(spark, scratch_dir):
     assert not sinks.append_posts(batch.limit(0), path)
     assert sinks.read_store(spark, path).count() == 4
     assert sinks.read_store(spark, path).select("_id.oid").distinct().count() == 4
-    merged = sinks.merge_posts(batch, path)
+    merged = sinks.merge_posts(batch, path, f"{scratch_dir}/merged")
     first = sorted(map(tuple, merged.select("_id.oid", "post_id", "inserted_at").collect()))
     assert merged.count() == 2
-    again = sinks.merge_posts(batch, path)
+    again = sinks.merge_posts(batch, f"{scratch_dir}/merged", f"{scratch_dir}/again")
     assert sorted(map(tuple, again.select("_id.oid", "post_id", "inserted_at").collect())) == first
-    # merges add versions; the earlier ones are left in place
-    import os
-
-    assert len([d for d in os.listdir(path) if d.startswith("version=")]) == 3
+    changed = batch.where("post_id = 'p1'").withColumn("label", F.lit("EVERYONE SUCKS")).union(batch.where("post_id = 'p2'").withColumn("post_id", F.lit("p3")))
+    third = sinks.merge_posts(changed, f"{scratch_dir}/again", f"{scratch_dir}/third")
+    assert {r["post_id"]: r["label"] for r in third.collect()} == {"p1": "EVERYONE SUCKS", "p2": "ASSHOLE", "p3": "ASSHOLE"}
+    assert sinks.read_store(spark, path).count() == 4
 
 
 def test_quota_status_zero_fills(spark):

@@ -2,12 +2,14 @@
 
 import random
 
-from pyspark.ml.classification import RandomForestClassifier
+import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
 from verdictlab.operators import classifiers, features, topics
-from verdictlab.operators.featurizers import fit_featurizer
+from verdictlab.operators.featurizers import Featurizer, fit_featurizer
 from verdictlab.operators.metrics import classification_metrics
 from verdictlab.plans import train as train_plan
 
@@ -54,6 +56,34 @@ def test_naive_bayes_train_command_on_separable_corpus(spark):
     assert 0 < out["n_train"] and 0 < out["n_test"]
 
 
+def test_own_parts_and_metrics_log(spark, scratch_dir):
+    hashed = Featurizer("hashed", [HashingTF(numFeatures=256, inputCol="tokens", outputCol="raw")])
+    tree = DecisionTreeClassifier()
+    own = classifiers.Classifier("tree", tree, ParamGridBuilder().addGrid(tree.maxDepth, [3, 8]).build())
+    out = train_plan.train(_separable(spark), hashed, own, log_path=f"{scratch_dir}/log", k=2).collect()
+    assert [(r["featurizer"], r["classifier"]) for r in out] == [("hashed", "tree")]
+    assert out[0]["recall"] == out[0]["accuracy"] >= 0.8
+    lines = [r["value"] for r in spark.read.text(f"{scratch_dir}/log").collect()]
+    assert len(lines) == 1 and lines[0].startswith("hashed tree ") and f"f1={out[0]['f1']:.6f}" in lines[0]
+
+
+def test_first_trees_of_a_forest_vote_like_the_whole(spark):
+    docs = _separable(spark)
+    rows = fit_featurizer("bow", docs).transform(docs).select(F.col("label_id").cast("double").alias("label"), "features")
+    forest = RandomForestClassifier(numTrees=7, maxDepth=3, seed=1).fit(rows)
+    whole = forest.transform(rows).groupBy("label", "prediction").count()
+    first = classifiers.first_trees_predictions(forest, rows, [7, 2])
+    assert first.where("trees = 2").count() == rows.count()
+    counted = first.where("trees = 7").groupBy("label", F.col("prediction").cast("double").alias("prediction")).count()
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, counted.collect()))
+
+
+def test_missing_parts_fail_before_any_work(spark):
+    for parts in ((None, "nb"), ("bow", None), ("bow", "other")):
+        with pytest.raises(ValueError, match="is required"):
+            train_plan.train(None, *parts)
+
+
 def test_forest_and_svm_on_separable_corpus(spark):
     split = train_plan.prepare(_separable(spark))
     try:

@@ -10,7 +10,8 @@ command, streams, metrics logs) write under the session's shared checkpoint fold
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LinearSVC, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from verdictlab.operators import (
 )
 from verdictlab.operators.labels import LabelSet
 from verdictlab.plans import clean, extract, train
-from verdictlab.settings import bounded_rows, work_dir
+from verdictlab.settings import DEFAULT_SEED, spread, work_dir
 from verdictlab.sources import sinks, tables
 from verdictlab.sources.schemas import POST_COLUMNS
 from verdictlab.streaming import ingest as streaming
@@ -50,21 +51,23 @@ def cleaning_rules(spark: SparkSession, data_dir: str) -> cleaning.CleaningRules
     )
 
 
-def _word_list(spark: SparkSession, data_dir: str, name: str) -> list[str] | DataFrame:
-    """The words of list ``name``: a sorted list when small enough to inline, else
-    the DataFrame itself (the operators then join it)."""
-    table = tables.word_list(spark, data_dir, name)
-    rows = bounded_rows(table)
-    return table if rows is None else sorted(r["word"] for r in rows)
+def _word_list(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The words of the small fixed list ``name``."""
+    return sorted(r["word"] for r in tables.word_list(spark, data_dir, name).collect())
 
 
-def ignore_words(spark: SparkSession, data_dir: str) -> list[str] | DataFrame:
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored posts, spread over the cores for the work on their texts."""
+    return spread(tables.stored_posts(spark, data_dir))
+
+
+def ignore_words(spark: SparkSession, data_dir: str) -> list[str]:
     return _word_list(spark, data_dir, "ignore")
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned posts of the stored posts (computed, not written)."""
-    return cleaning.clean_posts(tables.stored_posts(spark, data_dir), cleaning_rules(spark, data_dir))
+    return cleaning.clean_posts(_texts(spark, data_dir), cleaning_rules(spark, data_dir))
 
 
 # ---------------------------------------------------------------- ingest
@@ -154,7 +157,7 @@ def quota_status(spark: SparkSession, data_dir: str, quota: int = 100) -> DataFr
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.split_sentences(tables.stored_posts(spark, data_dir))
+    return cleaning.split_sentences(_texts(spark, data_dir))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +181,7 @@ def remove_proper_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.lemmatize_tokens(tables.stored_posts(spark, data_dir), cleaning_rules(spark, data_dir))
+    return cleaning.lemmatize_tokens(_texts(spark, data_dir), cleaning_rules(spark, data_dir))
 
 
 # ---------------------------------------------------------------- exploration
@@ -262,7 +265,8 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored posts to a fresh store, merge the harvested batch, read back."""
     path = work_dir(spark, "stored_posts")
     sinks.init_store(tables.load(spark, data_dir, "extracted_posts"), path)
-    return sinks.merge_posts(project_posts(spark, data_dir), path).select(*POST_COLUMNS)
+    merged = sinks.merge_posts(project_posts(spark, data_dir), path, work_dir(spark, "merged_posts"))
+    return merged.select(*POST_COLUMNS)
 
 
 def extract_posts(spark: SparkSession, data_dir: str, quota: int = 100) -> DataFrame:
@@ -279,10 +283,8 @@ def extract_posts(spark: SparkSession, data_dir: str, quota: int = 100) -> DataF
 
 
 def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean command, overwriting a cleaned-posts table; returns it as read back."""
-    return clean.clean(
-        tables.stored_posts(spark, data_dir), cleaning_rules(spark, data_dir), work_dir(spark, "cleaned_posts")
-    )
+    """The clean command, writing a fresh cleaned-posts table; returns it as read back."""
+    return clean.clean(_texts(spark, data_dir), cleaning_rules(spark, data_dir), work_dir(spark, "cleaned_posts"))
 
 
 # ---------------------------------------------------------------- streaming
@@ -434,7 +436,7 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _word_vector_model(spark: SparkSession, data_dir: str):
     train = _split(spark, data_dir).where(F.col("split") == "train")
-    return embeddings.fit_word_vectors(train, num_partitions=spark.sparkContext.defaultParallelism)
+    return embeddings.fit_word_vectors(train)
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,6 +514,17 @@ def _train(spark: SparkSession, data_dir: str, featurizer: str, classifier: str)
     return train.train(token_documents(spark, data_dir), featurizer, classifier, log_path=work_dir(spark, "metrics_log"))
 
 
+def train_own_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train command with parts of the caller's: topic mixtures and a neural network."""
+    topic_mixtures = featurizers.Featurizer("topics", topics.mixture_stages())
+    network = MultilayerPerceptronClassifier(maxIter=50, seed=DEFAULT_SEED)
+    labels = len(label_set(spark, data_dir).ids)
+    shapes = [[topics.NUM_TOPICS, 16, 8, labels], [topics.NUM_TOPICS, 32, 16, labels]]
+    grid = ParamGridBuilder().addGrid(network.layers, shapes).build()
+    perceptron = classifiers.Classifier("mlp", network, grid)
+    return train.train(token_documents(spark, data_dir), topic_mixtures, perceptron, log_path=work_dir(spark, "metrics_log"))
+
+
 def train_nb_bow(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, "bow", "nb")
 

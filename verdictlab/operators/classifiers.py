@@ -8,13 +8,19 @@ wrong label ids.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LinearSVC, NaiveBayes, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, NaiveBayes, OneVsRest, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdictlab.operators.metrics import metrics_from_confusion
 from verdictlab.settings import DEFAULT_SEED, K_FOLDS
 
 _LABEL_IDX = "_label_idx"
@@ -57,14 +63,24 @@ class PresentLabels(Estimator):
         self.inner = inner
         self.label_col = label_col
         self.prediction_col = prediction_col
+        self.present: list[float] | None = None
 
     def copy(self, extra=None):
         that = super().copy(extra)
         that.inner = self.inner.copy(extra)
         return that
 
+    def _labels(self, dataset: DataFrame) -> list[float]:
+        return sorted(float(r[0]) for r in dataset.select(self.label_col).distinct().collect())
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps):
+        """Fit every setting; the labels of ``dataset`` are listed once for all of them."""
+        informed = self.copy()
+        informed.present = self._labels(dataset)
+        return super(PresentLabels, informed).fitMultiple(dataset, paramMaps)
+
     def _fit(self, dataset: DataFrame) -> PresentLabelsModel:
-        present = sorted(float(r[0]) for r in dataset.select(self.label_col).distinct().collect())
+        present = self.present or self._labels(dataset)
         ids = F.array(*[F.lit(x) for x in present])
         idx = (F.array_position(ids, F.col(self.label_col).cast("double")) - F.lit(1)).cast("double")
         inner = self.inner.copy()
@@ -78,6 +94,15 @@ class PresentLabels(Estimator):
         return PresentLabelsModel(fitted, present, self.label_col, self.prediction_col, extras)
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A caller's own classifier: any MLlib estimator with its tuning grid."""
+
+    name: str
+    estimator: Estimator
+    grid: list
+
+
 def make_classifier(name: str, seed: int = DEFAULT_SEED, features_col: str = "features"):
     """The MLlib estimator and its tuning grid for ``nb``, ``rf`` or ``svm``."""
     if name == "nb":
@@ -127,3 +152,62 @@ def cross_validate(
         seed=seed,
     )
     return cv.fit(rows)
+
+
+def first_trees_predictions(forest: RandomForestClassificationModel, rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """(label, trees, prediction) for every row and each of ``sizes``: what the first
+    ``trees`` trees of ``forest`` predict by the sum of their class probabilities."""
+    names = [f"_tree{i}" for i in range(forest.getNumTrees)]
+    for name, tree in zip(names, forest.trees):
+        tree.setFeaturesCol(forest.getFeaturesCol()).setPredictionCol("").setRawPredictionCol("").setProbabilityCol(name)
+        rows = tree.transform(rows)
+    votes = rows.select("label", F.array(*[vector_to_array(n) for n in names]).alias("votes"))
+    sized = votes.select("label", "votes", F.explode(F.array(*[F.lit(n) for n in sizes])).alias("trees"))
+    first = F.slice("votes", F.lit(1), F.col("trees"))
+    totals = F.array(*[F.aggregate(first, F.lit(0.0), lambda total, vote: total + vote[c]) for c in range(forest.numClasses)])
+    summed = sized.select("label", "trees", totals.alias("totals"))
+    return summed.select("label", "trees", (F.array_position("totals", F.array_max("totals")) - 1).alias("prediction"))
+
+
+def tune_forest(
+    rows: DataFrame,
+    k: int = K_FOLDS,
+    parallelism: int = 4,
+    seed: int = DEFAULT_SEED,
+    depths: list[int] = RF_MAX_DEPTH,
+    sizes: list[int] = RF_NUM_TREES,
+) -> RandomForestClassificationModel:
+    """The forest whose depth and number of trees have the best mean weighted F1 over k folds.
+
+    Trees of a forest grow independently, so the first n trees of a large forest are a forest
+    of n trees: one fit per fold and depth serves all ``sizes``. Ties go to the smaller forest.
+    ``rows`` hold label, features and fold; the best setting is refitted on all of them.
+    """
+    forest = RandomForestClassifier(impurity="gini", maxBins=RF_MAX_BINS, seed=seed)
+
+    def confusion(setting: tuple[int, int]) -> list[tuple]:
+        fold, depth = setting
+        grown = forest.copy({forest.maxDepth: depth, forest.numTrees: max(sizes)}).fit(rows.where(F.col("fold") != fold))
+        predicted = first_trees_predictions(grown, rows.where(F.col("fold") == fold), sizes)
+        return [(fold, depth, *r) for r in predicted.groupBy("trees", "label", "prediction").count().collect()]
+
+    with ThreadPool(parallelism) as pool:
+        run = inheritable_thread_target(rows.sparkSession)(confusion)
+        counted = pool.map(run, [(fold, depth) for depth in sorted(depths, reverse=True) for fold in range(k)], chunksize=1)
+    columns = "fold int, depth int, trees int, label_id double, prediction long, n long"
+    confusions = rows.sparkSession.createDataFrame([r for part in counted for r in part], columns)
+    scores = metrics_from_confusion(confusions, ["fold", "depth", "trees"]).groupBy("depth", "trees").agg((F.sum("f1") / k).alias("f1"))
+    best = max(scores.collect(), key=lambda r: (r["f1"], -r["trees"], -r["depth"]))
+    return forest.copy({forest.maxDepth: best["depth"], forest.numTrees: best["trees"]}).fit(rows)
+
+
+def tune(classifier: str | Classifier, rows: DataFrame, k: int = K_FOLDS, parallelism: int = 4, seed: int = DEFAULT_SEED) -> Model:
+    """``classifier`` with its best setting by k-fold cross-validation, fitted on all ``rows``
+    (label, features, fold)."""
+    if classifier == "rf":
+        return tune_forest(rows, k, parallelism, seed)
+    if isinstance(classifier, Classifier):
+        estimator, grid = classifier.estimator, classifier.grid
+    else:
+        estimator, grid = make_classifier(classifier, seed)
+    return cross_validate(estimator, grid, rows, k, parallelism=parallelism, seed=seed).bestModel

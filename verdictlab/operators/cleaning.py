@@ -1,9 +1,7 @@
 """Cleaning: stored posts to lower-case noun lemmas, header and body separately.
 
-The whole clean is one projection over the stored posts when the stop list and
-the lexicon are small enough to inline (the usual case): no shuffle and no Python.
-A lexicon or stop list too large to inline is joined instead, working on the
-distinct vocabulary so each word is resolved once.
+The whole clean is one projection over the stored posts: no shuffle and no Python. The
+stop list and the lexicon are small fixed tables, so their words are literals of the plan.
 
 The step-by-step tables (sentences, words, each keep rule, lemmas) expose the
 intermediate results of the same rules.
@@ -13,27 +11,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictlab.functions import text as tx
-from verdictlab.settings import INLINE_LIMIT, bounded_rows, spread
 
 FIELDS = ("header", "content")
 
 
 @dataclass
 class CleaningRules:
-    """Stop words and noun lexicon of the clean.
+    """Stop words and noun lexicon of the clean."""
 
-    ``stop_words`` / ``lexicon`` are None when the table is too large to inline; the
-    joined path then uses ``stop_table`` / ``lexicon_table``.
-    """
-
-    stop_words: list[str] | None
-    lexicon: tx.Lexicon | None
-    stop_table: DataFrame
-    lexicon_table: DataFrame
+    stop_words: list[str]
+    lexicon: tx.Lexicon
     case_sensitive: bool = True
     drop_proper_nouns: bool = True
 
@@ -44,20 +35,13 @@ class CleaningRules:
         lexicon_table: DataFrame,
         case_sensitive: bool = True,
         drop_proper_nouns: bool = True,
-        inline_limit: int = INLINE_LIMIT,
     ) -> CleaningRules:
-        stop_rows = bounded_rows(stop_table.select("word"), inline_limit)
-        lex_rows = bounded_rows(lexicon_table.select("form", "lemma", "kind"), inline_limit)
-        stop = sorted({r["word"] for r in stop_rows}) if stop_rows is not None else None
-        lexicon = None
-        if lex_rows is not None:
-            irregular = {r["form"]: r["lemma"] for r in lex_rows if r["kind"] == "irregular"}
-            lexicon = tx.Lexicon(irregular, [r["form"] for r in lex_rows])
-        return cls(stop, lexicon, stop_table, lexicon_table, case_sensitive, drop_proper_nouns)
-
-    @property
-    def inline(self) -> bool:
-        return self.stop_words is not None and self.lexicon is not None
+        """Rules from the fixed tables of stop words (word) and lemmas (form, lemma, kind)."""
+        stop = sorted({r["word"] for r in stop_table.select("word").collect()})
+        forms = lexicon_table.select("form", "lemma", "kind").collect()
+        irregular = {r["form"]: r["lemma"] for r in forms if r["kind"] == "irregular"}
+        lexicon = tx.Lexicon(irregular, [r["form"] for r in forms])
+        return cls(stop, lexicon, case_sensitive, drop_proper_nouns)
 
 
 def _fields(stored: DataFrame) -> DataFrame:
@@ -70,7 +54,7 @@ def _fields(stored: DataFrame) -> DataFrame:
 
 def split_sentences(stored: DataFrame) -> DataFrame:
     """One row per sentence of each post's header and content, numbered from 0."""
-    return _fields(spread(stored)).select(
+    return _fields(stored).select(
         "oid",
         "field",
         F.posexplode(tx.sentences(F.col("text"))).alias("sentence_no", "sentence"),
@@ -82,28 +66,9 @@ def tokenize_words(sentences: DataFrame) -> DataFrame:
     return sentences.select("oid", "field", "sentence_no", tx.words(F.col("sentence")).alias("tokens"))
 
 
-def remove_stopwords(
-    tokens: DataFrame, stop_words: list[str] | DataFrame, case_sensitive: bool = True
-) -> DataFrame:
-    """Drop stop words from each sentence's tokens, order and repeats kept.
-
-    ``stop_words`` is a list (inlined as a hash-set test) or, for a list too large
-    to inline, a one-column DataFrame ``word``: tokens are then exploded, anti-joined
-    and gathered back per sentence in their original order.
-    """
-    if not isinstance(stop_words, DataFrame):
-        return tokens.withColumn("tokens", tx.drop_stop_words("tokens", stop_words, case_sensitive))
-    keys = ["oid", "field", "sentence_no"]
-    probe = F.col("word") if case_sensitive else F.lower(F.col("word"))
-    stop = stop_words.select((F.col("word") if case_sensitive else F.lower(F.col("word"))).alias("_stop")).distinct()
-    occ = tokens.select(*keys, F.posexplode_outer("tokens").alias("pos", "word")).where(F.col("word").isNotNull())
-    kept = occ.join(stop, probe == F.col("_stop"), "left_anti")
-    gathered = kept.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_w"))
-    return (
-        tokens.select(*keys)
-        .join(gathered, keys, "left")
-        .select(*keys, F.coalesce(F.transform("_w", lambda x: x["word"]), F.array().cast("array<string>")).alias("tokens"))
-    )
+def remove_stopwords(tokens: DataFrame, stop_words: list[str], case_sensitive: bool = True) -> DataFrame:
+    """Drop stop words from each sentence's tokens, order and repeats kept."""
+    return tokens.withColumn("tokens", tx.drop_stop_words("tokens", stop_words, case_sensitive))
 
 
 def keep_alphanumeric(tokens: DataFrame) -> DataFrame:
@@ -121,68 +86,11 @@ def remove_proper_nouns(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _shape_kept(sentence_col: str, rules: CleaningRules, with_stop: bool) -> Column:
-    """Kept words of a sentence; the stop test is left out when ``with_stop`` is False."""
-    stop = rules.stop_words if with_stop else []
-    return tx.kept_sentence_words(sentence_col, stop or [], rules.case_sensitive, rules.drop_proper_nouns)
-
-
-def _kept_occurrences(stored: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Joined path: one row per kept word occurrence (oid, field, pos, word, lower)."""
-    sents = split_sentences(stored)
-    kept = sents.select(
-        "oid",
-        "field",
-        "sentence_no",
-        F.posexplode_outer(_shape_kept("sentence", rules, with_stop=rules.stop_words is not None)).alias(
-            "word_no", "word"
-        ),
-    ).where(F.col("word").isNotNull())
-    if rules.stop_words is None:
-        probe = F.col("word") if rules.case_sensitive else F.lower(F.col("word"))
-        stop = rules.stop_table.select(
-            (F.col("word") if rules.case_sensitive else F.lower(F.col("word"))).alias("_stop")
-        ).distinct()
-        kept = kept.join(stop, probe == F.col("_stop"), "left_anti")
-    return kept.withColumn("lower", F.lower(F.col("word")))
-
-
-def _lemma_table(words: DataFrame, rules: CleaningRules) -> DataFrame:
-    """(word, lemma) for distinct lower-case ``words``, resolved against the lexicon."""
-    if rules.lexicon is not None:
-        return words.select("word", rules.lexicon.lemma("word").alias("lemma"))
-    lex = rules.lexicon_table
-    irregular = lex.where(F.col("kind") == "irregular").select(
-        F.col("form").alias("word"), F.col("lemma").alias("irregular")
-    )
-    forms = lex.select(F.col("form").alias("cand")).distinct()
-    cands = words.select("word", F.explode(tx.suffix_candidates(F.col("word"))).alias("cand")).where(
-        F.col("cand").isNotNull()
-    )
-    best = (
-        cands.join(forms, "cand", "left_semi")
-        .groupBy("word")
-        .agg(F.min(F.struct(F.length("cand").alias("n"), F.col("cand").alias("w"))).alias("b"))
-        .select("word", F.col("b.w").alias("best"))
-    )
-    return (
-        words.join(irregular, "word", "left")
-        .join(best, "word", "left")
-        .select("word", F.coalesce("irregular", "best", "word").alias("lemma"))
-    )
-
-
 def lemmatize_tokens(stored: DataFrame, rules: CleaningRules) -> DataFrame:
     """Noun lemma of each distinct kept word (lower-cased) over all headers and bodies."""
-    if rules.inline:
-        occ = _fields(spread(stored)).select(
-            F.explode_outer(
-                tx.kept_words("text", rules.stop_words, rules.case_sensitive, rules.drop_proper_nouns)
-            ).alias("word")
-        ).where(F.col("word").isNotNull())
-    else:
-        occ = _kept_occurrences(stored, rules).select(F.col("lower").alias("word"))
-    return _lemma_table(occ.distinct(), rules)
+    kept = tx.kept_words("text", rules.stop_words, rules.case_sensitive, rules.drop_proper_nouns)
+    words = _fields(stored).select(F.explode_outer(kept).alias("word")).where(F.col("word").isNotNull())
+    return words.distinct().select("word", rules.lexicon.lemma("word").alias("lemma"))
 
 
 def clean_posts(stored: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -191,33 +99,8 @@ def clean_posts(stored: DataFrame, rules: CleaningRules) -> DataFrame:
     Columns: oid, post_id, label, header, content, created_at. Row count, labels and
     times are unchanged; an empty text gives ''.
     """
-    stored = spread(stored)
-    if rules.inline:
-        cleaned = {
-            f: tx.clean_text(
-                f, rules.stop_words, rules.lexicon, rules.case_sensitive, rules.drop_proper_nouns
-            ).alias(f)
-            for f in FIELDS
-        }
-        return stored.select(
-            "oid", "post_id", "label", cleaned["header"], cleaned["content"], "created_at"
-        )
-    occ = _kept_occurrences(stored, rules)
-    lemmas = _lemma_table(occ.select(F.col("lower").alias("word")).distinct(), rules)
-    resolved = occ.join(lemmas, occ["lower"] == lemmas["word"]).select(
-        "oid", "field", F.struct("sentence_no", "word_no", "lemma").alias("t")
-    )
-    joined = (
-        resolved.groupBy("oid", "field")
-        .agg(F.array_sort(F.collect_list("t")).alias("ts"))
-        .select("oid", "field", F.array_join(F.transform("ts", lambda t: t["lemma"]), " ").alias("text"))
-    )
-    texts = joined.groupBy("oid").pivot("field", list(FIELDS)).agg(F.first("text"))
-    out = stored.select("oid", "post_id", "label", "created_at").join(texts, "oid", "left")
-    return out.select(
-        "oid",
-        "post_id",
-        "label",
-        *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in FIELDS],
-        "created_at",
-    )
+    cleaned = {
+        f: tx.clean_text(f, rules.stop_words, rules.lexicon, rules.case_sensitive, rules.drop_proper_nouns).alias(f)
+        for f in FIELDS
+    }
+    return stored.select("oid", "post_id", "label", cleaned["header"], cleaned["content"], "created_at")

@@ -1,8 +1,9 @@
-"""The three featurizers of the train command, each followed by min-max scaling.
+"""The featurizers of the train command, each followed by min-max scaling.
 
 - ``bow``: term counts over the training vocabulary (count descending, then term).
 - ``tfidf``: the counts times ln((N + 1) / (df + 1)), fitted on training rows.
 - ``embedding``: the mean of the document's skip-gram word vectors.
+- a ``Featurizer``: any pipeline stages of the caller's.
 
 Each is fitted on training rows only and returned as a ``PipelineModel`` mapping
 ``tokens`` to ``features``. Note that min-max scaling divides out the IDF factor of
@@ -12,12 +13,12 @@ every column, so scaled TF-IDF and scaled counts differ only for terms whose IDF
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import PipelineModel, Transformer
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, MinMaxScaler, SQLTransformer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import DenseVector, SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictlab.operators.features import count_vectorizer, fit_vocabulary, vocabulary_list
@@ -28,13 +29,30 @@ FEATURIZERS = ("bow", "tfidf", "embedding")
 VECTOR_SIZE = 100
 WINDOW_SIZE = 5
 MIN_COUNT = 5
+# Partitions that word vectors are learnt on; their results are averaged, so the vectors
+# depend on this number, and vary a little between runs.
+VECTOR_PARTITIONS = 8
+
+
+@dataclass(frozen=True)
+class Featurizer:
+    """A caller's own featurizer: pipeline stages from ``tokens`` to the vector column ``raw``."""
+
+    name: str
+    stages: list
 
 
-def word2vec(seed: int = DEFAULT_SEED, num_partitions: int = 1, output_col: str = "raw") -> Word2Vec:
+def word2vec(
+    seed: int = DEFAULT_SEED,
+    num_partitions: int = VECTOR_PARTITIONS,
+    output_col: str = "raw",
+    vector_size: int = VECTOR_SIZE,
+    min_count: int = MIN_COUNT,
+) -> Word2Vec:
     return Word2Vec(
-        vectorSize=VECTOR_SIZE,
+        vectorSize=vector_size,
         windowSize=WINDOW_SIZE,
-        minCount=MIN_COUNT,
+        minCount=min_count,
         seed=seed,
         numPartitions=num_partitions,
         inputCol="tokens",
@@ -42,69 +60,38 @@ def word2vec(seed: int = DEFAULT_SEED, num_partitions: int = 1, output_col: str
     )
 
 
-# Vectors up to this size are clipped with array functions (dense output); wider
-# ones, such as vocabulary counts, keep their sparsity.
-DENSE_CLIP_LIMIT = 4096
-
-
-def _clip_sparse(v):
-    if isinstance(v, SparseVector):
-        return SparseVector(v.size, v.indices, np.clip(v.values, 0.0, 1.0))
-    return DenseVector(np.clip(v.toArray(), 0.0, 1.0))
-
-
-_clip_sparse_udf = F.udf(_clip_sparse, VectorUDT())
-
-
-class UnitClip(Transformer):
-    """Clip a feature vector to [0, 1].
-
-    Scaling is fitted on training rows, so a held-out row can fall outside [0, 1];
-    multinomial naive Bayes needs non-negative features.
-    """
-
-    def __init__(self, column: str = "features", size: int = 0):
-        super().__init__()
-        self.column = column
-        self.size = size
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        if 0 < self.size <= DENSE_CLIP_LIMIT:
-            clipped = F.transform(vector_to_array(F.col(self.column)), lambda x: F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0)))
-            return dataset.withColumn(self.column, array_to_vector(clipped))
-        return dataset.withColumn(self.column, _clip_sparse_udf(F.col(self.column)))
+def clip_to_unit(features: str) -> Column:
+    """The vector column ``features`` with every value moved into [0, 1]."""
+    one = lambda x: F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
+    return array_to_vector(F.transform(vector_to_array(features), one))
 
 
 def fit_featurizer(
-    name: str,
+    featurizer: str | Featurizer,
     train: DataFrame,
     seed: int = DEFAULT_SEED,
     vocab_cap: int = VOCAB_CAP,
     scale: bool = True,
-    num_partitions: int = 1,
-    clip: bool = False,
 ) -> PipelineModel:
-    """Fit featurizer ``name`` on the ``tokens`` of ``train``; output ``features``.
+    """Fit ``featurizer`` on the ``tokens`` of ``train``; output ``features``.
 
-    With ``scale`` the raw features are min-max scaled to [0, 1] on the training rows;
-    with ``clip`` every row, held-out ones included, is then clipped to [0, 1].
+    With ``scale`` the raw features are min-max scaled to [0, 1] on the training rows.
     """
-    if name not in FEATURIZERS:
-        raise ValueError(f"unknown featurizer: {name!r} (expected one of {', '.join(FEATURIZERS)})")
-    if name == "bow":
+    if isinstance(featurizer, Featurizer):
+        stages = [Pipeline(stages=featurizer.stages).fit(train)]
+    elif featurizer == "bow":
         stages = [count_vectorizer(vocabulary_list(fit_vocabulary(train, vocab_cap)), "tokens", "raw")]
-    elif name == "tfidf":
+    elif featurizer == "tfidf":
         counts = count_vectorizer(vocabulary_list(fit_vocabulary(train, vocab_cap)), "tokens", "counts")
         idf = IDF(inputCol="counts", outputCol="raw", minDocFreq=0).fit(counts.transform(train))
         stages = [counts, idf]
+    elif featurizer == "embedding":
+        stages = [word2vec(seed).fit(train)]
     else:
-        stages = [word2vec(seed, num_partitions, "raw").fit(train)]
+        raise ValueError(f"unknown featurizer: {featurizer!r} (expected one of {', '.join(FEATURIZERS)})")
     if scale:
         raw = PipelineModel(stages).transform(train)
         stages.append(MinMaxScaler(inputCol="raw", outputCol="features").fit(raw))
     else:
         stages.append(SQLTransformer(statement="SELECT *, raw AS features FROM __THIS__"))
-    if clip:
-        size = VECTOR_SIZE if name == "embedding" else len(stages[0].vocabulary)
-        stages.append(UnitClip("features", size))
     return PipelineModel(stages)

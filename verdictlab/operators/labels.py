@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdictlab.settings import bounded_rows
-
 
 @dataclass(frozen=True)
 class LabelSet:
@@ -22,9 +20,7 @@ class LabelSet:
 
     @classmethod
     def from_table(cls, verdict_labels: DataFrame) -> LabelSet:
-        rows = bounded_rows(verdict_labels.select("label", "label_id", "short_name"), 10_000)
-        if rows is None:
-            raise ValueError("the verdict label table is unexpectedly large")
+        rows = verdict_labels.select("label", "label_id", "short_name").collect()
         rows = sorted(rows, key=lambda r: r["label_id"])
         return cls(
             tuple(r["label"] for r in rows),

@@ -8,12 +8,13 @@ vocabulary smaller than the words asked for simply returns fewer rows.
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictlab.operators.features import count_vectorizer, vocabulary_list
-from verdictlab.settings import DEFAULT_SEED
+from verdictlab.settings import DEFAULT_SEED, VOCAB_CAP
 
 NUM_TOPICS = 15
 WORDS_PER_TOPIC = 10
@@ -30,18 +31,27 @@ def topic_corpus(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     return count_vectorizer(vocabulary_list(vocab), "tokens", "features").transform(docs)
 
 
-def fit_lda(
-    corpus: DataFrame, k: int = NUM_TOPICS, max_iter: int = MAX_ITER, seed: int = DEFAULT_SEED
-) -> LDAModel:
-    lda = LDA(
+def _lda(k: int, max_iter: int, seed: int, features_col: str) -> LDA:
+    return LDA(
         k=k,
         maxIter=max_iter,
         optimizer="online",
         seed=seed,
         optimizeDocConcentration=False,
-        featuresCol="features",
+        featuresCol=features_col,
     )
-    return lda.fit(corpus)
+
+
+def fit_lda(
+    corpus: DataFrame, k: int = NUM_TOPICS, max_iter: int = MAX_ITER, seed: int = DEFAULT_SEED
+) -> LDAModel:
+    return _lda(k, max_iter, seed, "features").fit(corpus)
+
+
+def mixture_stages(k: int = NUM_TOPICS, max_iter: int = MAX_ITER, seed: int = DEFAULT_SEED) -> list:
+    """Pipeline stages from ``tokens`` to the topic mixture ``raw``, for a featurizer."""
+    counts = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCAB_CAP)
+    return [counts, _lda(k, max_iter, seed, "counts").setTopicDistributionCol("raw")]
 
 
 def topic_terms(model: LDAModel, vocab: DataFrame, n: int = WORDS_PER_TOPIC) -> DataFrame:

@@ -1,17 +1,19 @@
-"""The clean command: stored posts to cleaned posts, replacing the cleaned table."""
+"""The clean command: stored posts to a table of cleaned posts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from verdictlab.operators.cleaning import CleaningRules, clean_posts
-from verdictlab.sources import sinks, versions
 from verdictlab.sources.schemas import CLEANED_POSTS
 
 
 def clean(stored: DataFrame, rules: CleaningRules, out_path: str) -> DataFrame:
-    """Clean ``stored`` (oid, post_id, label, header, content, created_at, ...),
-    replace the cleaned table at ``out_path`` (as a new version) and return it as
-    read back."""
-    sinks.replace_table(clean_posts(stored, rules), out_path)
-    return versions.read_latest(stored.sparkSession, out_path, CLEANED_POSTS)
+    """Clean ``stored`` (oid, post_id, label, header, content, created_at, ...), write the
+    cleaned table as plain Parquet to the new folder ``out_path`` and return it as read back.
+
+    Each run writes a complete table of its own, so any reader of a folder sees every post
+    once. A folder that exists already fails the run and is left as it is.
+    """
+    clean_posts(stored, rules).write.mode("errorifexists").parquet(out_path)
+    return stored.sparkSession.read.schema(CLEANED_POSTS).parquet(out_path)

@@ -9,19 +9,24 @@ Protocol (shared by every featurizer and classifier, so results are comparable):
 5. The classifier's grid is tuned by k-fold cross-validation on weighted F1 and the
    best setting is refitted on all balanced rows.
 6. Metrics come from the held-out (still imbalanced) test rows.
+
+Featurizers and classifiers are named built-in ones, or a caller's own ``Featurizer`` and
+``Classifier``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictlab.operators import sampling
-from verdictlab.operators.classifiers import cross_validate, make_classifier
-from verdictlab.operators.featurizers import FEATURIZERS, fit_featurizer
+from verdictlab.operators.classifiers import Classifier, tune
+from verdictlab.operators.featurizers import FEATURIZERS, Featurizer, clip_to_unit, fit_featurizer
 from verdictlab.operators.metrics import classification_metrics
 from verdictlab.settings import DEFAULT_SEED, K_FOLDS, TRAIN_RATIO
 from verdictlab.sources import sinks
@@ -30,12 +35,13 @@ CLASSIFIERS = ("nb", "rf", "svm")
 # Rows per partition of the featurized training set; small sets are packed into
 # few partitions so that each of the many tuning fits runs few tasks.
 ROWS_PER_PARTITION = 20_000
+# Fits of one classifier that run at the same time during tuning.
+CONCURRENT_FITS = 8
 
-
-def tuning_parallelism(spark) -> int:
-    """Concurrent fits during tuning: enough to keep the cluster busy with the small
-    per-fit jobs, bounded so the driver does not juggle too many threads."""
-    return max(2, min(8, spark.sparkContext.defaultParallelism))
+METRICS_SCHEMA = (
+    "featurizer string, classifier string, n_train bigint, n_test bigint, "
+    "f1 double, accuracy double, precision double, recall double"
+)
 
 
 @dataclass
@@ -69,71 +75,82 @@ def prepare(
     return Split(folded, test, folded.count(), test.count())
 
 
-def _packed(df: DataFrame, n_rows: int) -> DataFrame:
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_PARTITION)))
-    return df.repartition(parts)
+def _checked(part, own: type, built_in: Sequence[str], kind: str) -> str:
+    """The name of a featurizer or classifier; a missing or unknown one fails."""
+    if isinstance(part, own):
+        return part.name
+    if not part or part not in built_in:
+        raise ValueError(f"a {kind} is required, one of {', '.join(built_in)} or your own; got {part!r}")
+    return part
 
 
-def train_and_evaluate(
+def evaluate_classifiers(
     split: Split,
-    featurizer: str | None,
-    classifier: str | None,
+    featurizer: str | Featurizer | None,
+    classifiers: Sequence[str | Classifier | None],
     k: int = K_FOLDS,
     seed: int = DEFAULT_SEED,
-    parallelism: int | None = None,
-) -> DataFrame:
-    """One row: featurizer, classifier, n_train, n_test, f1, accuracy, precision, recall."""
-    if not featurizer or featurizer not in FEATURIZERS:
-        raise ValueError(f"a featurizer is required, one of {', '.join(FEATURIZERS)}; got {featurizer!r}")
-    if not classifier or classifier not in CLASSIFIERS:
-        raise ValueError(f"a classifier is required, one of {', '.join(CLASSIFIERS)}; got {classifier!r}")
+    parallelism: int = CONCURRENT_FITS,
+) -> list[tuple]:
+    """A row of ``METRICS_SCHEMA`` per classifier, all on one fit of the featurizer.
+
+    The classifiers are tuned at the same time, each with up to ``parallelism`` fits at once.
+    """
+    name = _checked(featurizer, Featurizer, FEATURIZERS, "featurizer")
+    names = [_checked(c, Classifier, CLASSIFIERS, "classifier") for c in classifiers]
     sampling.check_fold_sizes(split.train, k)
-    spark = split.train.sparkSession
-    parallelism = parallelism or tuning_parallelism(spark)
-    num_partitions = max(1, spark.sparkContext.defaultParallelism)
-    # Naive Bayes needs non-negative features, also on held-out rows.
-    model = fit_featurizer(featurizer, split.train, seed, num_partitions=num_partitions, clip=classifier == "nb")
-    rows = _packed(
-        model.transform(split.train).select(F.col("label_id").cast("double").alias("label"), "features", "fold"),
-        split.n_train,
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_featurizer(featurizer, split.train, seed)
+    rows = model.transform(split.train).select(F.col("label_id").cast("double").alias("label"), "features", "fold")
+    rows = rows.repartition(-(-split.n_train // ROWS_PER_PARTITION) or 1).persist(StorageLevel.MEMORY_AND_DISK)
+    test = model.transform(split.test).select("label_id", "features").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def evaluated(classifier: str | Classifier) -> tuple:
+        tuned = tune(classifier, rows, k, parallelism, seed)
+        # Held-out rows can fall outside the scale, and naive Bayes needs features of 0 or more.
+        held_out = test.withColumn("features", clip_to_unit("features")) if classifier == "nb" else test
+        m = classification_metrics(tuned.transform(held_out), "label_id", "prediction").collect()[0]
+        return m["f1"], m["accuracy"], m["precision"], m["recall"]
+
     try:
-        estimator, grid = make_classifier(classifier, seed)
-        tuned = cross_validate(estimator, grid, rows, k, parallelism=parallelism, seed=seed)
-        test = model.transform(split.test).select("label_id", "features")
-        pred = tuned.bestModel.transform(test)
-        metrics = classification_metrics(pred, "label_id", "prediction").collect()[0]
+        rows.count()
+        with ThreadPool(len(names)) as pool:
+            metrics = pool.map(inheritable_thread_target(rows.sparkSession)(evaluated), classifiers, chunksize=1)
     finally:
         rows.unpersist()
-    return spark.createDataFrame(
-        [(featurizer, classifier, split.n_train, split.n_test, metrics["f1"], metrics["accuracy"],
-          metrics["precision"], metrics["recall"])],
-        "featurizer string, classifier string, n_train bigint, n_test bigint, "
-        "f1 double, accuracy double, precision double, recall double",
-    )
+        test.unpersist()
+    return [(name, classifier, split.n_train, split.n_test, *m) for classifier, m in zip(names, metrics)]
+
+
+def _run(docs, featurizers, classifiers, log_path, seed, k, parallelism, ratio, balance) -> DataFrame:
+    for f in featurizers:
+        _checked(f, Featurizer, FEATURIZERS, "featurizer")
+    for c in classifiers:
+        _checked(c, Classifier, CLASSIFIERS, "classifier")
+    split = prepare(docs, ratio=ratio, seed=seed, k=k, balance=balance)
+    try:
+        rows = [r for f in featurizers for r in evaluate_classifiers(split, f, classifiers, k, seed, parallelism)]
+    finally:
+        split.release()
+    out = docs.sparkSession.createDataFrame(rows, METRICS_SCHEMA)
+    if log_path is not None:
+        sinks.append_metrics_log(out, log_path)
+    return out
 
 
 def train(
     docs: DataFrame,
-    featurizer: str | None,
-    classifier: str | None,
+    featurizer: str | Featurizer | None,
+    classifier: str | Classifier | None,
     log_path: str | None = None,
     seed: int = DEFAULT_SEED,
     k: int = K_FOLDS,
-    parallelism: int | None = None,
+    parallelism: int = CONCURRENT_FITS,
     ratio: float = TRAIN_RATIO,
     balance: bool = True,
 ) -> DataFrame:
     """Run the protocol for one featurizer and classifier; append the metrics line
     to the log at ``log_path``."""
-    split = prepare(docs, ratio=ratio, seed=seed, k=k, balance=balance)
-    try:
-        out = train_and_evaluate(split, featurizer, classifier, k, seed, parallelism)
-    finally:
-        split.release()
-    if log_path is not None:
-        sinks.append_metrics_log(out, log_path)
-    return out
+    return _run(docs, [featurizer], [classifier], log_path, seed, k, parallelism, ratio, balance)
 
 
 def compare_models(
@@ -141,26 +158,9 @@ def compare_models(
     log_path: str | None = None,
     seed: int = DEFAULT_SEED,
     k: int = K_FOLDS,
-    parallelism: int | None = None,
+    parallelism: int = CONCURRENT_FITS,
     ratio: float = TRAIN_RATIO,
     balance: bool = True,
 ) -> DataFrame:
-    """Every featurizer x classifier pair on one shared split: nine rows."""
-    split = prepare(docs, ratio=ratio, seed=seed, k=k, balance=balance)
-    try:
-        rows = [
-            train_and_evaluate(split, f, c, k, seed, parallelism).collect()[0]
-            for f in FEATURIZERS
-            for c in CLASSIFIERS
-        ]
-    finally:
-        split.release()
-    spark = docs.sparkSession
-    out = spark.createDataFrame(
-        rows,
-        "featurizer string, classifier string, n_train bigint, n_test bigint, "
-        "f1 double, accuracy double, precision double, recall double",
-    )
-    if log_path is not None:
-        sinks.append_metrics_log(out, log_path)
-    return out
+    """Every built-in featurizer x classifier pair on one shared split: nine rows."""
+    return _run(docs, FEATURIZERS, CLASSIFIERS, log_path, seed, k, parallelism, ratio, balance)

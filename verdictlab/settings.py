@@ -30,10 +30,6 @@ TRAIN_RATIO = 0.8
 # Folds of the cross-validation.
 K_FOLDS = 7
 
-# Largest word list or lexicon that is turned into a literal set or map inside the
-# plan; a bigger one is joined instead.
-INLINE_LIMIT = 100_000
-
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the cluster's shared checkpoint folder.
@@ -85,15 +81,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def bounded_rows(df: DataFrame, limit: int = INLINE_LIMIT) -> list | None:
-    """Collect ``df`` if it has at most ``limit`` rows, else return None.
-
-    Callers use the rows as literals in the plan and fall back to a join when the
-    table is too large to inline.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return rows

@@ -1,10 +1,9 @@
-"""Sinks of the stored posts table, the cleaned posts table and the metrics log.
+"""Sinks of the stored posts table and the metrics log.
 
-The stored posts table is a folder of versions (see ``versions``), each a Parquet
-table with the stored-post schema (``_id``, the five post fields and
-``inserted_at``). Appends add files to the latest version and never de-duplicate;
-merges are keyed on ``post_id``, are idempotent, and write the merged table as a new
-version, so nothing is deleted and a reader of the old version is not disturbed.
+The stored posts table is a plain Parquet folder with the stored-post schema (``_id``, the
+five post fields and ``inserted_at``). Appends add files and never de-duplicate. Merges are
+keyed on ``post_id``, are idempotent, and write the merged table to a new folder, so no
+write deletes anything and a reader of the old table is not disturbed.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictlab.sources import versions
 from verdictlab.sources.schemas import POST_COLUMNS, STORED_POSTS
 
 OID_HEX_DIGITS = 24
@@ -36,13 +34,13 @@ def _stamp(batch: DataFrame, run_id: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored posts at ``path`` (latest version) with the stored-post schema."""
-    return versions.read_latest(spark, path, STORED_POSTS)
+    """The stored posts at ``path`` with the stored-post schema."""
+    return spark.read.schema(STORED_POSTS).parquet(path)
 
 
 def init_store(stored: DataFrame, path: str) -> None:
-    """Write ``stored`` (with the stored-post schema) as the first version at ``path``."""
-    versions.write_version(stored.select(*STORED_POSTS.fieldNames()), path)
+    """Write ``stored`` (with the stored-post schema) to the new folder ``path``."""
+    stored.select(*STORED_POSTS.fieldNames()).write.mode("errorifexists").parquet(path)
 
 
 def append_posts(batch: DataFrame, path: str) -> bool:
@@ -55,69 +53,39 @@ def append_posts(batch: DataFrame, path: str) -> bool:
     try:
         if rows.isEmpty():
             return False
-        stamped = _stamp(rows, uuid.uuid4().hex)
-        folder = versions.latest_version(batch.sparkSession, path)
-        if folder is None:
-            versions.write_version(stamped, path)
-        else:
-            stamped.write.mode("append").parquet(folder)
+        _stamp(rows, uuid.uuid4().hex).write.mode("append").parquet(path)
         return True
     finally:
         rows.unpersist()
 
 
-def _same_post(a: str, b: str) -> Column:
-    same = F.lit(True)
-    for c in POST_COLUMNS:
-        same = same & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-    return same
-
-
-def merge_posts(batch: DataFrame, path: str) -> DataFrame:
-    """Merge ``batch`` into the stored posts at ``path`` by ``post_id``.
+def merge_posts(batch: DataFrame, path: str, out_path: str) -> DataFrame:
+    """Merge ``batch`` with the stored posts at ``path`` by ``post_id``, into ``out_path``.
 
     For a post id in the batch the batch values win; a stored row that already holds
     exactly those values keeps its store id and insert time, so merging the same batch
     again changes nothing. A post id only in the store keeps its latest stored row
     (ties: smallest store id). Rows with a null post id are kept as stored. Returns
-    the merged table as read back.
+    the merged table as read back from the new folder ``out_path``.
     """
     spark = batch.sparkSession
-    run_id = uuid.uuid4().hex
     store = read_store(spark, path)
-    row = F.struct(*[F.col(c) for c in ["_id", *POST_COLUMNS, "inserted_at"]])
-    newest_first = F.struct(
-        (-F.unix_micros(F.col("inserted_at"))).alias("t"), F.col("_id.oid").alias("oid")
-    )
-    latest = (
-        store.where(F.col("post_id").isNotNull())
-        .groupBy("post_id")
-        .agg(F.min_by(row, newest_first).alias("s"))
-    )
-    incoming = batch.where(F.col("post_id").isNotNull()).select(
-        F.col("post_id"), F.struct(*POST_COLUMNS).alias("b")
-    )
-    both = incoming.join(latest, "post_id", "left")
-    keep_stored = F.col("s").isNotNull() & _same_post("b", "s")
-    fresh_oid = F.struct(_new_oids(run_id).alias("oid"))
-    merged_batch = both.select(
-        F.when(keep_stored, F.col("s._id")).otherwise(fresh_oid).alias("_id"),
-        *[F.col(f"b.{c}").alias(c) for c in POST_COLUMNS],
-        F.when(keep_stored, F.col("s.inserted_at")).otherwise(F.current_timestamp()).alias(
-            "inserted_at"
-        ),
-    )
-    store_only = latest.join(incoming, "post_id", "left_anti").select(
-        "s._id", *[F.col(f"s.{c}").alias(c) for c in POST_COLUMNS], "s.inserted_at"
+    row = F.struct("_id", *POST_COLUMNS, "inserted_at")
+    newest_first = F.struct((-F.unix_micros("inserted_at")).alias("t"), F.col("_id.oid").alias("oid"))
+    stored = store.where("post_id is not null").groupBy("post_id").agg(F.min_by(row, newest_first).alias("s"))
+    incoming = batch.where("post_id is not null").select("post_id", F.struct(*POST_COLUMNS).alias("b"))
+    unchanged = F.col("s").isNotNull()
+    for c in POST_COLUMNS:
+        unchanged = unchanged & F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}"))
+    keep = F.col("b").isNull() | unchanged
+    fresh = F.struct(_new_oids(uuid.uuid4().hex).alias("oid"))
+    merged = incoming.join(stored, "post_id", "full").select(
+        F.when(keep, F.col("s._id")).otherwise(fresh).alias("_id"),
+        *[F.when(keep, F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in POST_COLUMNS],
+        F.when(keep, F.col("s.inserted_at")).otherwise(F.current_timestamp()).alias("inserted_at"),
     )
-    unkeyed = store.where(F.col("post_id").isNull())
-    versions.write_version(merged_batch.unionByName(store_only).unionByName(unkeyed), path)
-    return read_store(spark, path)
-
-
-def replace_table(df: DataFrame, path: str) -> str:
-    """Replace the table at ``path`` with ``df`` by writing a new version."""
-    return versions.write_version(df, path)
+    init_store(merged.unionByName(store.where("post_id is null")), out_path)
+    return read_store(spark, out_path)
 
 
 def append_metrics_log(metrics: DataFrame, path: str) -> None:

@@ -25,7 +25,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from verdictlab.operators import ingest
 from verdictlab.operators.labels import LabelSet
-from verdictlab.sources import versions
 from verdictlab.sources.schemas import POST_COLUMNS, STORED_POSTS, SUBMISSIONS
 from verdictlab.settings import DEFAULT_FORUM, DEFAULT_QUOTA
 
@@ -128,20 +127,23 @@ def start_label_counts(
 ) -> StreamingQuery:
     """Start the running count per label over the ingested posts at ``posts_path``.
 
-    After each batch the complete counts become a new version of the table at
-    ``counts_path`` and, with ``quota_path``, the quota status of all labels a new
-    version of that table (read them with ``read_counts`` / ``read_quota_status``).
+    After each batch the complete counts are appended to the table at ``counts_path``
+    with the batch's number and, with ``quota_path``, the quota status of all labels to
+    that table (``read_counts`` and ``read_quota_status`` give each label's latest row).
     """
+    spark.createDataFrame([], f"{COUNTS_SCHEMA}, batch long").write.mode("append").parquet(counts_path)
     posts = spark.readStream.schema(STORED_POSTS).parquet(posts_path)
     counts = posts.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # A new version per batch: readers see the last complete result, and a
-        # replayed batch writes the same complete counts again.
+        # A replayed batch appends the same complete counts again, which readers
+        # see once.
         counts = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        versions.write_version(counts, counts_path, tag=batch_id)
+        number = F.lit(batch_id).cast("long").alias("batch")
+        counts.select("*", number).write.mode("append").parquet(counts_path)
         if quota_path is not None:
-            versions.write_version(ingest.quota_status_from_counts(counts, labels, quota), quota_path, tag=batch_id)
+            status = ingest.quota_status_from_counts(counts, labels, quota)
+            status.select("*", number).write.mode("append").parquet(quota_path)
         counts.unpersist()
 
     writer = (
@@ -157,12 +159,19 @@ COUNTS_SCHEMA = "label string, n long"
 QUOTA_SCHEMA = "label string, n long, met boolean, all_met boolean"
 
 
+def _latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Each label's row of its last batch."""
+    rows = spark.read.schema(f"{schema}, batch long").parquet(path)
+    last = F.max_by(F.struct(*[c for c in rows.columns if c != "batch"]), "batch")
+    return rows.groupBy("label").agg(last.alias("last")).select("last.*")
+
+
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    return versions.read_latest(spark, path, COUNTS_SCHEMA)
+    return _latest(spark, path, COUNTS_SCHEMA)
 
 
 def read_quota_status(spark: SparkSession, path: str) -> DataFrame:
-    return versions.read_latest(spark, path, QUOTA_SCHEMA)
+    return _latest(spark, path, QUOTA_SCHEMA)
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
