@@ -10,6 +10,12 @@ SECONDS_PER_DAY = 86_400
 EPOCH_WEEKDAY = 3
 
 
+def epoch_month(epoch_seconds: Column) -> Column:
+    """Calendar month (UTC) of an epoch-seconds column, as 'YYYY-MM'."""
+    day = F.date_from_unix_date(F.floor(epoch_seconds / F.lit(SECONDS_PER_DAY)).cast("int"))
+    return F.date_format(day, "yyyy-MM")
+
+
 def epoch_weekday(epoch_seconds: Column, time_zone: str = "UTC") -> Column:
     """Weekday of an epoch-seconds column in ``time_zone``, Monday 0 ... Sunday 6.
 

@@ -31,8 +31,8 @@ from verdictlab.operators import (
     topics,
 )
 from verdictlab.operators.labels import LabelSet
-from verdictlab.plans import clean, extract, train
-from verdictlab.settings import DEFAULT_SEED, spread, work_dir
+from verdictlab.plans import clean, effects, extract, train
+from verdictlab.settings import DEFAULT_SEED, spread, stable, work_dir
 from verdictlab.sources import sinks, tables
 from verdictlab.sources.schemas import POST_COLUMNS
 from verdictlab.streaming import ingest as streaming
@@ -229,6 +229,18 @@ def top_words_by_label(spark: SparkSession, data_dir: str, n: int = 30) -> DataF
     return explore.top_words_by_label(word_counts_by_label(spark, data_dir), n)
 
 
+def label_word_lift(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+    return explore.label_word_lift(stable(word_counts_by_label(spark, data_dir)), n)
+
+
+def post_length_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.post_length_by_label(cleaned(spark, data_dir))
+
+
+def verdict_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.verdict_drift_by_month(tables.stored_posts(spark, data_dir), label_set(spark, data_dir))
+
+
 # ---------------------------------------------------------------- approximate statistics
 
 
@@ -356,7 +368,7 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _docs_and_vocab(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    docs = token_documents(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = stable(token_documents(spark, data_dir))
     return docs, features.fit_vocabulary(docs)
 
 
@@ -417,7 +429,7 @@ def undersample_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _balanced(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    split = _split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    split = stable(_split(spark, data_dir))
     train = split.where(F.col("split") == "train")
     balanced = sampling.undersample(train, sampling.undersample_fractions(train))
     return balanced, split.where(F.col("split") == "test")
@@ -453,7 +465,7 @@ def doc_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _nb_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     balanced, test = _balanced(spark, data_dir)
     model = naive_bayes.fit(features.term_counts(balanced, ("label_id",)), balanced.select("oid", "label_id"), 1.0)
-    return model.persist(StorageLevel.MEMORY_AND_DISK), test
+    return model, test
 
 
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +475,29 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     model, test = _nb_model(spark, data_dir)
     counts = features.term_counts(test, ("label_id",), keep_empty=True)
-    return naive_bayes.predict(counts, model, model_rows=model.count())
+    return naive_bayes.predict(counts, model)
+
+
+def predict_pending_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely verdict of every post of the forum that has none yet."""
+    labels = label_set(spark, data_dir)
+    pending = ingest.pending_posts(
+        tables.scan_submissions(spark, data_dir), tables.load(spark, data_dir, "post_info"), tables.stored_posts(spark, data_dir)
+    )
+    words = cleaning.clean_posts(pending, cleaning_rules(spark, data_dir)).select("oid", features.post_tokens().alias("tokens"))
+    predicted = naive_bayes.predict(features.term_counts(words, keep_empty=True), naive_bayes_model(spark, data_dir), ["oid"])
+    return predicted.select(F.col("oid").alias("sub_id"), "prediction", labels.label_of(F.col("prediction")).alias("label"))
+
+
+def undersampling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return effects.undersampling_effect(stable(_split(spark, data_dir)), label_set(spark, data_dir))
+
+
+def compare_fault_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault is found by the verdicts ASSHOLE and EVERYONE SUCKS."""
+    labels = label_set(spark, data_dir)
+    at_fault = [i for i, label in zip(labels.ids, labels.labels) if label in ("ASSHOLE", "EVERYONE SUCKS")]
+    return effects.compare_fault_grouping(stable(_split(spark, data_dir)), at_fault)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictlab.functions import text as tx
-from verdictlab.functions.calendar import epoch_weekday
+from verdictlab.functions.calendar import epoch_month, epoch_weekday
 from verdictlab.operators.labels import LabelSet
 from verdictlab.settings import TOP_WORDS
 
 WEEKDAYS = 7
 # Stacking order of the weekday bars, by label id (bottom first).
 STACK_ORDER = (2, 1, 0, 3)
+# Weight of the word-lift prior, in word occurrences.
+PRIOR_OCCURRENCES = 1000
 
 
 def class_distribution(posts: DataFrame) -> DataFrame:
@@ -127,3 +129,67 @@ def top_words_by_label(counts: DataFrame, n: int = TOP_WORDS) -> DataFrame:
         .where(F.col("rank") <= F.lit(n))
         .select("label", F.col("rank").cast("int").alias("rank"), "word", F.col("n").cast("bigint").alias("n"))
     )
+
+
+def label_word_lift(counts: DataFrame, n: int = TOP_WORDS, prior: float = PRIOR_OCCURRENCES) -> DataFrame:
+    """The ``n`` words most over-represented under each label, from (label, word, n) counts.
+
+    Log-odds of a word under the label against the whole corpus, smoothed by ``prior``
+    occurrences spread like the corpus, ranked by their z-score; ties by word. Words that are
+    no more frequent under the label than overall do not qualify.
+    """
+    sizes = {r["label"]: r["n"] for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    if not sizes:
+        return counts.selectExpr("label", "0 as rank", "word", "n", "0D as log_odds", "0D as z")
+    # A word has at most one count per label, so its list stays short.
+    words = counts.groupBy("word").agg(F.sum("n").alias("c"), F.collect_list(F.struct("label", "n")).alias("by_label"))
+    label_sizes = F.map_from_arrays(F.array(*map(F.lit, sizes)), F.array(*[F.lit(s).cast("bigint") for s in sizes.values()]))
+    cells = words.select("word", "c", F.inline("by_label")).withColumn("size", F.element_at(label_sizes, F.col("label")))
+    total = sum(sizes.values())
+    exact = lambda x: x.cast("decimal(19,0)")
+    more_frequent = exact(F.col("n")) * exact(F.lit(total)) > exact(F.col("c")) * exact(F.col("size"))
+    p, y = F.col("c") / F.lit(float(total)), F.col("n")
+    expected = F.lit(float(prior)) * p
+    odds = F.try_divide(y + expected, F.col("size") + F.lit(float(prior)) - y - expected)
+    log_odds = F.log(odds) - F.log(F.try_divide(p, 1 - p))
+    z = log_odds / F.sqrt(1 / (y + expected) + 1 / (F.col("c") + expected))
+    scored = cells.where(more_frequent).select("label", "word", "n", log_odds.alias("log_odds"), z.alias("z"))
+    order = Window.partitionBy("label").orderBy(F.desc("z"), F.asc("word"))
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select("label", "rank", "word", "n", "log_odds", "z")
+
+
+def post_length_by_label(cleaned: DataFrame) -> DataFrame:
+    """Words per cleaned post, by label: number of posts, posts with a content of at most one
+    word, sum, extremes and approximate quantiles (from a mergeable summary)."""
+    words = lambda field: F.size(tx.split_tokens(F.col(field))).cast("bigint")
+    sizes = cleaned.select("label", words("header").alias("header"), words("content").alias("content"))
+    length = F.col("header") + F.col("content")
+    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+    summary = sizes.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("content") <= 1).alias("n_short"),
+        F.sum(length).alias("words"),
+        F.min(length).alias("shortest"),
+        F.percentile_approx(length, list(shares.values())).alias("quantiles"),
+        F.max(length).alias("longest"),
+    )
+    quantiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(shares)]
+    return summary.select("label", "n", "n_short", "words", "shortest", *quantiles, "longest")
+
+
+def verdict_drift_by_month(posts: DataFrame, labels: LabelSet) -> DataFrame:
+    """Each label's share of every month's posts, and how far it is from its overall share.
+
+    One pass counts all labels of a month side by side; the overall shares are sums over the
+    months.
+    """
+    counts = [F.count_if(F.col("label") == label).alias(f"n{i}") for i, label in enumerate(labels.labels)]
+    months = posts.groupBy(epoch_month(F.col("created_at")).alias("month")).agg(F.count(F.lit(1)).alias("posts"), *counts)
+    overall = lambda c: F.sum(c).over(Window.partitionBy())
+    cells = [
+        F.struct(F.lit(label).alias("label"), F.col(f"n{i}").alias("n"), (overall(f"n{i}") / overall("posts")).alias("usual"))
+        for i, label in enumerate(labels.labels)
+    ]
+    rows = months.select("month", "posts", F.array(*cells).alias("cells")).select("month", "posts", F.inline("cells"))
+    share = F.col("n") / F.col("posts")
+    return rows.select("month", "label", "n", share.alias("share"), (share - F.col("usual")).alias("drift"))

@@ -9,15 +9,21 @@ repeatable under any partitioning.
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictlab.functions import text as tx
 from verdictlab.functions.hashing import post_key
+from verdictlab.functions.ranking import positions
 from verdictlab.operators.labels import LabelSet
 from verdictlab.settings import VOCAB_CAP
 
 
+def post_tokens() -> Column:
+    """The words of a cleaned post: those of the header, then those of the content."""
+    return F.concat(tx.split_tokens(F.col("header")), tx.split_tokens(F.col("content")))
+
+
 def document_tokens(cleaned: DataFrame, labels: LabelSet) -> DataFrame:
     """One row per cleaned post: oid, key, label_id and tokens.
 
@@ -25,12 +31,11 @@ def document_tokens(cleaned: DataFrame, labels: LabelSet) -> DataFrame:
     single spaces, empty tokens dropped. ``key`` (post id, or store id when null) is
     the key of repeatable draws. An unknown label fails the job.
     """
-    tokens = F.concat(tx.split_tokens(F.col("header")), tx.split_tokens(F.col("content")))
     return cleaned.select(
         "oid",
         post_key(F.col("post_id"), F.col("oid")).alias("key"),
         labels.id_or_fail(F.col("label")).alias("label_id"),
-        tokens.alias("tokens"),
+        post_tokens().alias("tokens"),
     )
 
 
@@ -60,17 +65,11 @@ def term_stats(counts: DataFrame) -> DataFrame:
 def fit_vocabulary(docs: DataFrame, cap: int = VOCAB_CAP) -> DataFrame:
     """(term, term_index, n, n_docs): the ``cap`` most frequent terms, ties by term.
 
-    The top ``cap`` is taken per partition before merging; the index is then
-    numbered over at most ``cap`` rows.
+    Terms are numbered by a distributed sort, so no task sees more than its share of them.
     """
-    stats = term_stats(term_counts(docs))
-    top = stats.orderBy(F.desc("n"), F.asc("term")).limit(cap)
-    order = Window.orderBy(F.desc("n"), F.asc("term"))
-    return top.select(
-        "term",
-        (F.row_number().over(order) - F.lit(1)).cast("int").alias("term_index"),
-        "n",
-        F.col("n_docs").cast("bigint").alias("n_docs"),
+    ranked = positions(term_stats(term_counts(docs)), [F.desc("n"), F.asc("term")])
+    return ranked.where(F.col("pos") < cap).select(
+        "term", F.col("pos").cast("int").alias("term_index"), "n", F.col("n_docs").cast("bigint").alias("n_docs")
     )
 
 
@@ -108,7 +107,8 @@ def min_max_scale(bow: DataFrame, n_documents: int) -> DataFrame:
 
     An absent (post, term) pair counts 0, so a term's minimum is 0 unless it occurs
     in every post. A constant term scales to 0.5. Only non-zero values are returned,
-    which keeps the result as sparse as the counts.
+    which keeps the result as sparse as the counts. The statistics have a row per
+    vocabulary term at most, so they are broadcast.
     """
     stats = bow.groupBy("term").agg(
         F.count(F.lit(1)).alias("_docs"), F.min("count").alias("_min"), F.max("count").alias("_max")
@@ -118,7 +118,7 @@ def min_max_scale(bow: DataFrame, n_documents: int) -> DataFrame:
     scaled = F.when(F.col("_hi") == F.col("_lo"), F.lit(0.5)).otherwise(
         (F.col("count") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
     )
-    out = bow.join(stats, "term").select("oid", "term", scaled.cast("double").alias("value"))
+    out = bow.join(F.broadcast(stats), "term").select("oid", "term", scaled.cast("double").alias("value"))
     return out.where(F.col("value") != F.lit(0.0))
 
 

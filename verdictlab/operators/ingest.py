@@ -179,6 +179,26 @@ def candidates(
     return joined.withColumn("label", verdict_label(labels))
 
 
+def pending_posts(submissions: DataFrame, post_info: DataFrame, posts: DataFrame, forum: str = DEFAULT_FORUM) -> DataFrame:
+    """First captures of the forum that have no verdict yet, shaped like stored posts.
+
+    A post is pending if its latest successful lookup shows no flair, or there is none, and
+    its id is not among the stored ``posts``. Columns: oid and post_id (both the submission's
+    id), label (null), header, content, created_at; null texts become ''.
+    """
+    firsts = first_captures(submissions, ["sub_id", "forum", "created_utc", "retrieved_at", "selftext"])
+    waiting = join_post_info(firsts.where(in_forum(forum)), latest_lookups(post_info)).where(F.col("flair").isNull())
+    stored = posts.select(F.col("post_id").alias("sub_id"))
+    return waiting.join(stored, "sub_id", "left_anti").select(
+        F.col("sub_id").alias("oid"),
+        F.col("sub_id").alias("post_id"),
+        F.lit(None).cast("string").alias("label"),
+        F.coalesce("title", F.lit("")).alias("header"),
+        F.coalesce("selftext", F.lit("")).alias("content"),
+        F.col("created_utc").alias("created_at"),
+    )
+
+
 def newest_before(cands: DataFrame, cursor: int, n: int = PAGE_SIZE) -> DataFrame:
     """The ``n`` newest candidates posted before ``cursor``, ranked 1..n.
 

@@ -38,6 +38,11 @@ class LabelSet:
         )
         return F.try_element_at(table, col)
 
+    def label_of(self, label_id: Column) -> Column:
+        """The stored label of a class id."""
+        table = F.map_from_arrays(F.array(*[F.lit(i) for i in self.ids]), F.array(*[F.lit(x) for x in self.labels]))
+        return F.try_element_at(table, label_id)
+
     def id_or_fail(self, col: Column) -> Column:
         """The class id of a label column; an unknown label makes the job fail."""
         found = self.id_of(col)

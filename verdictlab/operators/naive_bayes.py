@@ -13,6 +13,7 @@ log_prior_c = ln((n_c + l) / (N + C l)),  log_theta_cj = ln((s_cj + l) / (s_c +
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -21,9 +22,6 @@ from pyspark.sql import functions as F
 from verdictlab.operators.metrics import metrics_from_confusion
 from verdictlab.settings import stable
 
-# A model with at most this many (label, term) rows is broadcast when scoring.
-BROADCAST_MODEL_ROWS = 4_000_000
-
 
 def _safe_log(x: Column) -> Column:
     """ln(x), with ln(0) = -infinity (smoothing 0 can give empty cells)."""
@@ -72,36 +70,22 @@ def fit(counts: DataFrame, docs: DataFrame, smoothing: float = 1.0) -> DataFrame
     return model
 
 
-def predict(counts: DataFrame, model: DataFrame, model_rows: int | None = None) -> DataFrame:
-    """Score documents from their term ``counts`` (oid, label_id, term, count), where a
-    document without tokens has one row with a null term. Terms not in the model are
-    ignored. Returns (oid, label_id, prediction).
+def predict(counts: DataFrame, model: DataFrame, keys: Sequence[str] = ("oid", "label_id")) -> DataFrame:
+    """Score documents from their term ``counts`` (*keys, term, count), where a document
+    without tokens has one row with a null term. Terms not in the model are ignored.
+    Returns (*keys, prediction).
 
-    The model is broadcast when small enough, so the only shuffle is one aggregation
-    that pivots each document's per-class sums into columns.
+    The model joins as one row per term with a weight per label, so a term count meets one
+    row, and each document's scores come from a single aggregation.
     """
-    prior_map = {
-        r["label_id"]: r["log_prior"] for r in model.select("label_id", "log_prior").distinct().collect()
-    }
-    present = sorted(prior_map)
-    theta = model.select("term", F.col("label_id").alias("c"), "log_theta")
-    if model_rows is not None and model_rows <= BROADCAST_MODEL_ROWS:
-        theta = F.broadcast(theta)
-    scored = counts.join(theta, "term", "left").select(
-        "oid", "label_id", "c", (F.col("count") * F.col("log_theta")).alias("ll")
-    )
-    sums = scored.groupBy("oid", "label_id").pivot("c", present).agg(F.sum("ll"))
-    candidates = [
-        F.struct(
-            (F.lit(prior_map[c]) + F.coalesce(F.col(f"`{c}`"), F.lit(0.0))).alias("score"),
-            F.lit(-c).alias("neg_c"),
-        )
-        for c in present
-    ]
-    best = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
-    return sums.select(
-        "oid", F.col("label_id").cast("int").alias("label_id"), (-best.getField("neg_c")).cast("int").alias("prediction")
-    )
+    priors = {r["label_id"]: r["log_prior"] for r in model.select("label_id", "log_prior").distinct().collect()}
+    weight = lambda c: F.max(F.when(F.col("label_id") == c, F.col("log_theta"))).alias(f"_weight{c}")
+    weights = model.groupBy("term").agg(*[weight(c) for c in sorted(priors)])
+    total = lambda c: F.coalesce(F.sum(F.col("count") * F.col(f"_weight{c}")), F.lit(0.0))
+    scores = [F.struct((F.lit(p) + total(c)).alias("score"), F.lit(-c).alias("neg_c")) for c, p in sorted(priors.items())]
+    best = F.array_max(F.array(*scores)).alias("_best")
+    scored = counts.join(weights, "term", "left").groupBy(*keys).agg(best)
+    return scored.select(*keys, (-F.col("_best.neg_c")).cast("int").alias("prediction"))
 
 
 def cross_validate_smoothing(
