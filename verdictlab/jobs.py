@@ -57,7 +57,7 @@ def _word_list(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored posts, spread over the cores for the work on their texts."""
+    """The stored posts, dealt out for the work on their texts if the session asks for it."""
     return spread(tables.stored_posts(spark, data_dir))
 
 

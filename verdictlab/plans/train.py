@@ -28,7 +28,7 @@ from verdictlab.operators import sampling
 from verdictlab.operators.classifiers import Classifier, tune
 from verdictlab.operators.featurizers import FEATURIZERS, Featurizer, clip_to_unit, fit_featurizer
 from verdictlab.operators.metrics import classification_metrics
-from verdictlab.settings import DEFAULT_SEED, K_FOLDS, TRAIN_RATIO
+from verdictlab.settings import DEFAULT_SEED, K_FOLDS, TRAIN_RATIO, stable
 from verdictlab.sources import sinks
 
 CLASSIFIERS = ("nb", "rf", "svm")
@@ -67,7 +67,7 @@ def prepare(
 ) -> Split:
     """Split, balance (unless ``balance`` is False) and fold ``docs``
     (oid, key, label_id, tokens)."""
-    split = sampling.train_test_split(docs, ratio, seed)
+    split = stable(sampling.train_test_split(docs, ratio, seed))
     train = split.where(F.col("split") == "train")
     balanced = sampling.undersample(train, sampling.undersample_fractions(train), seed) if balance else train
     folded = sampling.cv_folds(balanced, k, seed).persist(StorageLevel.MEMORY_AND_DISK)

@@ -71,13 +71,10 @@ def stable(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster has cores.
+    """``df`` dealt over ``spark.verdictlab.textPartitions`` partitions if the session sets it.
 
-    Large inputs come in many file splits and are left alone; a small table stored
-    as one row group would otherwise run its text work in a single task.
+    Worth setting for a small table stored as one row group, whose text work would run in a
+    single task. Large tables come in many file splits and need no such shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.verdictlab.textPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df

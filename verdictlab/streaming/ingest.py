@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from verdictlab.operators import ingest
 from verdictlab.operators.labels import LabelSet
 from verdictlab.sources.schemas import POST_COLUMNS, STORED_POSTS, SUBMISSIONS
-from verdictlab.settings import DEFAULT_FORUM, DEFAULT_QUOTA
+from verdictlab.settings import DEFAULT_FORUM, DEFAULT_QUOTA, stable
 
 CAPTURE_COLUMNS = ["sub_id", "forum", "created_utc", "retrieved_at", "score", "selftext"]
 CAPTURE_SCHEMA = (
@@ -98,7 +98,9 @@ def start_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source)
-    posts = ingested_posts(stream, ingest.latest_lookups(post_info), labels, forum, start_epoch, end_epoch)
+    # Reduced once, when the stream starts, and read by every batch.
+    lookups = stable(ingest.latest_lookups(post_info))
+    posts = ingested_posts(stream, lookups, labels, forum, start_epoch, end_epoch)
     # Rows in the stored-post shape. Each post is appended once, so its store id can
     # be derived from the post id; a replayed batch then writes the same ids.
     stored = posts.select(
