@@ -143,6 +143,17 @@ def test_raking_meets_every_share(spark):
     assert abs(sum(r.sampled for r in mixed) - sum(r.probability for r in mixed)) < 120
 
 
+def test_a_rare_value_does_not_shrink_the_sample(spark):
+    rows = [(i, "ab"[i % 7 == 0], "xyz"[i % 3], 1000) for i in range(3000)]
+    chances = []
+    for more in ([], [(3000, "a", "new", 10)]):
+        docs = spark.createDataFrame(rows + more, "doc_id long, source string, lang string, size int")
+        chances.append({r.doc_id: r.probability for r in mixing.mix(docs, {"source": 0.7, "lang": 0.7}, F.col("size")).collect()})
+    assert chances[1].pop(3000) == pytest.approx(1)
+    assert chances[1] == pytest.approx(chances[0], rel=0.01)
+    assert sum(chances[0].values()) == pytest.approx(0.25 * 3000, rel=0.01)
+
+
 def test_toxic_passages_are_found(spark):
     # "vlim" stands for an insult.
     draw = random.Random(2)

@@ -1,9 +1,11 @@
 """Sampling a corpus to target shares of several attributes at once, by raking.
 
 Documents' words are counted by cell (one value of every attribute). Iterative
-proportional fitting scales the cells to each attribute's target shares in turn until all
-hold. The cells' factors, scaled so that no document is wanted more than once, are the
-probabilities with which their documents are drawn.
+proportional fitting scales the cells to the tokens wanted of each attribute's values in turn
+until all hold. The cells' factors are the probabilities with which their documents are drawn.
+
+A token budget sets the size of the sample. Values too rare for their share are wanted whole,
+and the others fill the budget, so a rare value does not shrink the sample.
 """
 
 from __future__ import annotations
@@ -43,23 +45,31 @@ def word_count(text: Column) -> Column:
     return F.when(F.length(text) > 0, blanks + 1).otherwise(0).cast("long")
 
 
-def tempered_shares(cells: DataFrame, attribute: str, power: float, weight: str = "tokens") -> DataFrame:
-    """Target shares that flatten the present ones: each to ``power``, summing to 1."""
-    present = cells.groupBy(attribute).agg(F.pow(F.sum(weight), F.lit(power)).alias("p")).where("p > 0")
-    return present.crossJoin(F.broadcast(present.agg(F.sum("p").alias("all")))).select(attribute, (F.col("p") / F.col("all")).alias("share"))
+def wanted_tokens(cells: DataFrame, attribute: str, power: float, budget: float, weight: str = "tokens") -> DataFrame:
+    """Tokens ``wanted`` of each value, ``budget`` in all: in proportion to the present ones to ``power``, but no more than there are."""
+    present = stored(cells.groupBy(attribute).agg(F.sum(weight).cast("double").alias("has")).where("has > 0"), "values")
+    flat, scale = F.pow("has", F.lit(power)), 0.0
+    while True:
+        whole = flat * scale >= F.col("has")
+        held, others = present.agg(F.sum(F.when(whole, F.col("has")).otherwise(0.0)), F.sum(F.when(whole, 0.0).otherwise(flat))).first()
+        larger = (budget - held) / others if others else scale
+        if larger <= scale * (1 + 1e-9):
+            return present.select(attribute, F.least("has", flat * scale).alias("wanted"))
+        scale = larger
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], weight: str = "tokens") -> DataFrame:
-    """``cells`` with a ``factor`` that brings the weights to the targets' shares.
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], budget: float, weight: str = "tokens") -> DataFrame:
+    """``cells`` with a ``factor`` of at most 1 that brings the weights to the targets.
 
-    Each target is a table of an attribute's values and their ``share``. Cells whose value
-    has no target, or no weight, get factor 0.
+    Each target is a table of an attribute's values and the weight ``wanted`` of them,
+    ``budget`` in all. Cells at 1 stay there while the others of their value make up for them.
+    Cells whose value has no target, or no weight, get factor 0.
     """
     names = cells.columns
     for attribute, target in targets.items():
-        shares = target.select(F.col(attribute).alias(f"_{attribute}"), F.col("share").alias(f"_share_{attribute}"))
-        cells = cells.join(shares, F.col(attribute).eqNullSafe(F.col(f"_{attribute}")), "left").drop(f"_{attribute}")
-    wanted = [F.coalesce(F.col(f"_share_{a}"), F.lit(0.0)) for a in targets]
+        wanted = target.select(F.col(attribute).alias(f"_{attribute}"), F.col("wanted").alias(f"_wanted_{attribute}"))
+        cells = cells.join(wanted, F.col(attribute).eqNullSafe(F.col(f"_{attribute}")), "left").drop(f"_{attribute}")
+    wanted = [F.coalesce(F.col(f"_wanted_{a}"), F.lit(0.0)) for a in targets]
     start = F.when(F.least(F.lit(1.0), *wanted) > 0, F.lit(1.0)).otherwise(0.0)
     fitted = stored(cells.withColumn("factor", F.when(F.col(weight) > 0, start).otherwise(0.0)), "cells")
     mass = F.col(weight) * F.col("factor")
@@ -68,28 +78,30 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], weight: str = "toke
             for attribute in targets:
                 now = fitted.groupBy(F.col(attribute).alias("_value")).agg(F.sum(mass).alias("_now"))
                 fitted = fitted.join(now, F.col(attribute).eqNullSafe(F.col("_value")))
-                fitted = fitted.withColumn("factor", F.when(F.col("_now") > 0, F.col("factor") * F.col(f"_share_{attribute}") / F.col("_now")).otherwise(0.0)).drop("_value", "_now")
+                scaled = F.least(F.lit(1.0), F.col("factor") * F.col(f"_wanted_{attribute}") / F.col("_now"))
+                fitted = fitted.withColumn("factor", F.when(F.col("_now") > 0, scaled).otherwise(0.0)).drop("_value", "_now")
         fitted = stored(fitted, "cells")
         errors = [
-            fitted.groupBy(F.col(a).cast("string")).agg(F.abs(F.sum(mass) - F.max(f"_share_{a}")).alias("error")).select("error") for a in targets
+            fitted.groupBy(F.col(a).cast("string")).agg(F.abs(F.sum(mass) - F.max(f"_wanted_{a}")).alias("error")).select("error") for a in targets
         ]
-        if (reduce(DataFrame.unionByName, errors).agg(F.max("error")).first()[0] or 0.0) <= TOLERANCE:
+        if (reduce(DataFrame.unionByName, errors).agg(F.max("error")).first()[0] or 0.0) <= TOLERANCE * budget:
             break
     return fitted.select(*names, "factor")
 
 
-def mix(docs: DataFrame, powers: Mapping[str, float], tokens: Column, key: str = "doc_id", seed: int = 42) -> DataFrame:
+def mix(docs: DataFrame, powers: Mapping[str, float], tokens: Column, key: str = "doc_id", seed: int = 42, budget: float = 0.25) -> DataFrame:
     """``docs`` with ``probability`` and ``sampled``: a draw to flattened shares of each attribute.
 
     ``powers`` names the attributes and how far the shares keep their present ratio (1: as
-    they are, 0: all equal); ``tokens`` is a document's size. A null attribute is a value of
-    its own. A document's draw depends on its key and size alone, so repeated rows are drawn
+    they are, 0: all equal); ``tokens`` is a document's size, and ``budget`` the share of all
+    tokens to draw. The larger it is, the more values are drawn whole and stay below their
+    flattened share. A null attribute is a value of its own. A document's draw depends on its key and size alone, so repeated rows are drawn
     together. Documents without tokens are always drawn.
     """
     cells = stored(docs.groupBy(*powers).agg(F.sum(tokens).alias("tokens")), "cells")
-    factors = rake(cells, {a: tempered_shares(cells, a, power) for a, power in powers.items()})
-    most = factors.agg(F.max("factor")).first()[0] or 1.0
-    factors = factors.select(*(F.col(a).alias(f"_{a}") for a in powers), (F.col("factor") / most).alias("_chance"))
+    size = budget * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    factors = rake(cells, {a: wanted_tokens(cells, a, power, size) for a, power in powers.items()}, size)
+    factors = factors.select(*(F.col(a).alias(f"_{a}") for a in powers), F.col("factor").alias("_chance"))
     same = reduce(Column.__and__, (docs[a].eqNullSafe(F.col(f"_{a}")) for a in powers))
     drawn = F.pmod(F.xxhash64(F.col(key), tokens, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     chance = F.when(tokens > 0, F.coalesce("_chance", F.lit(1.0))).otherwise(1.0)

@@ -43,7 +43,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance in a mix with flattened shares of sources, languages and topics."""
     text = F.col("text")
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "lang", mixing.topic(text).alias("topic"), mixing.word_count(text).alias("tokens"))
-    return mixing.mix(stored(docs, "attributes"), {"source": 0.7, "lang": 0.7, "topic": 0.9}, F.col("tokens"))
+    return mixing.mix(stored(docs, "attributes"), {"source": 0.7, "lang": 0.7, "topic": 0.9}, F.col("tokens"), budget=0.5)
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
