@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from verdictlab.llm import exact_dedup, hilbert_search, line_templates, mixing, packing, personal_data, shingle_join, suffix_tree, token_counts, toxicity
 
 WORDS = ["the", "of", "reed", "stone", "river", "Über", "naïve", "12.5", "can't", "lamp,", "(kite)", "moss", "oak", "fern", "tide", "salt"]
@@ -63,6 +64,13 @@ def test_shingle_join(docs):
         assert (r.n_shingles, r.component_id) == (len(dict(rows)[r.doc_id]), label[r.doc_id])
 
 
+def test_one_row_of_similar_ones_stays_without_unique_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in ("reed", "moss", "oak"))
+    rows = [(1, one), (1, one), (None, two), (None, two), (3, three), (2, three), (1, "")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (None, two), (2, three), (1, "")], key=str)
+
+
 def test_packing_is_a_round_trip(docs):
     from tokenizers import Tokenizer
 
