@@ -135,6 +135,25 @@ def test_nearest_neighbours_are_exact(spark):
     assert 300 not in got
 
 
+def test_equal_vectors_are_split_over_tasks(spark, monkeypatch):
+    scan = hilbert_search._scan_blocks
+
+    def bounded(size, k):
+        inner = scan(size, k)
+
+        def check(asks, rows):
+            assert len(rows) <= 50
+            return inner(asks, rows)
+
+        return check
+
+    monkeypatch.setattr(hilbert_search, "ROWS_AT_ONCE", 50)
+    monkeypatch.setattr(hilbert_search, "_scan_blocks", bounded)
+    rows = [(i, [1.0, 0.0, 0.0] if i % 2 else [float(i), 1.0, 2.0]) for i in range(300)]
+    found = hilbert_search.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, k=3)
+    assert found.count() == 3
+
+
 def test_recurring_lines_go_and_others_stay(spark):
     line = lambda i, k: " ".join(f"{w}{chr(97 + (i * 7 + k) % 26)}{chr(97 + i % 26)}" for w in ("ab", "cd", "ef", "gh", "ij", "kl"))
     rows = [(i, f"{line(i, 1)}\nPage {i} of this long report was printed by the old mill press\n{line(i, 2)}") for i in range(20)] + [(99, None), (98, "")]

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdictlab.functions.ranking import positions
 from verdictlab.llm.tables import stored
 
 #: Curves, directions and bits of each curve's keys.
@@ -169,10 +170,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, key: st
     first = placed.where("curve = 0")
     total, asked = first.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
     parts, groups = -(-max(1, total) // ROWS_AT_ONCE), -(-max(1, asked) // QUERIES_AT_ONCE)
-    bounds = first.agg(F.percentile_approx("place", [i / parts for i in range(1, parts)] or [1.0], 10_000)).first()[0] or []
-    part = F.size(F.filter(F.array(*(F.lit(b) for b in bounds)), lambda b: b < F.col("place"))) if parts > 1 else F.lit(0)
+    part = F.floor(F.col("at") / ROWS_AT_ONCE).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    blocks = first.select("place", "vec_id", "vector", part.alias("part")).withColumn("group", every(groups))
+    numbered = positions(first.select("place", "vec_id", "vector"), [F.col("place"), F.col("vec_id")], pos_col="at")
+    blocks = numbered.select("place", "vec_id", "vector", part.alias("part")).withColumn("group", every(groups))
     asks = first.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).join(bars, "query_id", "left").fillna(float("-inf"), ["least"])
     asks = asks.withColumn("least", F.col("least") - 10.0**-DECIMALS).withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int")).withColumn("part", every(parts))
     more = asks.groupBy("part", "group").cogroup(blocks.groupBy("part", "group")).applyInPandas(_scan_blocks(size, k), _FOUND)
