@@ -162,6 +162,19 @@ def test_recurring_lines_go_and_others_stay(spark):
     assert got[99].text is None and got[98].text == ""
 
 
+def test_copies_and_blank_lines_do_not_shield_a_recurring_line(spark):
+    draw = random.Random(3)
+    line = lambda: " ".join(f"{draw.choice(WORDS[:5])}{''.join(draw.choices('abcdefgh', k=6))}" for _ in range(12))
+    shared = "subscribe to our letter and never miss a story from the river again"
+    copied = [line() for _ in range(6)]
+    # Copies that differ by a word, each in another line.
+    copies = ["\n".join([*(c.replace(" ", f" {'abcdefgh'[i % 8]} ", 1) if i % 6 == at else c for at, c in enumerate(copied)), shared]) for i in range(200)]
+    others = ["\n\n".join([line(), line(), line(), shared]) for _ in range(20)]
+    rows = list(enumerate(copies + others))
+    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(shared not in r.text and r.dropped_lines == 1 for r in got.values())
+
+
 def test_raking_meets_every_share(spark):
     rows = [(i, "ab"[i % 7 == 0], "xyz"[i % 3], 10) for i in range(3000)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, lang string, size int"), {"source": 0.0, "lang": 1.0}, F.col("size")).collect()

@@ -5,9 +5,10 @@ hold a digit read as a variable field. In leaves that unrelated documents share,
 stays a constant of the template if it recurs at its position; the others become variable
 fields too. Lines of templates that recur across documents are dropped from all of them.
 
-Copies of one document are not what makes a line recur: documents count as different only
-if the leading words of their other lines are (by the smallest hash). Copies, which may
-differ by a few words, are left to the document-level operators.
+Copies of one document are not what makes a line recur: texts that share one of their rarest
+lines count as one document, however many they are. A line is known by its first or last words,
+so copies may differ by a few words. Blank lines and lines that recur themselves tell nothing
+about a text's origin and are left out. Copies are left to the document-level operators.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ FIELD = "<*>"
 DEPTH = 3
 #: Different documents that make a template recur: more for lines of few words, which meet by chance.
 LEAST_DOCUMENTS, LEAST_DOCUMENTS_SHORT, SHORT_WORDS = 3, 10, 10
-#: Share of the documents with a template that must be different ones.
-LEAST_DIFFERENT = 0.3
+#: Rarest lines by which copies of a document are known, but no more than half of its lines.
+RAREST = 3
 #: Share of its words that a template must hold as constants.
 LEAST_CONSTANT = 0.7
 
@@ -41,14 +42,37 @@ def _least(words: Column) -> Column:
     return F.when(words >= SHORT_WORDS, LEAST_DOCUMENTS).otherwise(LEAST_DOCUMENTS_SHORT)
 
 
+def _split(docs: DataFrame, text: str) -> DataFrame:
+    """One row per different line of a text that is not blank: the text's hash as ``body``, and ``line``."""
+    lines = docs.where(F.length(text) > 0).select(F.xxhash64(text).alias("body"), F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
+    return lines.where("trim(line) != ''")
+
+
+def _origins(marks: DataFrame) -> DataFrame:
+    """Each ``body`` with its ``document``: the least body that shares one of its rarest lines."""
+    lines = marks.groupBy("body", "line").agg(F.max(F.struct("often", "mark")).alias("known"))
+    rarest = lines.groupBy("body").agg(F.array_sort(F.collect_list("known")).alias("known"))
+    rarest = rarest.select("body", F.explode(F.slice("known", 1, F.least(F.lit(RAREST), F.ceil(F.size("known") / 2).cast("int")))["mark"]).alias("mark"))
+    rarest = stored(rarest, "rarest_lines")
+    first = stored(rarest.groupBy("mark").agg(F.min("body").alias("first")), "first_texts")
+    return stored(rarest.join(first, "mark").groupBy("body").agg(F.min("first").alias("document")), "origins")
+
+
+def _documents(docs: DataFrame, text: str) -> DataFrame:
+    """Each text's ``body`` with its ``document``; texts that are not listed have no line of their own."""
+    ends = F.array_distinct(F.array(_opening(F.col("line")), F.xxhash64(F.substring_index("line", " ", -DEPTH))))
+    marks = stored(_split(docs, text).select("body", F.xxhash64("line").alias("line"), F.explode(ends).alias("mark")).distinct(), "line_ends")
+    often = stored(marks.groupBy("mark").agg(F.count(F.lit(1)).alias("often")), "line_end_counts")
+    marks = marks.join(often, "mark")
+    spread = marks.where(F.col("often") >= LEAST_DOCUMENTS).join(_origins(marks), "body").select("mark", "document").distinct()
+    recurring = stored(spread.groupBy("mark").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") >= LEAST_DOCUMENTS).select("mark"), "recurring_ends")
+    return _origins(marks.join(recurring, "mark", "left_anti"))
+
+
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """One row per line: signature of the document's other lines, place in the tree, masked line."""
-    own = docs.where(F.length(text) > 0).select(F.array_distinct(F.split(text, "\n")).alias("lines"))
-    own = own.withColumn("least", F.slice(F.array_sort(F.transform("lines", _opening)), 1, 2))
-    lines = own.select("least", F.explode("lines").alias("line")).where("trim(line) != ''")
-    other = F.when(_opening(F.col("line")) == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0)))
-    masked = lines.select(F.coalesce(other, F.lit(0)).alias("document"), F.trim(_masked(F.trim("line"))).alias("line"))
-    return masked.select("document", F.size(F.split("line", " ")).alias("n"), F.substring_index("line", " ", DEPTH).alias("lead"), "line")
+    """One row per line: the text's hash, place in the tree, masked line."""
+    masked = _split(docs, text).select("body", F.trim(_masked(F.trim("line"))).alias("line"))
+    return masked.select("body", F.size(F.split("line", " ")).alias("n"), F.substring_index("line", " ", DEPTH).alias("lead"), "line")
 
 
 def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -58,9 +82,10 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     template, and those rows are the bulk of what is shuffled.
     """
     lines = _lines(docs, text)
-    leaves = lines.select("n", "lead", "document").distinct().groupBy("n", "lead").agg(F.count(F.lit(1)).alias("d"))
+    leaves = lines.select("n", "lead", "body").distinct().groupBy("n", "lead").agg(F.count(F.lit(1)).alias("d"))
     leaves = stored(leaves.where(F.col("d") >= _least(F.col("n"))).select("n", "lead"), "leaves")
-    held = stored(lines.join(leaves, ["n", "lead"]).groupBy("n", "lead", "line", "document").agg(F.count(F.lit(1)).alias("rows")), "leaf_lines")
+    found = lines.join(leaves, ["n", "lead"]).join(_documents(docs, text), "body", "left")
+    held = stored(found.select("n", "lead", "line", F.coalesce("document", F.lit(0)).alias("document")).distinct(), "leaf_lines")
     by_line = held.groupBy("n", "lead", "line").agg(F.count(F.lit(1)).alias("documents"))
     words = by_line.select("n", F.xxhash64("n", "lead").alias("leaf"), F.xxhash64("line").alias("line"), "documents", F.posexplode(F.split("line", " ")).alias("at", "word"))
     constant = words.groupBy("n", "leaf", "at", "word").agg(F.sum("documents").alias("d")).where(F.col("d") >= _least(F.col("n"))).drop("n", "d")
@@ -68,9 +93,9 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     template = F.transform(F.array_sort(F.collect_list(F.struct("at", F.when(F.col("constant"), F.col("word")).otherwise(FIELD).alias("word")))), lambda x: x["word"])
     templates = fields.groupBy("n", "line").agg(F.array_join(template, " ").alias("template"), F.count("constant").alias("constants"))
     templates = templates.where(F.col("constants") >= LEAST_CONSTANT * F.col("n")).select("line", "n", "template")
-    seen = held.select(F.xxhash64("line").alias("line"), "document", "rows").join(templates, "line")
-    by_template = seen.groupBy("n", "template", "document").agg(F.sum("rows").alias("rows")).groupBy("n", "template").agg(F.count(F.lit(1)).alias("documents"), F.sum("rows").alias("rows"))
-    recurring = by_template.where((F.col("documents") >= _least(F.col("n"))) & (F.col("documents") >= LEAST_DIFFERENT * F.col("rows")))
+    seen = held.select(F.xxhash64("line").alias("line"), "document").join(templates, "line")
+    by_template = seen.select("n", "template", "document").distinct().groupBy("n", "template").agg(F.count(F.lit(1)).alias("documents"))
+    recurring = by_template.where(F.col("documents") >= _least(F.col("n")))
     return templates.join(recurring.select("n", "template", "documents"), ["n", "template"]).select("line", "template", "documents")
 
 
