@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictlab.llm import exact_dedup, hilbert_search, line_templates, mixing, packing, personal_data, shingle_join, suffix_tree, token_counts, toxicity
+from verdictlab.llm import exact_dedup, hilbert_search, line_templates, mixing, packing, personal_data, piece_encoding, shingle_join, suffix_tree, token_alignment, token_counts, toxicity, whitening
 from verdictlab.llm.tables import stored
 
 
@@ -81,3 +81,33 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     return hilbert_search.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    done = whitening.whitened_components(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    # Null where the exact figure outgrows a long, which takes millions of rows.
+    return done.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's piece tokens, and the digest of the text they decode to."""
+    vocabulary = piece_encoding.read_vocabulary(_tokenizer_file("piece_bpe_32k.model"))
+    ids = F.col("ids")
+    encoded = _table(spark, data_dir, "documents").select("doc_id", piece_encoding.encode(F.col("text"), vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(piece_encoding.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document."""
+    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    vocabulary = piece_encoding.read_vocabulary(_tokenizer_file("piece_bpe_32k.model"))
+    aligned = token_alignment.align(_table(spark, data_dir, "documents"), "doc_id", definition, vocabulary)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
