@@ -45,10 +45,12 @@ def _file(name):
 
 
 def test_encoding_and_decoding_equal_the_library(docs, model, vocabulary):
-    encoded = docs.select("text", piece_encoding.encode(F.col("text"), vocabulary).alias("ids"))
-    for r in encoded.select("text", "ids", piece_encoding.decode(F.col("ids"), vocabulary).alias("decoded")).collect():
-        assert r.ids == model.encode(r.text or ""), r.text
-        assert r.decoded == model.decode(r.ids), r.text
+    encoded = piece_encoding.encode(docs.withColumn("copy", F.col("text")), "copy", vocabulary)
+    found = encoded.withColumn("again", piece_encoding.decode(F.col("ids"), vocabulary)).collect()
+    assert len(found) == docs.count()
+    for r in found:
+        assert r.ids == model.encode(r.copy or ""), r.copy
+        assert r.decoded == r.again == model.decode(r.ids), r.copy
 
 
 def test_decoding_of_odd_ids(spark, model, vocabulary):
@@ -156,4 +158,4 @@ def test_empty_tables(spark, vocabulary):
     with open(_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         aligned = token_alignment.align(docs, "doc_id", file.read(), vocabulary)
     assert token_alignment.with_link_counts(aligned).collect() == []
-    assert docs.select(piece_encoding.encode(F.col("text"), vocabulary)).collect() == []
+    assert piece_encoding.encode(docs, "doc_id", vocabulary).collect() == []

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are cut at once.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 #: Unicode white space, and the letter by which vocabularies write a space.
 _SPACES = [*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000]
 #: White space in UTF-8, as numbers of one, two and three bytes.
@@ -42,7 +42,9 @@ class ChunkedTexts:
         for back, codes in enumerate(_SPACE_CODES, 1):
             before += np.where(spaces >= back, self.bytes[spaces - back].astype(np.int64) << 8 * (back - 1), 0)
             after_space |= np.isin(before, codes)
-        cuts = np.union1d(ends, spaces[~after_space]).astype(np.int32)
+        begins = np.zeros(len(self.bytes) + 1, bool)
+        begins[spaces[~after_space]] = begins[ends] = True
+        cuts = np.flatnonzero(begins).astype(np.int32)
         self.starts = cuts[:-1].astype(np.int64)
         coded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data or pa.py_buffer(b"")).dictionary_encode()
         self.chunks: pa.Array = coded.dictionary
@@ -63,10 +65,10 @@ class ChunkedTexts:
         return values[ragged(bounds[:-1][self.codes], lengths)], ends[self.bounds]
 
 
-def chunked_slices(texts: pa.Array) -> Iterator[ChunkedTexts]:
-    """The texts in order, a few megabytes at a time."""
+def chunked_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[ChunkedTexts]:
+    """The texts in order, about ``size`` bytes at a time."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes) // SLICE_BYTES
+    part = np.cumsum(sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:

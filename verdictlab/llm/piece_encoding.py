@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictlab.llm.chunks import chunked_slices, ragged
@@ -22,6 +22,8 @@ from verdictlab.llm.chunks import chunked_slices, ragged
 SPACE = "▁"
 #: Numbers of characters begin here, above all piece ids; no pair has this rank or more.
 CHARACTER, NO_RANK = 1 << 24, np.iinfo(np.int32).max
+#: Bytes of distinct words that go through the merge rounds together.
+BLOCK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -148,8 +150,8 @@ def _merge_rounds(symbols: np.ndarray, word: np.ndarray, vocabulary: PieceVocabu
     return symbols[order], word[order]
 
 
-def encode_words(words: pa.Array, vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each word (spaces written as such): ``ids[bounds[w]:bounds[w + 1]]``."""
+def _encode_block(words: pa.Array, vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, and how many each has."""
     lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
     characters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
     characters[characters == 32] = ord(SPACE)
@@ -160,27 +162,51 @@ def encode_words(words: pa.Array, vocabulary: PieceVocabulary) -> tuple[np.ndarr
     symbols, word = _merge_rounds(symbols, np.repeat(np.arange(len(words)), lengths), vocabulary)
     unknown = np.flatnonzero(symbols >= CHARACTER)
     if len(unknown):
-        spelt = [np.frombuffer(chr(c - CHARACTER).encode(), np.uint8) for c in symbols[unknown].tolist()]
+        codes = symbols[unknown] - CHARACTER
+        spelt = codes.astype(np.uint32).tobytes().decode("utf-32-le").encode()
         sizes = np.ones(len(symbols), np.int64)
-        sizes[unknown] = [len(s) for s in spelt]
+        sizes[unknown] += (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
         symbols, word = np.repeat(symbols, sizes), np.repeat(word, sizes)
-        symbols[symbols >= CHARACTER] = vocabulary.byte_ids[np.concatenate(spelt)]
-    return symbols.astype(np.int32), np.searchsorted(word, np.arange(len(words) + 1))
+        symbols[symbols >= CHARACTER] = vocabulary.byte_ids[np.frombuffer(spelt, np.uint8)]
+    return symbols.astype(np.int32), np.bincount(word, minlength=len(words))
+
+
+def encode_words(words: pa.Array, vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each word (spaces written as such): ``ids[bounds[w]:bounds[w + 1]]``."""
+    block = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
+    cuts = np.unique([0, *np.flatnonzero(np.diff(block)) + 1, len(words)])
+    done = [_encode_block(words.slice(a, b - a), vocabulary) for a, b in zip(cuts, cuts[1:])]
+    ids, counts = (np.concatenate([np.zeros(0, np.int32), *parts]) for parts in (zip(*done) if done else ([], [])))
+    return ids, np.append(0, np.cumsum(counts))
+
+
+def decode_ids(ids: np.ndarray, bounds: np.ndarray, vocabulary: PieceVocabulary) -> pa.Array:
+    """The text of each list ``ids[bounds[i]:bounds[i + 1]]``, without the space that encoding puts in front."""
+    lengths = np.diff(vocabulary.piece_bounds)[ids]
+    written = vocabulary.piece_bytes[ragged(vocabulary.piece_bounds[ids], lengths)].tobytes()
+    ends = np.append(0, np.cumsum(lengths))[bounds].tolist()
+    return pa.array([written[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])], pa.string())
 
 
-def encode(text: Column, vocabulary: PieceVocabulary) -> Column:
-    """array<int>: the token ids of ``text``, without begin and end; none for null and empty texts."""
+def encode(docs: DataFrame, key: str, vocabulary: PieceVocabulary, text: str = "text") -> DataFrame:
+    """The ``key`` of each document with the token ``ids`` of its text, and the text ``decoded`` from them.
+
+    Begin and end tokens are left out. Null and empty texts have no ids. Any number of
+    rows may share a key.
+    """
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
-            for texts in chunked_slices(batch):
+            done = 0
+            for texts in chunked_slices(batch.column(1)):
                 ids, bounds = texts.spread(*encode_words(texts.chunks, vocabulary))
-                parts.append(pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
-            yield pa.concat_arrays(parts)
+                columns = [pa.ListArray.from_arrays(bounds.astype(np.int32), ids), decode_ids(ids, bounds, vocabulary)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], ["key", "ids", "decoded"])
+                done += len(texts)
 
-    return encoded(text)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string"))
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, ids array<int>, decoded string"
+    return rows.mapInArrow(encoded, schema).withColumnRenamed("key", key)
 
 
 def decode(ids: Column, vocabulary: PieceVocabulary) -> Column:
@@ -191,13 +217,9 @@ def decode(ids: Column, vocabulary: PieceVocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths = np.diff(vocabulary.piece_bounds)
         for batch in batches:
-            flat = pc.fill_null(batch.flatten(), 0).to_numpy()
             counts = pc.fill_null(pc.list_value_length(batch), 0).to_numpy()
-            written = vocabulary.piece_bytes[ragged(vocabulary.piece_bounds[flat], lengths[flat])].tobytes()
-            ends = np.append(0, np.cumsum(lengths[flat]))[np.append(0, np.cumsum(counts))].tolist()
-            texts = [written[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
-            yield pa.array(texts, pa.string(), mask=batch.is_null().to_numpy(zero_copy_only=False))
+            texts = decode_ids(batch.flatten().to_numpy(), np.append(0, np.cumsum(counts)), vocabulary)
+            yield pc.if_else(batch.is_valid(), texts, None)
 
     return decoded(ids)

@@ -93,13 +93,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's piece tokens, and the digest of the text they decode to."""
     vocabulary = piece_encoding.read_vocabulary(_tokenizer_file("piece_bpe_32k.model"))
-    ids = F.col("ids")
-    encoded = _table(spark, data_dir, "documents").select("doc_id", piece_encoding.encode(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select(
+    return piece_encoding.encode(_table(spark, data_dir, "documents"), "doc_id", vocabulary).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(piece_encoding.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

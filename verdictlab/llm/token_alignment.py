@@ -9,6 +9,7 @@ whole corpus and summed up again for each document.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,10 @@ from verdictlab.llm.tables import stored
 
 #: Pairs of ids whose counts are broadcast at most: those that most documents hold.
 USUAL_PAIRS = 1 << 20
+#: Bytes of text that are aligned at once.
+SLICE_BYTES = 1 << 20
+#: Distinct chunks whose ids a worker remembers.
+MEMO_CHUNKS = 250_000
 
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a: int, b: int, n: int>>"
 
@@ -61,35 +66,42 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class ByteLevelEncoder:
-    """A byte-level BPE tokenizer over distinct chunks, with the bytes of its tokens."""
+class PairedEncoder:
+    """Both tokenizers' ids of chunks, remembered from one slice of texts to the next."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, a_definition: str, b_vocabulary: PieceVocabulary) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = Tokenizer.from_str(a_definition)
         self.tokenizer.encode_special_tokens = True
-        letters = byte_letters()
-        vocabulary = self.tokenizer.get_vocab()
+        letters, vocabulary = byte_letters(), self.tokenizer.get_vocab()
         tokens = [b""] * (max(vocabulary.values(), default=-1) + 1)
         for token, i in vocabulary.items():
             tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        self.bytes, self.bounds = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
-
-    def encode(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each chunk: ``ids[bounds[c]:bounds[c + 1]]``."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)]
-        bounds = np.cumsum([0, *map(len, found)])
-        return np.fromiter((i for ids in found for i in ids), np.int32, bounds[-1]), bounds
-
-
-def _whole(chunks: pa.Array, ids: np.ndarray, bounds: np.ndarray, written: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether each chunk's tokens have just its bytes."""
-    starts, ends, joined = places[:-1][ids].tolist(), places[1:][ids].tolist(), written.tobytes()
-    spelt = b"".join([joined[a:b] for a, b in zip(starts, ends)])
-    at = np.append(0, np.cumsum(np.diff(places)[ids]))[bounds].tolist()
-    return np.array([spelt[a:b] == c for a, b, c in zip(at, at[1:], chunks.cast(pa.binary()).to_pylist())], bool)
+        self.tokens, self.pieces = tokens, b_vocabulary
+        joined, ends = b_vocabulary.piece_bytes.tobytes(), b_vocabulary.piece_bounds.tolist()
+        self.written = [joined[a:b] for a, b in zip(ends, ends[1:])]
+        self.lengths_a, self.lengths_b = np.array([len(t) for t in tokens]), np.diff(b_vocabulary.piece_bounds)
+        self.memo: dict[str, tuple[bytes, bytes]] = {}
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Remember the ids of both sides; none at all where a side doesn't spell the chunk."""
+        ids, bounds = encode_words(pa.array(chunks, pa.string()), self.pieces)
+        ids, bounds = ids.tolist(), bounds.tolist()
+        for chunk, encoding, start, end in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False), bounds, bounds[1:]):
+            a, b, spelt = encoding.ids, ids[start:end], chunk.encode()
+            whole = b"".join([self.tokens[i] for i in a]) == spelt == b"".join([self.written[i] for i in b])
+            self.memo[chunk] = (array("i", a).tobytes(), array("i", b).tobytes()) if whole else (b"", b"")
+
+    def encode(self, chunks: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each side the ids of all chunks, and where each chunk's begin (with the end of the last)."""
+        if len(self.memo) > MEMO_CHUNKS:
+            self.memo.clear()
+        listed = chunks.to_pylist()
+        self._learn([c for c in listed if c not in self.memo])
+        sides = zip(*map(self.memo.__getitem__, listed)) if listed else ((), ())
+        return [(np.frombuffer(b"".join(side), np.int32), np.append(0, np.cumsum([len(ids) for ids in side], dtype=np.int64)) // 4) for side in sides]
 
 
 def overlaps(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -125,18 +137,18 @@ def _written_groups(a: Tokens, b: Tokens, texts: int) -> tuple[np.ndarray, pa.Ar
     return np.bincount(last, minlength=texts), joined
 
 
-def _aligned(texts: ChunkedTexts, a_side: ByteLevelEncoder, b_side: PieceVocabulary) -> list[pa.Array]:
+def _aligned(texts: ChunkedTexts, encoder: PairedEncoder) -> list[pa.Array]:
     """The columns of ``ALIGNMENT`` for one slice of texts."""
     count = len(texts)
-    encoded_a, encoded_b = a_side.encode(texts.chunks), encode_words(texts.chunks, b_side)
-    whole = _whole(texts.chunks, *encoded_a, a_side.bytes, a_side.bounds) & _whole(texts.chunks, *encoded_b, b_side.piece_bytes, b_side.piece_bounds)
-    docs = np.diff(np.append(0, np.cumsum(~whole[texts.codes]))[texts.bounds]) == 0
-    a = Tokens.placed(*texts.spread(*encoded_a), np.diff(a_side.bounds), texts.text_bytes).of(docs)
-    b = Tokens.placed(*texts.spread(*encoded_b), np.diff(b_side.piece_bounds), texts.text_bytes).of(docs)
+    encoded = encoder.encode(texts.chunks)
+    missing = np.diff(encoded[0][1]) == 0
+    docs = np.diff(np.append(0, np.cumsum(missing[texts.codes]))[texts.bounds]) == 0
+    sides = zip(encoded, (encoder.lengths_a, encoder.lengths_b))
+    a, b = (Tokens.placed(*texts.spread(*ids), lengths, texts.text_bytes).of(docs) for ids, lengths in sides)
     n_groups, groups = _written_groups(a, b, count)
     link_a, link_b = overlaps(a, b)
     # One number for each text and pair of ids, so that equal links meet in one sort.
-    width_a, width_b = len(a_side.bounds), len(b_side.piece_bounds)
+    width_a, width_b = len(encoder.lengths_a), len(encoder.lengths_b)
     keys = (a.doc[link_a] * width_a + a.ids[link_a]) * width_b + b.ids[link_b]
     keys.sort()
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
@@ -159,11 +171,11 @@ def align(docs: DataFrame, key: str, a_definition: str, b_vocabulary: PieceVocab
     """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteLevelEncoder(a_definition)
+        encoder = PairedEncoder(a_definition, b_vocabulary)
         for batch in batches:
             done = 0
-            for texts in chunked_slices(batch.column(1)):
-                columns = _aligned(texts, encoder, b_vocabulary)
+            for texts in chunked_slices(batch.column(1), SLICE_BYTES):
+                columns = _aligned(texts, encoder)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], names)
                 done += len(texts)
 
