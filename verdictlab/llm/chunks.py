@@ -55,14 +55,14 @@ class ChunkedTexts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def spread(self, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spread(self, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of all chunks in the order of the texts, and where each text's begin.
 
-        ``values[bounds[c]:bounds[c + 1]]`` are those of the distinct chunk c.
+        The distinct chunk c has ``lengths[c]`` values, from ``values[starts[c]]`` on.
         """
-        lengths = np.diff(bounds)[self.codes]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return values[ragged(bounds[:-1][self.codes], lengths)], ends[self.bounds]
+        lengths = lengths[self.codes]
+        ends = np.append(0, np.cumsum(lengths))
+        return values[ragged(starts[self.codes], lengths)], ends[self.bounds]
 
 
 def chunked_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[ChunkedTexts]:

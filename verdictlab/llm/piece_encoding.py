@@ -199,7 +199,8 @@ def encode(docs: DataFrame, key: str, vocabulary: PieceVocabulary, text: str = "
         for batch in batches:
             done = 0
             for texts in chunked_slices(batch.column(1)):
-                ids, bounds = texts.spread(*encode_words(texts.chunks, vocabulary))
+                ids, bounds = encode_words(texts.chunks, vocabulary)
+                ids, bounds = texts.spread(ids, bounds[:-1], np.diff(bounds))
                 columns = [pa.ListArray.from_arrays(bounds.astype(np.int32), ids), decode_ids(ids, bounds, vocabulary)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], ["key", "ids", "decoded"])
                 done += len(texts)

@@ -8,8 +8,7 @@ whole corpus and summed up again for each document.
 
 from __future__ import annotations
 
-import os
-from array import array
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
-from verdictlab.llm.chunks import ChunkedTexts, chunked_slices
+from verdictlab.llm.chunks import ChunkedTexts, chunked_slices, ragged
 from verdictlab.llm.piece_encoding import PieceVocabulary, encode_words
 from verdictlab.llm.tables import stored
 
@@ -30,6 +30,8 @@ USUAL_PAIRS = 1 << 20
 SLICE_BYTES = 1 << 20
 #: Distinct chunks whose ids a worker remembers.
 MEMO_CHUNKS = 250_000
+#: How byte-level BPE tokenizers split a text before they merge.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a: int, b: int, n: int>>"
 
@@ -66,42 +68,77 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def byte_level_encoding(definition: str) -> Encoding:
+    """The byte-level BPE tokenizer of a JSON ``definition``, with special tokens as plain text.
+
+    Fails if its ids don't follow the order of its merges.
+    """
+    parts = json.loads(definition)
+    letters, vocabulary = byte_letters(), parts["model"]["vocab"]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"]]
+    order = [vocabulary[a + b] for a, b in merges]
+    if parts["normalizer"] or parts["pre_tokenizer"]["type"] != "ByteLevel" or order != sorted(order):
+        raise ValueError("not a plain byte-level BPE tokenizer whose ids follow its merges")
+    tokens = [*letters, *(a + b for a, b in merges)]
+    ranks = {bytes(letters[c] for c in token): vocabulary[token] for token in tokens}
+    return Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class PairedEncoder:
     """Both tokenizers' ids of chunks, remembered from one slice of texts to the next."""
 
     def __init__(self, a_definition: str, b_vocabulary: PieceVocabulary) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-        self.tokenizer = Tokenizer.from_str(a_definition)
-        self.tokenizer.encode_special_tokens = True
-        letters, vocabulary = byte_letters(), self.tokenizer.get_vocab()
-        tokens = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, i in vocabulary.items():
-            tokens[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        self.tokens, self.pieces = tokens, b_vocabulary
-        joined, ends = b_vocabulary.piece_bytes.tobytes(), b_vocabulary.piece_bounds.tolist()
-        self.written = [joined[a:b] for a, b in zip(ends, ends[1:])]
-        self.lengths_a, self.lengths_b = np.array([len(t) for t in tokens]), np.diff(b_vocabulary.piece_bounds)
-        self.memo: dict[str, tuple[bytes, bytes]] = {}
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Remember the ids of both sides; none at all where a side doesn't spell the chunk."""
-        ids, bounds = encode_words(pa.array(chunks, pa.string()), self.pieces)
-        ids, bounds = ids.tolist(), bounds.tolist()
-        for chunk, encoding, start, end in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False), bounds, bounds[1:]):
-            a, b, spelt = encoding.ids, ids[start:end], chunk.encode()
-            whole = b"".join([self.tokens[i] for i in a]) == spelt == b"".join([self.written[i] for i in b])
-            self.memo[chunk] = (array("i", a).tobytes(), array("i", b).tobytes()) if whole else (b"", b"")
-
-    def encode(self, chunks: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each side the ids of all chunks, and where each chunk's begin (with the end of the last)."""
-        if len(self.memo) > MEMO_CHUNKS:
-            self.memo.clear()
-        listed = chunks.to_pylist()
-        self._learn([c for c in listed if c not in self.memo])
-        sides = zip(*map(self.memo.__getitem__, listed)) if listed else ((), ())
-        return [(np.frombuffer(b"".join(side), np.int32), np.append(0, np.cumsum([len(ids) for ids in side], dtype=np.int64)) // 4) for side in sides]
+        self.encoding, self.pieces = byte_level_encoding(a_definition), b_vocabulary
+        tokens = {self.encoding.encode_single_token(t): len(t) for t in self.encoding.token_byte_values()}
+        self.lengths = [np.array([tokens.get(i, 0) for i in range(max(tokens) + 1)]), np.diff(b_vocabulary.piece_bounds)]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.whole = pa.array([], pa.string()), np.zeros(0, bool)
+        self.ids, self.bounds = [np.zeros(0, np.int32)] * 2, [np.zeros(1, np.int64)] * 2
+
+    def _learn(self, chunks: pa.Array) -> None:
+        # A chunk begins with a space, so the ids of chunks in a row are those of each alone,
+        # unless white space comes before.
+        open_ended = pc.utf8_is_space(pc.utf8_slice_codeunits(chunks, -1))
+        alone = chunks.filter(open_ended)
+        chunks = pa.concat_arrays([chunks.filter(pc.invert(open_ended)), alone])
+        ends = np.cumsum(pc.binary_length(chunks).to_numpy(zero_copy_only=False))
+        texts = ["".join(chunks[: len(chunks) - len(alone)].to_pylist()), *alone.to_pylist()]
+        ids = np.concatenate([self.encoding.encode_to_numpy(t, disallowed_special=()) for t in texts]).astype(np.int32)
+        sides = [(ids, np.append(0, np.searchsorted(np.cumsum(self.lengths[0][ids]), ends) + 1)), encode_words(chunks, self.pieces)]
+        self.known = pa.concat_arrays([self.known, chunks])
+        self.whole = np.append(self.whole, spells(*sides[1], self.pieces, "".join(texts).encode(), ends))
+        for side, (new, bounds) in enumerate(sides):
+            self.bounds[side] = np.append(self.bounds[side], len(self.ids[side]) + bounds[1:])
+            self.ids[side] = np.append(self.ids[side], new)
+
+    def encode(self, texts: ChunkedTexts) -> tuple[Tokens, Tokens]:
+        """The tokens of both sides, of the texts that both spell byte for byte."""
+        if len(self.known) > MEMO_CHUNKS:
+            self._forget()
+        new = texts.chunks.filter(pc.is_null(pc.index_in(texts.chunks, self.known)))
+        if len(new):
+            self._learn(new)
+        at = pc.index_in(texts.chunks, self.known).to_numpy(zero_copy_only=False)
+        docs = np.diff(np.append(0, np.cumsum(~self.whole[at][texts.codes]))[texts.bounds]) == 0
+        found = []
+        for ids, bounds, lengths in zip(self.ids, self.bounds, self.lengths):
+            spread = texts.spread(ids, bounds[at], bounds[at + 1] - bounds[at])
+            found.append(Tokens.placed(*spread, lengths, texts.text_bytes).of(docs))
+        return found[0], found[1]
+
+
+def spells(ids: np.ndarray, bounds: np.ndarray, vocabulary: PieceVocabulary, text: bytes, ends: np.ndarray) -> np.ndarray:
+    """Whether the ids of each chunk give just its bytes; chunk c ends at ``ends[c]`` of ``text``."""
+    lengths = np.diff(vocabulary.piece_bounds)
+    written_ends, starts = np.append(0, np.cumsum(lengths[ids]))[bounds], np.append(0, ends[:-1])
+    same = np.diff(written_ends) == ends - starts
+    sizes = (ends - starts)[same]
+    written = vocabulary.piece_bytes[ragged(vocabulary.piece_bounds[ids], lengths[ids])]
+    differs = written[ragged(written_ends[:-1][same], sizes)] != np.frombuffer(text, np.uint8)[ragged(starts[same], sizes)]
+    same[same] = np.diff(np.append(0, np.cumsum(differs))[np.append(0, np.cumsum(sizes))]) == 0
+    return same
 
 
 def overlaps(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -140,15 +177,11 @@ def _written_groups(a: Tokens, b: Tokens, texts: int) -> tuple[np.ndarray, pa.Ar
 def _aligned(texts: ChunkedTexts, encoder: PairedEncoder) -> list[pa.Array]:
     """The columns of ``ALIGNMENT`` for one slice of texts."""
     count = len(texts)
-    encoded = encoder.encode(texts.chunks)
-    missing = np.diff(encoded[0][1]) == 0
-    docs = np.diff(np.append(0, np.cumsum(missing[texts.codes]))[texts.bounds]) == 0
-    sides = zip(encoded, (encoder.lengths_a, encoder.lengths_b))
-    a, b = (Tokens.placed(*texts.spread(*ids), lengths, texts.text_bytes).of(docs) for ids, lengths in sides)
+    a, b = encoder.encode(texts)
     n_groups, groups = _written_groups(a, b, count)
     link_a, link_b = overlaps(a, b)
     # One number for each text and pair of ids, so that equal links meet in one sort.
-    width_a, width_b = len(encoder.lengths_a), len(encoder.lengths_b)
+    width_a, width_b = map(len, encoder.lengths)
     keys = (a.doc[link_a] * width_a + a.ids[link_a]) * width_b + b.ids[link_b]
     keys.sort()
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
