@@ -1,6 +1,9 @@
-"""The streaming ingest equals its batch form, across a stop and restart."""
+"""The streaming ingest equals its batch form, across stops, restarts and interleavings."""
 
 import datetime as dt
+import time
+
+import pytest
 
 from verdictlab.operators.labels import LabelSet
 from verdictlab.sources import schemas
@@ -43,3 +46,44 @@ def test_restart_neither_loses_nor_repeats(spark, scratch_dir):
     assert [tuple(r) for r in streaming.read_counts(spark, f"{scratch_dir}/counts").collect()] == [("ASSHOLE", 3)]
     quota = {r["label"]: (r["n"], r["met"], r["all_met"]) for r in streaming.read_quota_status(spark, f"{scratch_dir}/quota").collect()}
     assert quota["ASSHOLE"] == (3, True, False) and quota["EVERYONE SUCKS"] == (0, False, False)
+
+
+def _lookup(key, minute, flair, title="T", status=200):
+    child = {"kind": "t3", "data": {"name": f"t3_{key}", "title": title, "link_flair_text": flair, "over_18": False}}
+    return (f"t3_{key}", T0 + dt.timedelta(minutes=minute), status, {"children": [child]})
+
+
+# Posts and lookups of a made-up forum, each in the order of its times.
+CAPTURES = [
+    [("early", 100, 50, "its verdict came first", 1), ("low", 90, 5, "too few votes at first", 2), ("waits", 80, 30, None, 3)],
+    [("early", 100, 80, "[removed]", 10), ("low", 90, 99, "many votes later", 11), ("both", 70, 40, "same batch", 12), ("never", 60, 40, "no verdict", 13)],
+    [("waits", 80, 31, "captured again", 20), ("both", 70, 41, "again", 21)],
+]
+LOOKUPS = [
+    [_lookup("early", 0, "ASSHOLE"), _lookup("never", 1, "META"), _lookup("never", 2, "Asshole", status=500), _lookup("low", 3, "Asshole")],
+    [_lookup("both", 4, None), _lookup("both", 5, "No A-holes here", title=None), _lookup("both", 6, "Asshole"), _lookup("early", 7, "Not the A-hole")],
+    [_lookup("waits", 900, "Everyone Sucks"), _lookup("never", 901, "Asshole "), _lookup("both", 902, "Asshole")],
+]
+
+
+@pytest.mark.parametrize("order", ["pPpPpP", "PPPppp", "pppPPP", "ppPPpP"])
+def test_posts_wait_for_late_verdicts(spark, scratch_dir, order):
+    """Small letters let a file of submissions arrive, capitals one of lookups; the stream stops after every two."""
+    files = {"p": iter(CAPTURES), "P": iter(LOOKUPS)}
+    for folder, schema in (("subs", schemas.SUBMISSIONS), ("info", schemas.POST_INFO)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{folder}/0")
+    for step, kind in enumerate(order, 1):
+        rows = next(files[kind])
+        arrived = _subs(spark, rows) if kind == "p" else spark.createDataFrame(rows, schemas.POST_INFO)
+        arrived.coalesce(1).write.parquet(f"{scratch_dir}/{'subs' if kind == 'p' else 'info'}/{step}")
+        time.sleep(0.02)
+        if step % 2 == 0:
+            streaming.start_late_verdicts(
+                spark, f"{scratch_dir}/subs/*", f"{scratch_dir}/info/*", LABELS, f"{scratch_dir}/posts", f"{scratch_dir}/ckpt", max_files_per_trigger=1
+            ).awaitTermination()
+    found = sorted(tuple(r) for r in streaming.read_posts(spark, f"{scratch_dir}/posts").collect())
+    assert found == [
+        ("both", "NO A-HOLES HERE", None, "same batch", 70),
+        ("early", "ASSHOLE", "T", "its verdict came first", 100),
+        ("waits", "EVERYONE SUCKS", "T", "", 80),
+    ]

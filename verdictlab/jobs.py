@@ -322,6 +322,15 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.read_posts(spark, f"{root}/posts")
 
 
+def stream_late_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts stored as their verdicts arrive, with submissions and lookups both read as streams."""
+    root = work_dir(spark, "late_verdicts")
+    sources = [tables.table_path(data_dir, name) + "*" for name in ("submissions", "post_info")]
+    query = streaming.start_late_verdicts(spark, *sources, label_set(spark, data_dir), f"{root}/posts", f"{root}/checkpoints")
+    query.awaitTermination()
+    return streaming.read_posts(spark, f"{root}/posts")
+
+
 def _stream_counts(spark: SparkSession, data_dir: str, quota: int) -> str:
     root, labels = _stream_posts(spark, data_dir)
     query = streaming.start_label_counts(

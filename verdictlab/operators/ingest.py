@@ -104,14 +104,14 @@ def scan_post_info(post_info: DataFrame) -> DataFrame:
     )
 
 
-def latest_lookups(post_info: DataFrame) -> DataFrame:
-    """The latest successful lookup per post, keyed on ``sub_id``.
+def successful_lookups(post_info: DataFrame) -> DataFrame:
+    """One row per successful lookup of a post: sub_id, fetched_at, has_child, flair, title.
 
-    Columns: sub_id, has_child, flair, title. Failed lookups are ignored even when
-    they carry a flair; lookups of keys that are not post keys are ignored too.
+    Failed lookups are ignored even when they carry a flair; lookups of keys that are not
+    post keys are ignored too.
     """
     child = _first_child(post_info)
-    ok = post_info.where(
+    return post_info.where(
         (F.col("http_status") == F.lit(HTTP_OK))
         & F.col("fullname").startswith(FULLNAME_PREFIX)
     ).select(
@@ -121,8 +121,12 @@ def latest_lookups(post_info: DataFrame) -> DataFrame:
         child.getField("link_flair_text").alias("flair"),
         child.getField("title").alias("title"),
     )
+
+
+def latest_lookups(post_info: DataFrame) -> DataFrame:
+    """The latest successful lookup per post: sub_id, has_child, flair, title."""
     latest = F.max_by(F.struct("has_child", "flair", "title"), F.col("fetched_at")).alias("_l")
-    return ok.groupBy("sub_id").agg(latest).select(
+    return successful_lookups(post_info).groupBy("sub_id").agg(latest).select(
         "sub_id", "_l.has_child", "_l.flair", "_l.title"
     )
 

@@ -7,6 +7,9 @@ stored-posts folder (the stored-post schema). The file sink and the state store
 restart after a stop neither loses nor repeats posts. There is no event-time
 watermark: pages arrive newest first and an old post arriving late is still kept.
 
+``start_late_verdicts`` also reads the info lookups as a stream, for posts whose verdict comes
+after them: whichever of the two arrives first waits for the other in the post's state.
+
 ``start_label_counts`` reads that posts folder as a stream and keeps the running
 count per label (complete mode), writing after every batch the counts and the quota
 status of all labels.
@@ -22,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from verdictlab.operators import ingest
 from verdictlab.operators.labels import LabelSet
-from verdictlab.sources.schemas import POST_COLUMNS, STORED_POSTS, SUBMISSIONS
+from verdictlab.sources.schemas import POST_COLUMNS, POST_INFO, STORED_POSTS, SUBMISSIONS
 from verdictlab.settings import DEFAULT_FORUM, DEFAULT_QUOTA, stable
 
 CAPTURE_COLUMNS = ["sub_id", "forum", "created_utc", "retrieved_at", "score", "selftext"]
@@ -79,6 +83,114 @@ def ingested_posts(
     return ingest.project_posts(ingest.normalize_labels(joined, labels))
 
 
+# What a post's state holds: whether its first capture was seen, and what is known of the post
+# while it waits. Once the post is stored or turned down, only the flag is left.
+WAITING_SCHEMA = "seen boolean, created_at long, content string, label string, header string"
+POST_EVENTS = "post_id string, at timestamp, is_post boolean, created_at long, content string, label string, header string"
+LATE_POSTS = "post_id string, label string, header string, content string, created_at long"
+
+
+def _verdict_and_post(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit a post when both its first capture and its first verdict are there, and only once."""
+    seen, created_at, content, label, header = state.get if state.exists else (False, None, None, None, None)
+    events = pd.concat(batches).sort_values("at", kind="stable")
+    if seen and content is None:
+        return
+    posts, verdicts = events[events["is_post"]], events[~events["is_post"]]
+    if not seen and len(posts):
+        first = posts.iloc[0]
+        seen, content = True, first["content"]
+        created_at = None if pd.isna(first["created_at"]) else int(first["created_at"])
+    if label is None and len(verdicts):
+        label, header = verdicts.iloc[0][["label", "header"]]
+    if seen and content is None:
+        state.update((True, None, None, None, None))
+    elif seen and label is not None:
+        state.update((True, None, None, None, None))
+        yield pd.DataFrame({"post_id": [key[0]], "label": [label], "header": [header], "content": [content], "created_at": pd.array([created_at], "Int64")})
+    else:
+        state.update((seen, created_at, content, label, header))
+
+
+def posts_with_late_verdicts(
+    submissions: DataFrame,
+    post_info: DataFrame,
+    labels: LabelSet,
+    forum: str = DEFAULT_FORUM,
+) -> DataFrame:
+    """Streaming posts from two streams, each in the order of its times, however they interleave.
+
+    A post's first capture decides whether it is wanted, and its first successful lookup with a
+    verdict gives label and title. There is no limit on how long one waits for the other. Only
+    lookups with a verdict, and only the texts of wanted posts, reach the state.
+    """
+    nothing = F.lit(None).cast("string")
+    wanted = F.coalesce(ingest.in_forum(forum) & ingest.scores_enough(), F.lit(False))
+    captures = submissions.select(
+        F.col("sub_id").alias("post_id"),
+        F.col("retrieved_at").alias("at"),
+        F.lit(True).alias("is_post"),
+        F.when(wanted, F.col("created_utc")).alias("created_at"),
+        F.when(wanted, F.coalesce("selftext", F.lit(""))).alias("content"),
+        nothing.alias("label"),
+        nothing.alias("header"),
+    )
+    verdicts = ingest.successful_lookups(post_info).withColumn("label", ingest.verdict_label(labels)).where(F.col("label").isNotNull())
+    verdicts = verdicts.select(
+        F.col("sub_id").alias("post_id"),
+        F.col("fetched_at").alias("at"),
+        F.lit(False).alias("is_post"),
+        F.lit(None).cast("long").alias("created_at"),
+        nothing.alias("content"),
+        "label",
+        F.col("title").alias("header"),
+    )
+    events = captures.unionByName(verdicts)
+    return events.groupBy("post_id").applyInPandasWithState(
+        _verdict_and_post, LATE_POSTS, WAITING_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _stored_rows(posts: DataFrame) -> DataFrame:
+    """Posts in the stored-post shape. Each post is appended once, so its store id can be
+    derived from the post id; a replayed batch then writes the same ids."""
+    oid = F.substring(F.md5(F.concat(F.lit("post:"), F.col("post_id"))), 1, 24)
+    return posts.select(F.struct(oid.alias("oid")).alias("_id"), *POST_COLUMNS, F.current_timestamp().alias("inserted_at"))
+
+
+def _append(posts: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    """Append streaming posts to the stored posts at ``sink_path``."""
+    writer = _stored_rows(posts).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(sink_path)
+
+
+def _dump_stream(spark: SparkSession, source: str, schema: StructType, fmt: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The files at ``source`` (a folder or glob) as a stream, in the order of their arrival."""
+    reader = spark.readStream.format(fmt).schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(source)
+
+
+def start_late_verdicts(
+    spark: SparkSession,
+    submissions: str,
+    post_info: str,
+    labels: LabelSet,
+    sink_path: str,
+    checkpoint_path: str,
+    forum: str = DEFAULT_FORUM,
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start storing posts as their verdicts come in, from dump files of submissions and lookups."""
+    captures = _dump_stream(spark, submissions, SUBMISSIONS, fmt, max_files_per_trigger)
+    lookups = _dump_stream(spark, post_info, POST_INFO, fmt, max_files_per_trigger)
+    return _append(posts_with_late_verdicts(captures, lookups, labels, forum), sink_path, checkpoint_path, available_now)
+
+
 def start_ingest(
     spark: SparkSession,
     source: str,
@@ -94,27 +206,11 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream from dump files at ``source`` (a folder or glob)."""
-    reader = spark.readStream.format(fmt).schema(SUBMISSIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(source)
+    stream = _dump_stream(spark, source, SUBMISSIONS, fmt, max_files_per_trigger)
     # Reduced once, when the stream starts, and read by every batch.
     lookups = stable(ingest.latest_lookups(post_info))
     posts = ingested_posts(stream, lookups, labels, forum, start_epoch, end_epoch)
-    # Rows in the stored-post shape. Each post is appended once, so its store id can
-    # be derived from the post id; a replayed batch then writes the same ids.
-    stored = posts.select(
-        F.struct(F.substring(F.md5(F.concat(F.lit("post:"), F.col("post_id"))), 1, 24).alias("oid")).alias("_id"),
-        *POST_COLUMNS,
-        F.current_timestamp().alias("inserted_at"),
-    )
-    writer = (
-        stored.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_path)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(sink_path)
+    return _append(posts, sink_path, checkpoint_path, available_now)
 
 
 def start_label_counts(
