@@ -1,12 +1,17 @@
 """Ingest rules on small made-up dumps and lookups."""
 
 import datetime as dt
+import random
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from verdictlab.functions.text import Lexicon
 from verdictlab.operators import ingest
+from verdictlab.operators.cleaning import CleaningRules
 from verdictlab.operators.labels import LabelSet
-from verdictlab.plans import extract
+from verdictlab.plans import clean, extract
 from verdictlab.sources import schemas, sinks
 
 LABELS = LabelSet(("NOT THE A-HOLE", "ASSHOLE", "NO A-HOLES HERE", "EVERYONE SUCKS"), (0, 1, 2, 3), ("NTA", "YTA", "NAH", "ESH"))
@@ -79,6 +84,21 @@ def test_quota_harvest_takes_the_fewest_pages(spark, scratch_dir):
     assert everything.count() == 6
 
 
+@pytest.mark.parametrize("quota", [1, 2, 3, 5, 40])
+def test_horizon_keeps_every_page_of_the_harvest(spark, quota):
+    labels = LabelSet(("A", "B"), (0, 1), ("A", "B"))
+    draw = random.Random(quota)
+    times = [(f"p{i:03}", draw.randrange(0, 12) * 43_200, draw.choice(["A", "A", "B", None])) for i in range(60)]
+    cands = spark.createDataFrame(times, "sub_id string, created_utc long, label string").cache()
+    newest = sorted(times, key=lambda t: (-t[1], t[0]))
+    full = next((n for n in range(7, 67, 7) if all(sum(t[2] == x for t in newest[:n]) >= quota for x in "AB")), None)
+    horizon = ingest.harvest_horizon(cands, labels, quota, page_size=7)
+    if full is None:
+        assert horizon is None
+    elif horizon is not None:
+        assert horizon <= newest[:full][-1][1] and horizon >= newest[:full][-1][1] - 2 * 86_400
+
+
 def test_append_twice_and_merge_twice(spark, scratch_dir):
     batch = spark.createDataFrame([("p1", "ASSHOLE", "h", "c", 1), ("p2", "ASSHOLE", None, "", 2)], schemas.POSTS)
     path = f"{scratch_dir}/store"
@@ -87,15 +107,35 @@ def test_append_twice_and_merge_twice(spark, scratch_dir):
     assert not sinks.append_posts(batch.limit(0), path)
     assert sinks.read_store(spark, path).count() == 4
     assert sinks.read_store(spark, path).select("_id.oid").distinct().count() == 4
-    merged = sinks.merge_posts(batch, path, f"{scratch_dir}/merged")
+    table = f"posts_{uuid.uuid4().hex}"
+    before = sinks.replace_table(sinks.read_store(spark, path), table)
+    merged = sinks.merge_posts(batch, table)
     first = sorted(map(tuple, merged.select("_id.oid", "post_id", "inserted_at").collect()))
     assert merged.count() == 2
-    again = sinks.merge_posts(batch, f"{scratch_dir}/merged", f"{scratch_dir}/again")
+    again = sinks.merge_posts(batch, table)
     assert sorted(map(tuple, again.select("_id.oid", "post_id", "inserted_at").collect())) == first
     changed = batch.where("post_id = 'p1'").withColumn("label", F.lit("EVERYONE SUCKS")).union(batch.where("post_id = 'p2'").withColumn("post_id", F.lit("p3")))
-    third = sinks.merge_posts(changed, f"{scratch_dir}/again", f"{scratch_dir}/third")
-    assert {r["post_id"]: r["label"] for r in third.collect()} == {"p1": "EVERYONE SUCKS", "p2": "ASSHOLE", "p3": "ASSHOLE"}
-    assert sinks.read_store(spark, path).count() == 4
+    sinks.merge_posts(changed, table)
+    assert {r["post_id"]: r["label"] for r in spark.table(table).collect()} == {"p1": "EVERYONE SUCKS", "p2": "ASSHOLE", "p3": "ASSHOLE"}
+    # Readers of the table as it was still get its rows.
+    assert before.count() == 4
+
+
+def test_cleaning_twice_replaces_the_table(spark):
+    table = f"cleaned_{uuid.uuid4().hex}"
+    schema = "oid string, post_id string, label string, header string, content string, created_at long"
+    rules = CleaningRules(["the"], Lexicon({}, ["dog"]))
+    for posts in ([("1", "a", "x", "the dogs", None, 5), ("2", "a", "x", "cats", "", 5)], [("2", "a", "x", "cats", "the dogs run", 6)]):
+        clean.clean(spark.createDataFrame(posts, schema), rules, table)
+    assert [tuple(r) for r in spark.table(table).collect()] == [("2", "a", "x", "cats", "dog run", 6)]
+
+
+def test_an_ordinary_table_is_not_replaced(spark, scratch_dir):
+    table = f"ordinary_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {table} (n int) USING parquet LOCATION '{scratch_dir}/ordinary'")
+    with pytest.raises(ValueError, match="ordinary table"):
+        sinks.replace_table(spark.range(3), table)
+    assert spark.table(table).columns == ["n"]
 
 
 def test_quota_status_zero_fills(spark):
@@ -126,8 +166,6 @@ def test_json_page_dumps_round_trip(spark, scratch_dir):
 
 
 def test_unknown_label_fails_the_encoding(spark):
-    import pytest
-
     ok = spark.createDataFrame([("ASSHOLE",), ("EVERYONE SUCKS",)], "label string")
     assert [r[0] for r in ok.select(LABELS.id_or_fail(ok["label"])).collect()] == [1, 3]
     bad = spark.createDataFrame([("ASSHOLE",), ("asshole",)], "label string")

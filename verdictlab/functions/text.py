@@ -20,6 +20,7 @@ Rules:
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -93,6 +94,11 @@ def suffix_candidates(word: Column) -> Column:
     return F.array(word, *rewrites)
 
 
+def has_noun_suffix(word: Column) -> Column:
+    """Some suffix rewrite applies to ``word``."""
+    return reduce(Column.__or__, [word.endswith(suffix) for suffix, _ in NOUN_SUFFIX_RULES])
+
+
 def sql_string(value: str) -> str:
     """A Spark SQL string literal for ``value``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,6 +9,9 @@ command, streams, metrics logs) write under the session's shared checkpoint fold
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.tuning import ParamGridBuilder
@@ -31,7 +34,7 @@ from verdictlab.operators import (
     topics,
 )
 from verdictlab.operators.labels import LabelSet
-from verdictlab.plans import clean, effects, extract, train
+from verdictlab.plans import clean, effects, extract, train, tune
 from verdictlab.settings import DEFAULT_SEED, spread, stable, work_dir
 from verdictlab.sources import sinks, tables
 from verdictlab.sources.schemas import POST_COLUMNS
@@ -61,6 +64,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(tables.stored_posts(spark, data_dir))
 
 
+def _table_name(name: str) -> str:
+    """A table name of this run's own, where the caller gives none."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
 def ignore_words(spark: SparkSession, data_dir: str) -> list[str]:
     return _word_list(spark, data_dir, "ignore")
 
@@ -122,18 +130,12 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.scan_submissions(spark, data_dir),
         tables.load(spark, data_dir, "post_info"),
         label_set(spark, data_dir),
-        with_text=False,
     )
 
 
 def newest_before(spark: SparkSession, data_dir: str, cursor: int | None = None) -> DataFrame:
-    """The 100 newest candidates before ``cursor`` (default: after the newest post,
-    i.e. the harvest's first page)."""
-    cands = _candidates(spark, data_dir)
-    if cursor is None:
-        newest = cands.agg(F.max("created_utc")).collect()[0][0]
-        cursor = (newest or 0) + 1
-    return ingest.newest_before(cands, cursor)
+    """The 100 newest candidates before ``cursor``; without one, the harvest's first page."""
+    return ingest.newest_before(_candidates(spark, data_dir), cursor)
 
 
 def harvest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,12 +275,11 @@ def append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_store(spark, path).select(*POST_COLUMNS)
 
 
-def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the stored posts to a fresh store, merge the harvested batch, read back."""
-    path = work_dir(spark, "stored_posts")
-    sinks.init_store(tables.load(spark, data_dir, "extracted_posts"), path)
-    merged = sinks.merge_posts(project_posts(spark, data_dir), path, work_dir(spark, "merged_posts"))
-    return merged.select(*POST_COLUMNS)
+def upsert_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Make the stored posts a table, merge the harvested batch into it, read it by its name."""
+    table = table or _table_name("stored_posts")
+    sinks.replace_table(tables.load(spark, data_dir, "extracted_posts"), table)
+    return sinks.merge_posts(project_posts(spark, data_dir), table).select(*POST_COLUMNS)
 
 
 def extract_posts(spark: SparkSession, data_dir: str, quota: int = 100) -> DataFrame:
@@ -294,9 +295,23 @@ def extract_posts(spark: SparkSession, data_dir: str, quota: int = 100) -> DataF
     )
 
 
-def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean command, writing a fresh cleaned-posts table; returns it as read back."""
-    return clean.clean(_texts(spark, data_dir), cleaning_rules(spark, data_dir), work_dir(spark, "cleaned_posts"))
+def clean_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The clean command, replacing the table of cleaned posts; returns it as read by its name."""
+    return clean.clean(_texts(spark, data_dir), cleaning_rules(spark, data_dir), table or _table_name("cleaned_posts"))
+
+
+def clean_without_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned posts of a forum without a noun list: lemmas come from the posts' own words."""
+    return cleaning.clean_posts_by_own_words(_texts(spark, data_dir), _word_list(spark, data_dir, "stop"))
+
+
+def reclean_posts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Clean all stored posts, then those left by a tidy-up of the store, into one table."""
+    table = table or _table_name("cleaned_posts")
+    rules, posts = cleaning_rules(spark, data_dir), _texts(spark, data_dir)
+    clean.clean(posts, rules, table)
+    clean.clean(store.dedupe_stored_posts(posts), rules, table)
+    return spark.table(table)
 
 
 # ---------------------------------------------------------------- streaming
@@ -553,6 +568,18 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.compare_models(token_documents(spark, data_dir), log_path=work_dir(spark, "metrics_log"))
 
 
+def tune_featurizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The featurizers' own parameters, judged by cross-validation on the training posts."""
+    return tune.tune_featurizers(token_documents(spark, data_dir))
+
+
+def tune_topic_count(spark: SparkSession, data_dir: str, counts: Sequence[int] = tune.TOPIC_COUNTS) -> DataFrame:
+    """How well models with different numbers of topics explain the held-out posts."""
+    split = stable(_split(spark, data_dir))
+    train_rows, test_rows = (split.where(F.col("split") == part) for part in ("train", "test"))
+    return tune.tune_topic_count(train_rows, test_rows, counts)
+
+
 def _train(spark: SparkSession, data_dir: str, featurizer: str, classifier: str) -> DataFrame:
     return train.train(token_documents(spark, data_dir), featurizer, classifier, log_path=work_dir(spark, "metrics_log"))
 

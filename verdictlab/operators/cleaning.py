@@ -3,6 +3,9 @@
 The whole clean is one projection over the stored posts: no shuffle and no Python. The
 stop list and the lexicon are small fixed tables, so their words are literals of the plan.
 
+Without a lexicon the nouns come from the posts themselves, by joins of their vocabulary with
+its own suffix rewrites (``clean_posts_by_own_words``).
+
 The step-by-step tables (sentences, words, each keep rule, lemmas) expose the
 intermediate results of the same rules.
 """
@@ -15,8 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictlab.functions import text as tx
+from verdictlab.settings import stable
 
 FIELDS = ("header", "content")
+# Shortest word of the posts that counts as a noun when there is no lexicon.
+LEAST_NOUN = 3
 
 
 @dataclass
@@ -104,3 +110,39 @@ def clean_posts(stored: DataFrame, rules: CleaningRules) -> DataFrame:
         for f in FIELDS
     }
     return stored.select("oid", "post_id", "label", cleaned["header"], cleaned["content"], "created_at")
+
+
+def own_lemmas(vocabulary: DataFrame) -> DataFrame:
+    """(word, lemma) of the words of ``vocabulary`` (word, each once) that have another lemma.
+
+    The vocabulary serves as the noun list, but for words under ``LEAST_NOUN`` characters. A
+    lemma is the shortest, then first in code-point order, of a word and its suffix rewrites
+    that are nouns.
+    """
+    nouns = vocabulary.where(F.length("word") >= LEAST_NOUN).select(F.col("word").alias("lemma"))
+    rewritten = vocabulary.where(tx.has_noun_suffix(F.col("word")))
+    tried = rewritten.select("word", F.explode(F.array_compact(tx.suffix_candidates(F.col("word")))).alias("lemma"))
+    best = F.min(F.struct(F.length("lemma").alias("n"), "lemma"))
+    found = tried.join(nouns, "lemma").groupBy("word").agg(best.alias("best"))
+    return found.select("word", "best.lemma").where(F.col("word") != F.col("lemma"))
+
+
+def clean_posts_by_own_words(
+    stored: DataFrame, stop_words: list[str], case_sensitive: bool = True, drop_proper_nouns: bool = True
+) -> DataFrame:
+    """``clean_posts`` for a corpus without a lexicon: 'dogs' becomes 'dog' if some post has 'dog'.
+
+    Only words with a noun's suffix are looked up, once per post, so the shuffles carry a small
+    part of the words. The kept words are written once and read for the noun list, the
+    lookups and the result.
+    """
+    kept = {f: tx.kept_words(f, stop_words, case_sensitive, drop_proper_nouns).alias(f) for f in FIELDS}
+    row = F.monotonically_increasing_id().alias("_row")
+    posts = stable(stored.select(row, "oid", "post_id", "label", kept["header"], kept["content"], "created_at"))
+    words = posts.select("_row", F.explode(F.array_distinct(F.concat(*FIELDS))).alias("word"))
+    lemmas = own_lemmas(words.select("word").distinct())
+    changed = words.where(tx.has_noun_suffix(F.col("word"))).join(lemmas, "word")
+    by_post = changed.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("word", "lemma"))).alias("_lemmas"))
+    lemma = lambda w: F.when(tx.has_noun_suffix(w), F.coalesce(F.try_element_at("_lemmas", w), w)).otherwise(w)
+    text = {f: F.array_join(F.transform(f, lemma), " ").alias(f) for f in FIELDS}
+    return posts.join(by_post, "_row", "left").select("oid", "post_id", "label", text["header"], text["content"], "created_at")

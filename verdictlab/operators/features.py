@@ -8,6 +8,8 @@ repeatable under any partitioning.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,22 @@ from verdictlab.functions import text as tx
 from verdictlab.functions.hashing import post_key
 from verdictlab.functions.ranking import positions
 from verdictlab.operators.labels import LabelSet
-from verdictlab.settings import VOCAB_CAP
+from verdictlab.settings import VOCAB_CAP, stable
+
+
+@dataclass(frozen=True)
+class FeatureSettings:
+    """Parameters of the built-in featurizers.
+
+    A term counts in a post only if it occurs there ``min_tf`` times. Vocabulary terms
+    occur in ``min_df`` training posts; TF-IDF drops those in fewer than ``min_doc_freq``.
+    ``vector_size`` is the length of the word vectors.
+    """
+
+    min_tf: int = 1
+    min_df: int = 1
+    min_doc_freq: int = 0
+    vector_size: int = 100
 
 
 def post_tokens() -> Column:
@@ -102,26 +119,53 @@ def tf_idf(bow: DataFrame, idf: DataFrame) -> DataFrame:
     )
 
 
-def min_max_scale(bow: DataFrame, n_documents: int) -> DataFrame:
-    """(oid, term, value): each term's counts rescaled to [0, 1] over all posts.
-
-    An absent (post, term) pair counts 0, so a term's minimum is 0 unless it occurs
-    in every post. A constant term scales to 0.5. Only non-zero values are returned,
-    which keeps the result as sparse as the counts. The statistics have a row per
-    vocabulary term at most, so they are broadcast.
+def term_ranges(
+    counts: DataFrame,
+    n_documents: int,
+    settings: FeatureSettings = FeatureSettings(),
+    idf: bool = False,
+    cap: int = VOCAB_CAP,
+) -> DataFrame:
+    """(term, lo, hi, weighs): the range of each feature over the training ``counts``.
+
+    An absent (post, term) pair counts 0, so ``lo`` is 0 unless the term occurs in every post.
+    IDF multiplies a term's counts by one number, which scaling to the range divides out again.
+    It only matters for terms in every post, whose weight is 0: their range is a single value and
+    ``weighs`` is false. Terms that no post holds often enough are left out, and so are
+    the rarest ones beyond ``cap``.
     """
-    stats = bow.groupBy("term").agg(
-        F.count(F.lit(1)).alias("_docs"), F.min("count").alias("_min"), F.max("count").alias("_max")
-    )
-    lo = F.when(F.col("_docs") >= F.lit(n_documents), F.col("_min")).otherwise(F.lit(0))
-    stats = stats.select("term", lo.alias("_lo"), F.col("_max").alias("_hi"))
-    scaled = F.when(F.col("_hi") == F.col("_lo"), F.lit(0.5)).otherwise(
-        (F.col("count") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
+    used = F.when(F.col("count") >= settings.min_tf, F.col("count")).otherwise(F.lit(0))
+    stats = counts.groupBy("term").agg(
+        F.count(F.lit(1)).alias("_docs"), F.sum("count").alias("_n"), F.min(used).alias("lo"), F.max(used).alias("hi")
     )
-    out = bow.join(F.broadcast(stats), "term").select("oid", "term", scaled.cast("double").alias("value"))
-    return out.where(F.col("value") != F.lit(0.0))
+    least = max(settings.min_df, settings.min_doc_freq if idf else 0)
+    stats = stable(stats.where((F.col("_docs") >= least) & (F.col("hi") > 0)))
+    if stats.count() > cap:
+        stats = positions(stats, [F.desc("_n"), F.asc("term")]).where(F.col("pos") < cap)
+    everywhere = F.col("_docs") >= F.lit(n_documents)
+    weightless = everywhere & F.lit(idf)
+    lo = F.when(weightless, F.col("hi")).when(everywhere, F.col("lo")).otherwise(F.lit(0))
+    return stats.select("term", lo.alias("lo"), "hi", (~weightless).alias("weighs"))
+
+
+def scale_counts(counts: DataFrame, ranges: DataFrame, min_tf: int = 1) -> DataFrame:
+    """``counts`` (..., term, count) with each count moved from its term's range to [0, 1].
+
+    Counts outside the range go to its ends, and a term with a single value scales to 0.5. Only
+    non-zero values of known terms are returned, so the result is as sparse as the counts. The
+    ranges have a row per vocabulary term at most, so they are broadcast.
+    """
+    scaled = (F.col("count") - F.col("lo")) / (F.col("hi") - F.col("lo"))
+    value = F.when(F.col("hi") == F.col("lo"), F.lit(0.5)).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), scaled)))
+    joined = counts.where(F.col("count") >= min_tf).join(F.broadcast(ranges.select("term", "lo", "hi")), "term")
+    return joined.select(*[value.cast("double").alias(c) if c == "count" else c for c in counts.columns]).where(F.col("count") > 0)
+
+
+def min_max_scale(bow: DataFrame, n_documents: int) -> DataFrame:
+    """(oid, term, value): each term's counts rescaled to [0, 1] over all posts, zeros left out."""
+    return scale_counts(bow, term_ranges(bow, n_documents)).select("oid", "term", F.col("count").alias("value"))
 
 
-def count_vectorizer(vocabulary: list[str], input_col: str = "tokens", output_col: str = "features"):
+def count_vectorizer(vocabulary: list[str], input_col: str = "tokens", output_col: str = "features", min_tf: int = 1):
     """An MLlib count vectorizer over a fixed, ordered vocabulary."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=input_col, outputCol=output_col)
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=input_col, outputCol=output_col).setMinTF(min_tf)

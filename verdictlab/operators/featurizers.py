@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdictlab.operators.features import count_vectorizer, fit_vocabulary, vocabulary_list
+from verdictlab.operators.features import FeatureSettings, count_vectorizer, fit_vocabulary, vocabulary_list
 from verdictlab.settings import DEFAULT_SEED, VOCAB_CAP
 
 FEATURIZERS = ("bow", "tfidf", "embedding")
@@ -72,6 +72,7 @@ def fit_featurizer(
     seed: int = DEFAULT_SEED,
     vocab_cap: int = VOCAB_CAP,
     scale: bool = True,
+    settings: FeatureSettings = FeatureSettings(),
 ) -> PipelineModel:
     """Fit ``featurizer`` on the ``tokens`` of ``train``; output ``features``.
 
@@ -79,14 +80,14 @@ def fit_featurizer(
     """
     if isinstance(featurizer, Featurizer):
         stages = [Pipeline(stages=featurizer.stages).fit(train)]
-    elif featurizer == "bow":
-        stages = [count_vectorizer(vocabulary_list(fit_vocabulary(train, vocab_cap)), "tokens", "raw")]
-    elif featurizer == "tfidf":
-        counts = count_vectorizer(vocabulary_list(fit_vocabulary(train, vocab_cap)), "tokens", "counts")
-        idf = IDF(inputCol="counts", outputCol="raw", minDocFreq=0).fit(counts.transform(train))
-        stages = [counts, idf]
+    elif featurizer in ("bow", "tfidf"):
+        vocabulary = fit_vocabulary(train, vocab_cap).where(F.col("n_docs") >= settings.min_df)
+        counts = count_vectorizer(vocabulary_list(vocabulary), "tokens", "raw" if featurizer == "bow" else "counts", settings.min_tf)
+        stages = [counts]
+        if featurizer == "tfidf":
+            stages.append(IDF(inputCol="counts", outputCol="raw", minDocFreq=settings.min_doc_freq).fit(counts.transform(train)))
     elif featurizer == "embedding":
-        stages = [word2vec(seed).fit(train)]
+        stages = [word2vec(seed, vector_size=settings.vector_size).fit(train)]
     else:
         raise ValueError(f"unknown featurizer: {featurizer!r} (expected one of {', '.join(FEATURIZERS)})")
     if scale:

@@ -22,6 +22,8 @@ from verdictlab.settings import (
     PAGE_SIZE,
 )
 
+DAY_SECONDS = 86_400
+
 SUBMISSION_COLUMNS = [
     "sub_id",
     "forum",
@@ -171,13 +173,11 @@ def candidates(
     forum: str = DEFAULT_FORUM,
     start_epoch: int | None = None,
     end_epoch: int = 0,
-    with_text: bool = True,
 ) -> DataFrame:
     """Harvest candidates: first captures of the forum that score enough and fall in
     the time range, with the label of their latest successful lookup (null when it
-    is missing or not a verdict) and the title. Without ``with_text`` the bodies are not read."""
-    columns = ["sub_id", "forum", "created_utc", "retrieved_at", "score"]
-    firsts = first_captures(submissions, columns + ["selftext"] * with_text)
+    is missing or not a verdict) and the title. The bodies are not read (see ``with_texts``)."""
+    firsts = first_captures(submissions, ["sub_id", "forum", "created_utc", "retrieved_at", "score"])
     firsts = firsts.where(in_forum(forum) & scores_enough() & in_time_range(start_epoch, end_epoch))
     joined = join_post_info(firsts, latest_lookups(post_info))
     return joined.withColumn("label", verdict_label(labels))
@@ -203,22 +203,50 @@ def pending_posts(submissions: DataFrame, post_info: DataFrame, posts: DataFrame
     )
 
 
-def newest_before(cands: DataFrame, cursor: int, n: int = PAGE_SIZE) -> DataFrame:
-    """The ``n`` newest candidates posted before ``cursor``, ranked 1..n.
+def newest_before(cands: DataFrame, cursor: int | None = None, n: int = PAGE_SIZE) -> DataFrame:
+    """The ``n`` newest candidates posted before ``cursor``, or of all without one, ranked 1..n.
 
     Spark takes the top ``n`` per partition before merging, so only ``n`` rows per
     partition travel; ties in time are broken by ``sub_id``.
     """
-    top = (
-        cands.where(F.col("created_utc") < F.lit(cursor))
-        .orderBy(F.desc("created_utc"), F.asc("sub_id"))
-        .limit(n)
-        .select("sub_id", "created_utc")
-    )
+    earlier = cands if cursor is None else cands.where(F.col("created_utc") < F.lit(cursor))
+    top = earlier.orderBy(F.desc("created_utc"), F.asc("sub_id")).limit(n).select("sub_id", "created_utc")
     order = Window.orderBy(F.desc("created_utc"), F.asc("sub_id"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "sub_id", "created_utc")
 
 
+def harvest_horizon(cands: DataFrame, labels: LabelSet, quota: int, page_size: int = PAGE_SIZE) -> int | None:
+    """A time such that the harvest's pages hold no older candidates; None if it takes them all.
+
+    Counts candidates per day and label (one row each, however many candidates there are)
+    and goes back day by day until every label has its quota, and then to the end of the page
+    on which that happens.
+    """
+    day = F.floor(F.col("created_utc") / F.lit(DAY_SECONDS)).alias("day")
+    days: dict[int, dict] = {}
+    for r in cands.groupBy(day, "label").agg(F.count(F.lit(1)).alias("n")).collect():
+        days.setdefault(r["day"], {})[r["label"]] = r["n"]
+    missing, total, needed = dict.fromkeys(labels.labels, quota), 0, None
+    for day in sorted(days, reverse=True):
+        total += sum(days[day].values())
+        for label in missing:
+            missing[label] -= days[day].get(label, 0)
+        if needed is None and max(missing.values()) <= 0:
+            needed = -(-total // page_size) * page_size
+        if needed is not None and total >= needed:
+            return day * DAY_SECONDS
+    return None
+
+
+def with_texts(posts: DataFrame, submissions: DataFrame) -> DataFrame:
+    """``posts`` (sub_id, ...) with the ``selftext`` of their first captures.
+
+    Only captures of these posts take part in the shuffle, so no other text leaves its scan.
+    """
+    captures = submissions.select("sub_id", "retrieved_at", "selftext").join(posts.select("sub_id"), "sub_id", "left_semi")
+    return posts.join(first_captures(captures, ["sub_id", "selftext"]), "sub_id")
+
+
 def paged(cands: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Candidates with their newest-first ``page`` (from 1); unlabelled ones take slots.
 

@@ -88,88 +88,84 @@ def predict(counts: DataFrame, model: DataFrame, keys: Sequence[str] = ("oid", "
     return scored.select(*keys, (-F.col("_best.neg_c")).cast("int").alias("prediction"))
 
 
+def absorb_terms(model: DataFrame, terms: DataFrame, value: float) -> DataFrame:
+    """``model`` for posts that all have ``value`` for each of ``terms``: what these add to a
+    label's score moves to its prior, so the posts need no rows for them."""
+    fixed = model.join(F.broadcast(terms.select("term")), "term")
+    added = {r["label_id"]: r["added"] for r in fixed.groupBy("label_id").agg(F.sum("log_theta").alias("added")).collect()}
+    if not added:
+        return model
+    more = F.coalesce(*[F.when(F.col("label_id") == c, F.lit(value * total)) for c, total in added.items()], F.lit(0.0))
+    return model.join(F.broadcast(terms.select("term")), "term", "left_anti").withColumn("log_prior", F.col("log_prior") + more)
+
+
+def with_every_document(counts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``counts`` with a row of no term for each of ``docs``, so that those without terms are scored too."""
+    keys = [c for c in counts.columns if c not in ("term", "count")]
+    none = docs.select(*keys, F.lit(None).cast("string").alias("term"), F.lit(0).cast(counts.schema["count"].dataType).alias("count"))
+    return counts.unionByName(none)
+
+
+def _log(x: float) -> float:
+    return math.log(x) if x > 0 else float("-inf")
+
+
 def cross_validate_smoothing(
     counts: DataFrame,
     docs: DataFrame,
     smoothings: list[float],
     k: int,
+    fixed_vocabulary: bool = False,
 ) -> DataFrame:
     """k-fold grid search of the smoothing on weighted F1, all fits in one plan.
 
-    ``docs`` holds (oid, label_id, fold) and ``counts`` (oid, label_id, fold, term,
-    count); the label and fold travel with the counts so no step joins them back.
-    For each held-out fold h the model is the totals minus fold h's sums; its
-    vocabulary is the terms seen outside fold h, and held-out terms outside it are
-    ignored. Returns (smoothing, mean_f1, best); ties in mean F1 go to the smaller
-    smoothing.
+    ``docs`` holds (oid, label_id, fold) and ``counts`` (oid, label_id, fold, term, count). The
+    counts are summed once per term, with a sum per fold and label. A fold's model is one row
+    per term with a weight per smoothing and label, so a term of a held-out post meets one row,
+    and a post's scores under all smoothings come from one aggregation.
+
+    Held-out terms that the other folds lack are ignored, unless the vocabulary is
+    ``fixed``: then it holds all terms. Returns (smoothing, mean_f1, best); ties in mean F1
+    go to the smaller smoothing.
     """
-    folds = F.array(*[F.lit(h) for h in range(k)])
-    lambdas = F.array(*[F.lit(float(x)) for x in smoothings])
-    per_fold = counts.groupBy("fold", "label_id", "term").agg(F.sum("count").cast("double").alias("s"))
-    totals = per_fold.groupBy("label_id", "term").agg(F.sum("s").alias("S"))
-    held = per_fold.select(F.col("fold").alias("h"), "label_id", "term", F.col("s").alias("s_h"))
-    train_cells = (
-        totals.select("label_id", "term", "S", F.explode(folds).alias("h"))
-        .join(held, ["h", "label_id", "term"], "left")
-        .select("h", "label_id", "term", (F.col("S") - F.coalesce(F.col("s_h"), F.lit(0.0))).alias("s"))
-    )
-    vocab = train_cells.groupBy("h", "term").agg(F.sum("s").alias("tot")).where(F.col("tot") > 0).select("h", "term")
-    docs_per = docs.groupBy("fold", "label_id").agg(F.count(F.lit(1)).alias("n"))
-    n_c = (
-        docs_per.groupBy("label_id").agg(F.sum("n").alias("n_all"))
-        .select("label_id", "n_all", F.explode(folds).alias("h"))
-        .join(docs_per.select(F.col("fold").alias("h"), "label_id", F.col("n").alias("n_h")), ["h", "label_id"], "left")
-        .select("h", "label_id", (F.col("n_all") - F.coalesce(F.col("n_h"), F.lit(0))).alias("n_c"))
-        .where(F.col("n_c") > 0)
-    )
-    fold_stats = n_c.groupBy("h").agg(F.sum("n_c").alias("n_rows"), F.count(F.lit(1)).alias("n_classes")).join(
-        vocab.groupBy("h").agg(F.count(F.lit(1)).alias("n_terms")), "h"
-    )
-    s_c = train_cells.groupBy("h", "label_id").agg(F.sum("s").alias("s_c"))
-    cells = (
-        vocab.join(F.broadcast(n_c), "h")
-        .join(train_cells, ["h", "label_id", "term"], "left")
-        .fillna(0.0, ["s"])
-        .join(F.broadcast(s_c), ["h", "label_id"], "left")
-        .fillna(0.0, ["s_c"])
-        .join(F.broadcast(fold_stats), "h")
-        .select("h", "label_id", "term", "s", "s_c", "n_c", "n_rows", "n_classes", "n_terms", F.explode(lambdas).alias("lam"))
-    )
-    theta = cells.select(
-        "h",
-        "lam",
-        F.col("label_id").alias("c"),
-        "term",
-        _safe_log(F.try_divide(F.col("s") + F.col("lam"), F.col("s_c") + F.col("n_terms") * F.col("lam"))).alias("log_theta"),
-    )
-    priors = (
-        n_c.join(fold_stats, "h")
-        .select("h", F.col("label_id").alias("c"), "n_c", "n_rows", "n_classes", F.explode(lambdas).alias("lam"))
-        .select("h", "lam", "c", _safe_log((F.col("n_c") + F.col("lam")) / (F.col("n_rows") + F.col("n_classes") * F.col("lam"))).alias("log_prior"))
-    )
-    held_counts = counts.select("oid", F.col("fold").alias("h"), "term", "count")
-    sums = (
-        held_counts.join(theta, ["h", "term"])
-        .groupBy("h", "lam", "oid", "c")
-        .agg(F.sum(F.col("count") * F.col("log_theta")).alias("ll"))
-    )
-    held_docs = docs.select("oid", "label_id", F.col("fold").alias("h"))
-    grid = held_docs.join(F.broadcast(priors), "h")
-    scored = grid.join(sums, ["h", "lam", "oid", "c"], "left").select(
-        "h", "lam", "oid", "label_id", "c",
-        (F.col("log_prior") + F.coalesce(F.col("ll"), F.lit(0.0))).alias("score"),
-    )
-    best = F.max(F.struct(F.col("score"), (-F.col("c")).alias("neg_c")))
-    pred = scored.groupBy("h", "lam", "oid", "label_id").agg(best.alias("b")).select(
-        "h", "lam", "label_id", (-F.col("b.neg_c")).alias("prediction")
-    )
-    cm = pred.groupBy("h", "lam", "label_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    per_fold_f1 = metrics_from_confusion(cm, ["h", "lam"])
-    mean = per_fold_f1.groupBy("lam").agg((F.sum("f1") / F.lit(k)).alias("mean_f1"))
-    rows = sorted(mean.collect(), key=lambda r: r["lam"])
-    top = max(rows, key=lambda r: (r["mean_f1"], -r["lam"])) if rows else None
     spark = counts.sparkSession
-    return spark.createDataFrame(
-        [(float(r["lam"]), float(r["mean_f1"]), top is not None and r["lam"] == top["lam"]) for r in rows],
-        "smoothing double, mean_f1 double, best boolean",
-    )
+    sizes = {(r["fold"], r["label_id"]): r["n"] for r in docs.groupBy("fold", "label_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    labels, smoothings = sorted({c for _, c in sizes}), sorted(float(s) for s in smoothings)
+    if not labels:
+        return spark.createDataFrame([], "smoothing double, mean_f1 double, best boolean")
+
+    cell = lambda f, c: F.sum(F.when((F.col("fold") == f) & (F.col("label_id") == c), F.col("count")).otherwise(F.lit(0))).cast("double")
+    by_term = counts.groupBy("term").agg(*[cell(f, c).alias(f"_{f}_{c}") for f in range(k) for c in labels])
+    outside = lambda h, c: sum((F.col(f"_{f}_{c}") for f in range(k) if f != h), F.lit(0.0)).alias(f"s{c}")
+    models = F.array(*[F.struct(F.lit(h).alias("fold"), *[outside(h, c) for c in labels]) for h in range(k)])
+    sums = by_term.select("term", F.inline(models)).persist(StorageLevel.MEMORY_AND_DISK)
+    seen = sum((F.col(f"s{c}") for c in labels), F.lit(0.0)) > 0
+    known = F.lit(True) if fixed_vocabulary else seen
+    totals = {r["fold"]: r for r in sums.groupBy("fold").agg(F.count_if(known).alias("terms"), *[F.sum(f"s{c}").alias(f"s{c}") for c in labels]).collect()}
+
+    # A row per held-out fold: figures that depend on the fold and not on the term.
+    figures, grid = [], [(i, c) for i in range(len(smoothings)) for c in labels]
+    for h in range(k):
+        n = {c: sum(sizes.get((f, c), 0) for f in range(k) if f != h) for c in labels}
+        rows, present = sum(n.values()), sum(x > 0 for x in n.values())
+        prior = [_log((n[c] + smoothings[i]) / (rows + present * smoothings[i])) if n[c] else None for i, c in grid]
+        size = [_log(totals[h][f"s{c}"] + totals[h]["terms"] * smoothings[i]) if h in totals else 0.0 for i, c in grid]
+        figures.append((h, prior, [x if math.isfinite(x) else 0.0 for x in size]))
+    figures = F.broadcast(spark.createDataFrame(figures, "fold int, prior array<double>, size array<double>"))
+
+    weights = [(_safe_log(F.col(f"s{c}") + F.lit(smoothings[i])) - F.col("size")[at]).alias(f"w{at}") for at, (i, c) in enumerate(grid)]
+    model = sums.where(known).join(figures, "fold").select("fold", "term", *weights)
+    held_out = with_every_document(counts.select("oid", "label_id", "fold", "term", "count"), docs)
+    scores = [F.coalesce(F.sum(F.col("count") * F.col(f"w{at}")), F.lit(0.0)).alias(f"w{at}") for at in range(len(grid))]
+    scored = held_out.join(model, ["fold", "term"], "left").groupBy("oid", "label_id", "fold").agg(*scores).join(figures, "fold")
+    # Labels that the other folds lack have no prior, and array_max passes over nulls.
+    score = lambda at, c: F.when(F.col("prior")[at].isNotNull(), F.struct((F.col("prior")[at] + F.col(f"w{at}")).alias("score"), F.lit(-c).alias("neg_c")))
+    best = [F.array_max(F.array(*[score(at, c) for at, (j, c) in enumerate(grid) if j == i])).getField("neg_c") for i in range(len(smoothings))]
+    predicted = scored.select("fold", "label_id", F.posexplode(F.array(*[-b for b in best])).alias("setting", "prediction"))
+    confusion = predicted.groupBy("fold", "setting", "label_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    mean = metrics_from_confusion(confusion, ["fold", "setting"]).groupBy("setting").agg((F.sum("f1") / F.lit(k)).alias("mean_f1"))
+    found = {r["setting"]: r["mean_f1"] for r in mean.collect()}
+    sums.unpersist()
+    top = max(found, key=lambda i: (found[i], -i))
+    rows = [(smoothings[i], float(f1), i == top) for i, f1 in sorted(found.items())]
+    return spark.createDataFrame(rows, "smoothing double, mean_f1 double, best boolean")

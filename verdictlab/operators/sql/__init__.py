@@ -14,7 +14,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 # Statements that only serve as building blocks of others.
-_PARTS = {"latest_lookups", "cleaned_posts", "candidates", "document_words", "balanced", "nb_model", "kept_words"}
+_PARTS = {"latest_lookups", "cleaned_posts", "candidates", "document_words", "balanced", "nb_model", "kept_words", "word_rewrites"}
 
 
 @cache

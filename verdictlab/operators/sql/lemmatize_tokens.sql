@@ -1,21 +1,5 @@
 WITH w AS (SELECT DISTINCT lower_word AS word FROM {{kept_words}} k),
-cands AS (
-  SELECT word, c FROM (
-    SELECT word, unnest([
-      word,
-      CASE WHEN suffix(word, 's') THEN left(word, length(word) - 1) END,
-      CASE WHEN suffix(word, 'ses') THEN left(word, length(word) - 3) || 's' END,
-      CASE WHEN suffix(word, 'ves') THEN left(word, length(word) - 3) || 'f' END,
-      CASE WHEN suffix(word, 'xes') THEN left(word, length(word) - 3) || 'x' END,
-      CASE WHEN suffix(word, 'zes') THEN left(word, length(word) - 3) || 'z' END,
-      CASE WHEN suffix(word, 'ches') THEN left(word, length(word) - 4) || 'ch' END,
-      CASE WHEN suffix(word, 'shes') THEN left(word, length(word) - 4) || 'sh' END,
-      CASE WHEN suffix(word, 'men') THEN left(word, length(word) - 3) || 'man' END,
-      CASE WHEN suffix(word, 'ies') THEN left(word, length(word) - 3) || 'y' END
-    ]) AS c FROM w
-  ) t
-  WHERE c IS NOT NULL AND c IN (SELECT form FROM lemma_lexicon)
-),
+cands AS (SELECT word, c FROM {{word_rewrites}} r WHERE c IN (SELECT form FROM lemma_lexicon)),
 best AS (SELECT word, first(c ORDER BY length(c), c) AS lemma FROM cands GROUP BY word),
 irregular AS (SELECT form AS word, lemma FROM lemma_lexicon WHERE kind = 'irregular')
 SELECT w.word, coalesce(i.lemma, b.lemma, w.word) AS lemma

@@ -48,6 +48,16 @@ def fit_lda(
     return _lda(k, max_iter, seed, "features").fit(corpus)
 
 
+def held_out_bound(model: LDAModel, corpus: DataFrame) -> float:
+    """A lower bound of the natural log-likelihood of the words of ``corpus`` under ``model``.
+
+    The model's own bound also charges for the topics themselves, whatever the corpus. That part
+    is what it gives for no posts at all, and it is taken off, so that models with different
+    numbers of topics compare by the words alone.
+    """
+    return model.logLikelihood(corpus) - model.logLikelihood(corpus.limit(0))
+
+
 def mixture_stages(k: int = NUM_TOPICS, max_iter: int = MAX_ITER, seed: int = DEFAULT_SEED) -> list:
     """Pipeline stages from ``tokens`` to the topic mixture ``raw``, for a featurizer."""
     counts = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCAB_CAP)

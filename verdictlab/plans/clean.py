@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from verdictlab.operators.cleaning import CleaningRules, clean_posts
-from verdictlab.sources.schemas import CLEANED_POSTS
+from verdictlab.sources.sinks import replace_table
 
 
-def clean(stored: DataFrame, rules: CleaningRules, out_path: str) -> DataFrame:
-    """Clean ``stored`` (oid, post_id, label, header, content, created_at, ...), write the
-    cleaned table as plain Parquet to the new folder ``out_path`` and return it as read back.
+def clean(stored: DataFrame, rules: CleaningRules, table: str) -> DataFrame:
+    """Clean ``stored`` (oid, post_id, label, header, content, created_at, ...) into ``table``.
 
-    Each run writes a complete table of its own, so any reader of a folder sees every post
-    once. A folder that exists already fails the run and is left as it is.
+    Each run replaces the whole table under its name, so a reader sees the posts of the
+    latest run, each once. Returns the table as read back by its name.
     """
-    clean_posts(stored, rules).write.mode("errorifexists").parquet(out_path)
-    return stored.sparkSession.read.schema(CLEANED_POSTS).parquet(out_path)
+    return replace_table(clean_posts(stored, rules), table)

@@ -5,12 +5,13 @@ count labels, stop once every label has ``quota`` posts) is expressed over the
 whole dump at once:
 
 1. Candidates are first captures of the forum that score enough and fall in the
-   time range, labelled from their latest successful lookup.
-2. A distributed sort numbers the candidates newest first (ties by ``sub_id``)
+   time range, labelled from their latest successful lookup. Their texts are not read.
+2. Counts per day and label show how far back the harvest can reach.
+3. A distributed sort numbers the candidates since then, newest first (ties by ``sub_id``),
    and cuts them into pages of 100; unlabelled candidates take page slots.
-3. Running label counts per page give the first page at which each label reaches
+4. Running label counts per page give the first page at which each label reaches
    the quota; the last of those pages is the cutoff.
-4. Labelled candidates up to the cutoff are appended to the stored posts.
+5. Labelled candidates up to the cutoff get their texts and are appended to the stored posts.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from verdictlab.operators import ingest
 from verdictlab.operators.labels import LabelSet
-from verdictlab.settings import DEFAULT_FORUM, DEFAULT_QUOTA, PAGE_SIZE
+from verdictlab.settings import DEFAULT_FORUM, DEFAULT_QUOTA, PAGE_SIZE, stable
 from verdictlab.sources import sinks
 
 
@@ -53,8 +54,12 @@ def extract_posts(
     posts; all pages if some label never does; none if ``quota <= 0``. Returns the
     harvested posts (post_id, label, header, content, created_at).
     """
-    cands = ingest.candidates(submissions, post_info, labels, forum, start_epoch, end_epoch)
-    pages = ingest.paged(cands.select("sub_id", "created_utc", "label", "title", "selftext"), page_size)
+    columns = ["sub_id", "created_utc", "label", "title"]
+    cands = stable(ingest.candidates(submissions, post_info, labels, forum, start_epoch, end_epoch).select(*columns))
+    if quota <= 0:
+        cands = cands.limit(0)
+    horizon = ingest.harvest_horizon(cands, labels, quota, page_size)
+    pages = ingest.paged(cands if horizon is None else cands.where(F.col("created_utc") >= horizon), page_size)
     progress = ingest.harvest_progress(pages.select("page", "label"), labels)
     cutoff = ingest.quota_cutoff(progress, labels, quota)
     kept = pages.where(F.col("label").isNotNull())
@@ -62,7 +67,7 @@ def extract_posts(
         kept = kept.where(F.col("page") <= F.lit(cutoff))
     if report is not None and cutoff != 0:
         _report_pages(progress, labels, cutoff, report)
-    batch = ingest.project_posts(kept)
+    batch = stable(ingest.project_posts(ingest.with_texts(kept.select(*columns), submissions)))
     if store_path is not None:
         sinks.append_posts(batch, store_path)
     return batch

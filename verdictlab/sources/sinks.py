@@ -1,9 +1,12 @@
-"""Sinks of the stored posts table and the metrics log.
+"""Sinks of the stored posts, the cleaned posts and the metrics log.
 
-The stored posts table is a plain Parquet folder with the stored-post schema (``_id``, the
-five post fields and ``inserted_at``). Appends add files and never de-duplicate. Merges are
-keyed on ``post_id``, are idempotent, and write the merged table to a new folder, so no
-write deletes anything and a reader of the old table is not disturbed.
+The stored posts are plain Parquet folders with the stored-post schema (``_id``, the five post
+fields and ``inserted_at``). Appends add files and never de-duplicate. Merges are keyed on
+``post_id`` and idempotent.
+
+Replacing a table writes the new rows to a folder of their own and then moves the catalog
+view of the table's name there. Nothing is deleted: who began to read the old rows reads
+them to the end, and a run that fails half way leaves the name as it was.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdictlab.settings import work_dir
 from verdictlab.sources.schemas import POST_COLUMNS, STORED_POSTS
 
 OID_HEX_DIGITS = 24
@@ -38,6 +42,24 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_POSTS).parquet(path)
 
 
+def replace_table(rows: DataFrame, name: str) -> DataFrame:
+    """Make ``name`` the table of ``rows``, and return it as read by that name.
+
+    ``name`` may have catalog and schema parts. It is a view of the newest folder; an
+    ordinary table of that name fails the run before anything is written. ``rows`` may come
+    from the table that they replace.
+    """
+    spark = rows.sparkSession
+    quoted = ".".join(f"`{part}`" for part in name.replace("`", "").split("."))
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} is an ordinary table; a replaceable one is a view of its newest folder")
+    path = work_dir(spark, name.replace("`", "").rsplit(".", 1)[-1])
+    rows.write.mode("errorifexists").parquet(path)
+    columns = ", ".join(f"`{c}`" for c in rows.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT {columns} FROM parquet.`{path}`")
+    return spark.table(name)
+
+
 def init_store(stored: DataFrame, path: str) -> None:
     """Write ``stored`` (with the stored-post schema) to the new folder ``path``."""
     stored.select(*STORED_POSTS.fieldNames()).write.mode("errorifexists").parquet(path)
@@ -59,17 +81,16 @@ def append_posts(batch: DataFrame, path: str) -> bool:
         rows.unpersist()
 
 
-def merge_posts(batch: DataFrame, path: str, out_path: str) -> DataFrame:
-    """Merge ``batch`` with the stored posts at ``path`` by ``post_id``, into ``out_path``.
+def merge_posts(batch: DataFrame, table: str) -> DataFrame:
+    """Merge ``batch`` into the stored posts of the replaceable table ``table`` by ``post_id``.
 
     For a post id in the batch the batch values win; a stored row that already holds
     exactly those values keeps its store id and insert time, so merging the same batch
     again changes nothing. A post id only in the store keeps its latest stored row
     (ties: smallest store id). Rows with a null post id are kept as stored. Returns
-    the merged table as read back from the new folder ``out_path``.
+    the merged table as read back by its name.
     """
-    spark = batch.sparkSession
-    store = read_store(spark, path)
+    store = batch.sparkSession.table(table)
     row = F.struct("_id", *POST_COLUMNS, "inserted_at")
     newest_first = F.struct((-F.unix_micros("inserted_at")).alias("t"), F.col("_id.oid").alias("oid"))
     stored = store.where("post_id is not null").groupBy("post_id").agg(F.min_by(row, newest_first).alias("s"))
@@ -84,8 +105,7 @@ def merge_posts(batch: DataFrame, path: str, out_path: str) -> DataFrame:
         *[F.when(keep, F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in POST_COLUMNS],
         F.when(keep, F.col("s.inserted_at")).otherwise(F.current_timestamp()).alias("inserted_at"),
     )
-    init_store(merged.unionByName(store.where("post_id is null")), out_path)
-    return read_store(spark, out_path)
+    return replace_table(merged.unionByName(store.where("post_id is null")), table)
 
 
 def append_metrics_log(metrics: DataFrame, path: str) -> None:
