@@ -1,6 +1,7 @@
 """Laws of the jobs whose values are learned or approximate, on the sf0.01 tables."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -65,15 +66,34 @@ def test_topics_laws(spark, data_dir):
         assert len(r["topics"]) == 15 and min(r["topics"]) >= 0 and math.isclose(sum(r["topics"]), 1.0, abs_tol=1e-6)
 
 
-def test_doc_embedding_is_mean_over_all_tokens(spark, data_dir):
-    docs = jobs.token_documents(spark, data_dir).limit(40).cache()
-    model = embeddings.fit_word_vectors(docs)
-    vectors = {r["term"]: np.array(r["vector"]) for r in embeddings.word_vectors(model).collect()}
-    tokens = {r["oid"]: r["tokens"] for r in docs.collect()}
-    for r in embeddings.doc_embeddings(model, docs).collect():
-        toks = tokens[r["oid"]]
-        expected = np.zeros(100) if not toks else sum((vectors[t] for t in toks if t in vectors), np.zeros(100)) / len(toks)
-        assert np.allclose(r["embedding"], expected, atol=1e-5)
+def test_doc_embedding_is_mean_over_all_tokens(spark):
+    vectors = {"a": np.array([1.0, -2.0]), "b": np.array([0.5, 4.0])}
+    table = spark.createDataFrame([(t, v.tolist()) for t, v in vectors.items()], "term string, vector array<double>")
+    tokens = {"1": ["a", "b", "a", "new"], "2": ["new"], "3": [], "4": ["b"]}
+    docs = spark.createDataFrame(list(tokens.items()), "oid string, tokens array<string>")
+    found = {r["oid"]: r["embedding"] for r in embeddings.doc_embeddings(table, docs, size=2).collect()}
+    for oid, words in tokens.items():
+        expected = sum((vectors[t] for t in words if t in vectors), np.zeros(2)) / max(1, len(words))
+        assert np.allclose(found[oid], expected)
+
+
+@pytest.mark.parametrize("block_words", [100, 7])
+def test_word_vectors_learn_company_in_any_blocks(spark, block_words):
+    # Made-up posts of two circles of ten words that never mix, and a word that is too rare.
+    draw = random.Random(2)
+    posts = [(str(i), draw.choices([f"{'xy'[i % 2]}{n}" for n in range(10)], k=12)) for i in range(120)] + [("rare", ["seldom"] * 4)]
+    docs = spark.createDataFrame(posts, "oid string, tokens array<string>").repartition(3)
+    vectors = {r["term"]: np.array(r["vector"]) for r in embeddings.fit_word_vectors(docs, size=8, block_words=block_words).collect()}
+    assert sorted(vectors) == sorted(f"{c}{n}" for c in "xy" for n in range(10))
+    unit = {t: v / np.linalg.norm(v) for t, v in vectors.items()}
+    likeness = lambda same: np.mean([unit[a] @ unit[b] for a in unit for b in unit if a < b and (a[0] == b[0]) == same])
+    assert np.isfinite(list(vectors.values())).all() and likeness(True) > likeness(False) + 0.5
+
+
+def test_word_pairs_within_the_window(spark):
+    docs = spark.createDataFrame([("1", ["a", "b", "a", "c"]), ("2", ["a"]), ("3", [])], "oid string, tokens array<string>")
+    found = {(r["word"], r["context"]): r["n"] for r in embeddings.word_pairs(docs, window=2).collect()}
+    assert found == {("a", "b"): 2, ("b", "a"): 2, ("a", "a"): 2, ("b", "c"): 1, ("c", "b"): 1, ("a", "c"): 1, ("c", "a"): 1}
 
 
 def test_train_needs_parts_and_enough_rows(spark, data_dir):

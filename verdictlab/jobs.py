@@ -470,17 +470,15 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- embeddings
 
 
-def _word_vector_model(spark: SparkSession, data_dir: str):
-    train = _split(spark, data_dir).where(F.col("split") == "train")
-    return embeddings.fit_word_vectors(train)
-
-
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return embeddings.word_vectors(_word_vector_model(spark, data_dir))
+    """Skip-gram vectors of the words of the training posts."""
+    return embeddings.fit_word_vectors(_split(spark, data_dir).where(F.col("split") == "train"))
 
 
 def doc_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return embeddings.doc_embeddings(_word_vector_model(spark, data_dir), token_documents(spark, data_dir))
+    docs = stable(_split(spark, data_dir))
+    vectors = embeddings.fit_word_vectors(docs.where(F.col("split") == "train"))
+    return embeddings.doc_embeddings(vectors, docs)
 
 
 # ---------------------------------------------------------------- naive Bayes (DataFrame form)
