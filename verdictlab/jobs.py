@@ -18,6 +18,7 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdictlab.functions.calendar import epoch_month
 from verdictlab.operators import (
     classifiers,
     cleaning,
@@ -522,6 +523,27 @@ def compare_fault_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.compare_fault_grouping(stable(_split(spark, data_dir)), at_fault)
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out metrics of naive Bayes as its training set grows."""
+    columns = ["share", "n_train", "n_test", "f1", "accuracy", "precision", "recall"]
+    return effects.learning_curve(stable(_split(spark, data_dir))).select(columns)
+
+
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each month's verdicts would have been predicted from earlier posts."""
+    month = epoch_month(F.col("created_at")).alias("month")
+    docs = features.document_tokens(cleaned(spark, data_dir), label_set(spark, data_dir), month)
+    columns = ["month", "n_train", "n_test", "f1", "accuracy", "precision", "recall"]
+    return effects.backtest_by_month(stable(docs)).select(columns)
+
+
+def misleading_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that did most to mislead naive Bayes on the held-out posts."""
+    model, test = _nb_model(spark, data_dir)
+    counts = stable(features.term_counts(test, ("label_id",), keep_empty=True))
+    return effects.misleading_words(naive_bayes.predict(counts, model), counts, model)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(naive_bayes_predict(spark, data_dir))
 

@@ -41,8 +41,8 @@ def post_tokens() -> Column:
     return F.concat(tx.split_tokens(F.col("header")), tx.split_tokens(F.col("content")))
 
 
-def document_tokens(cleaned: DataFrame, labels: LabelSet) -> DataFrame:
-    """One row per cleaned post: oid, key, label_id and tokens.
+def document_tokens(cleaned: DataFrame, labels: LabelSet, *more: Column) -> DataFrame:
+    """One row per cleaned post: oid, key, label_id, tokens and any ``more`` columns.
 
     tokens are the header split on single spaces followed by the content split on
     single spaces, empty tokens dropped. ``key`` (post id, or store id when null) is
@@ -53,6 +53,7 @@ def document_tokens(cleaned: DataFrame, labels: LabelSet) -> DataFrame:
         post_key(F.col("post_id"), F.col("oid")).alias("key"),
         labels.id_or_fail(F.col("label")).alias("label_id"),
         post_tokens().alias("tokens"),
+        *more,
     )
 
 

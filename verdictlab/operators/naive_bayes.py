@@ -110,6 +110,47 @@ def _log(x: float) -> float:
     return math.log(x) if x > 0 else float("-inf")
 
 
+def label_sums(counts: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """(fold, term, s<label>...): the summed counts of each term in the training rows of each fold's model."""
+    sums = [F.sum(F.when(F.col("label_id") == c, F.col("count")).otherwise(F.lit(0))).cast("double").alias(f"s{c}") for c in labels]
+    return counts.groupBy("fold", "term").agg(*sums)
+
+
+def predict_by_fold(
+    sums: DataFrame, sizes: dict[int, dict[int, int]], held_out: DataFrame, smoothings: Sequence[float] = (1.0,)
+) -> DataFrame:
+    """(fold, oid, label_id, setting, prediction): every fold's rows judged by a model of its own.
+
+    ``sums`` (fold, term, s<label>...) holds each model's terms and is read twice. ``sizes`` gives
+    each model's training rows by label, and ``held_out`` (oid, label_id, fold, term, count) what
+    to judge, a row without a term for each document included. ``setting`` numbers the smoothings.
+
+    A model is one row per term with a weight per smoothing and label, so a term of a post
+    meets one row, and a post's scores under all smoothings come from one aggregation.
+    """
+    labels = sorted({c for n in sizes.values() for c in n})
+    grid = [(i, c) for i in range(len(smoothings)) for c in labels]
+    totals = {r["fold"]: r for r in sums.groupBy("fold").agg(F.count(F.lit(1)).alias("terms"), *[F.sum(f"s{c}").alias(f"s{c}") for c in labels]).collect()}
+
+    # A row per fold: figures that depend on the fold and not on the term.
+    figures = []
+    for fold, n in sizes.items():
+        rows, present = sum(n.values()), sum(x > 0 for x in n.values())
+        prior = [_log((n[c] + smoothings[i]) / (rows + present * smoothings[i])) if n.get(c) else None for i, c in grid]
+        size = [_log(totals[fold][f"s{c}"] + totals[fold]["terms"] * smoothings[i]) if fold in totals else 0.0 for i, c in grid]
+        figures.append((fold, prior, [x if math.isfinite(x) else 0.0 for x in size]))
+    figures = F.broadcast(sums.sparkSession.createDataFrame(figures, "fold int, prior array<double>, size array<double>"))
+
+    weights = [(_safe_log(F.col(f"s{c}") + F.lit(float(smoothings[i]))) - F.col("size")[at]).alias(f"w{at}") for at, (i, c) in enumerate(grid)]
+    model = sums.join(figures, "fold").select("fold", "term", *weights)
+    scores = [F.coalesce(F.sum(F.col("count") * F.col(f"w{at}")), F.lit(0.0)).alias(f"w{at}") for at in range(len(grid))]
+    scored = held_out.join(model, ["fold", "term"], "left").groupBy("oid", "label_id", "fold").agg(*scores).join(figures, "fold")
+    # Labels that a model never saw have no prior, and array_max passes over nulls.
+    score = lambda at, c: F.when(F.col("prior")[at].isNotNull(), F.struct((F.col("prior")[at] + F.col(f"w{at}")).alias("score"), F.lit(-c).alias("neg_c")))
+    best = [F.array_max(F.array(*[score(at, c) for at, (j, c) in enumerate(grid) if j == i])).getField("neg_c") for i in range(len(smoothings))]
+    return scored.select("fold", "oid", "label_id", F.posexplode(F.array(*[-b for b in best])).alias("setting", "prediction"))
+
+
 def cross_validate_smoothing(
     counts: DataFrame,
     docs: DataFrame,
@@ -120,9 +161,8 @@ def cross_validate_smoothing(
     """k-fold grid search of the smoothing on weighted F1, all fits in one plan.
 
     ``docs`` holds (oid, label_id, fold) and ``counts`` (oid, label_id, fold, term, count). The
-    counts are summed once per term, with a sum per fold and label. A fold's model is one row
-    per term with a weight per smoothing and label, so a term of a held-out post meets one row,
-    and a post's scores under all smoothings come from one aggregation.
+    counts are summed once per term, with a sum per fold and label, from which every
+    held-out fold's model takes those of the other folds.
 
     Held-out terms that the other folds lack are ignored, unless the vocabulary is
     ``fixed``: then it holds all terms. Returns (smoothing, mean_f1, best); ties in mean F1
@@ -140,28 +180,10 @@ def cross_validate_smoothing(
     models = F.array(*[F.struct(F.lit(h).alias("fold"), *[outside(h, c) for c in labels]) for h in range(k)])
     sums = by_term.select("term", F.inline(models)).persist(StorageLevel.MEMORY_AND_DISK)
     seen = sum((F.col(f"s{c}") for c in labels), F.lit(0.0)) > 0
-    known = F.lit(True) if fixed_vocabulary else seen
-    totals = {r["fold"]: r for r in sums.groupBy("fold").agg(F.count_if(known).alias("terms"), *[F.sum(f"s{c}").alias(f"s{c}") for c in labels]).collect()}
-
-    # A row per held-out fold: figures that depend on the fold and not on the term.
-    figures, grid = [], [(i, c) for i in range(len(smoothings)) for c in labels]
-    for h in range(k):
-        n = {c: sum(sizes.get((f, c), 0) for f in range(k) if f != h) for c in labels}
-        rows, present = sum(n.values()), sum(x > 0 for x in n.values())
-        prior = [_log((n[c] + smoothings[i]) / (rows + present * smoothings[i])) if n[c] else None for i, c in grid]
-        size = [_log(totals[h][f"s{c}"] + totals[h]["terms"] * smoothings[i]) if h in totals else 0.0 for i, c in grid]
-        figures.append((h, prior, [x if math.isfinite(x) else 0.0 for x in size]))
-    figures = F.broadcast(spark.createDataFrame(figures, "fold int, prior array<double>, size array<double>"))
+    others = {h: {c: sum(sizes.get((f, c), 0) for f in range(k) if f != h) for c in labels} for h in range(k)}
 
-    weights = [(_safe_log(F.col(f"s{c}") + F.lit(smoothings[i])) - F.col("size")[at]).alias(f"w{at}") for at, (i, c) in enumerate(grid)]
-    model = sums.where(known).join(figures, "fold").select("fold", "term", *weights)
     held_out = with_every_document(counts.select("oid", "label_id", "fold", "term", "count"), docs)
-    scores = [F.coalesce(F.sum(F.col("count") * F.col(f"w{at}")), F.lit(0.0)).alias(f"w{at}") for at in range(len(grid))]
-    scored = held_out.join(model, ["fold", "term"], "left").groupBy("oid", "label_id", "fold").agg(*scores).join(figures, "fold")
-    # Labels that the other folds lack have no prior, and array_max passes over nulls.
-    score = lambda at, c: F.when(F.col("prior")[at].isNotNull(), F.struct((F.col("prior")[at] + F.col(f"w{at}")).alias("score"), F.lit(-c).alias("neg_c")))
-    best = [F.array_max(F.array(*[score(at, c) for at, (j, c) in enumerate(grid) if j == i])).getField("neg_c") for i in range(len(smoothings))]
-    predicted = scored.select("fold", "label_id", F.posexplode(F.array(*[-b for b in best])).alias("setting", "prediction"))
+    predicted = predict_by_fold(sums if fixed_vocabulary else sums.where(seen), others, held_out, smoothings)
     confusion = predicted.groupBy("fold", "setting", "label_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
     mean = metrics_from_confusion(confusion, ["fold", "setting"]).groupBy("setting").agg((F.sum("f1") / F.lit(k)).alias("mean_f1"))
     found = {r["setting"]: r["mean_f1"] for r in mean.collect()}

@@ -9,12 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdictlab.functions.hashing import SAMPLE_SALT, uniform
 from verdictlab.operators import features, naive_bayes, sampling
 from verdictlab.operators.labels import LabelSet
-from verdictlab.operators.metrics import classification_metrics
+from verdictlab.operators.metrics import classification_metrics, metrics_from_confusion
+from verdictlab.settings import DEFAULT_SEED, stable
+
+CURVE_SALT = "curve"
+SHARES = (0.1, 0.2, 0.4, 0.6, 0.8, 1.0)
 
 
 def _predicted(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -72,3 +77,83 @@ def compare_fault_grouping(split: DataFrame, fault_ids: Sequence[int]) -> DataFr
         for model, (rows, predicted) in predictions.items()
     ]
     return reduce(DataFrame.unionByName, reports)
+
+
+def _report_by_fold(training: DataFrame, models: DataFrame, held_out: DataFrame) -> DataFrame:
+    """(fold, n_train, n_test, f1, accuracy, precision, recall) of a model per row of ``models``.
+
+    ``training`` and ``held_out`` hold oid, label_id, fold and tokens. A post trains each of the
+    models that it is listed with in ``training``, and is judged by that of its fold in ``held_out``.
+    """
+    rows = stable(training.groupBy("fold", "label_id").agg(F.count(F.lit(1)).alias("n")))
+    sizes: dict[int, dict[int, int]] = {}
+    for r in rows.collect():
+        sizes.setdefault(r["fold"], {})[r["label_id"]] = r["n"]
+    trained = models.join(rows.groupBy("fold").agg(F.sum("n").alias("n_train")), "fold", "left")
+    tested = trained.join(held_out.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test")), "fold", "left").fillna(0, ["n_train", "n_test"])
+    metrics = ["f1", "accuracy", "precision", "recall"]
+    if not sizes:
+        return tested.select("*", *[F.lit(None).cast("double").alias(m) for m in metrics])
+    words = training.select("label_id", "fold", F.explode("tokens").alias("term"), F.lit(1).alias("count"))
+    sums = stable(naive_bayes.label_sums(words, sorted({c for n in sizes.values() for c in n})))
+    counts = features.term_counts(held_out, ("label_id", "fold"), keep_empty=True)
+    predicted = naive_bayes.predict_by_fold(sums, sizes, counts).where(F.col("prediction").isNotNull())
+    confusion = predicted.groupBy("fold", "label_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    return tested.join(metrics_from_confusion(confusion, ["fold"]).select("fold", *metrics), "fold", "left")
+
+
+def learning_curve(split: DataFrame, shares: Sequence[float] = SHARES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Held-out metrics of models trained on growing shares of the balanced training posts.
+
+    Each post draws a number once, so a larger share keeps the posts of every smaller one. Metrics
+    are null where nothing is left to train on or to judge.
+    """
+    folds = F.array(*[F.struct(F.lit(i).alias("fold"), F.lit(float(s)).alias("share")) for i, s in enumerate(shares)])
+    columns = ["oid", "label_id", "tokens"]
+    drawn = _balanced(split.where("split = 'train'")).select(*columns, uniform(CURVE_SALT, F.col("key"), seed).alias("drawn"), F.inline(folds))
+    held_out = split.where("split = 'test'").select(*columns, F.inline(folds))
+    models = split.sparkSession.createDataFrame(list(enumerate(map(float, shares))), "fold int, share double")
+    return _report_by_fold(drawn.where(F.col("drawn") < F.col("share")), models, held_out).drop("fold")
+
+
+def backtest_by_month(docs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well each month's verdicts are predicted by a model of all earlier months.
+
+    ``docs`` holds oid, key, label_id, tokens and month ('YYYY-MM'). Before each month the earlier
+    posts are balanced anew, so a post can be left out of one model and be part of a later one.
+    The first month has nothing before it and gives no row.
+    """
+    spark, by_month = docs.sparkSession, {}
+    for r in docs.groupBy("month", "label_id").agg(F.count(F.lit(1)).alias("n")).collect():
+        by_month.setdefault(r["month"], {})[r["label_id"]] = r["n"]
+    months, earlier, fractions = sorted(by_month), {}, []
+    for fold, month in enumerate(months):
+        fractions += [(fold, label, min(earlier.values()) / n) for label, n in earlier.items()]
+        for label, n in by_month[month].items():
+            earlier[label] = earlier.get(label, 0) + n
+    # A row per month and label at most.
+    numbers = F.broadcast(spark.createDataFrame(list(enumerate(months)), "fold int, month string"))
+    chances = F.broadcast(spark.createDataFrame(fractions, "fold int, label_id int, fraction double"))
+    rows = docs.join(numbers.withColumnRenamed("fold", "own"), "month").withColumn("drawn", uniform(SAMPLE_SALT, F.col("key"), seed))
+    training = rows.join(chances, "label_id").where((F.col("own") < F.col("fold")) & (F.col("drawn") < F.col("fraction")))
+    held_out = rows.select("oid", "label_id", "tokens", F.col("own").alias("fold"))
+    columns = ["oid", "label_id", "fold", "tokens"]
+    return _report_by_fold(training.select(columns), numbers.where("fold > 0"), held_out.select(columns).where("fold > 0")).drop("fold")
+
+
+def misleading_words(predicted: DataFrame, counts: DataFrame, model: DataFrame, n: int = 20) -> DataFrame:
+    """The words that did most to mislead ``model``, for each pair of true and predicted label.
+
+    ``predicted`` holds (oid, label_id, prediction) and ``counts`` (oid, term, count) of the same
+    posts. In a misjudged post a word pushes towards the prediction by its count times the
+    difference of its two weights. Posts whose label the model doesn't know are left out. Returns
+    (label_id, prediction, rank, term, n_posts, push), pushes of 0 or less left out.
+    """
+    weights = model.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("label_id", "log_theta"))).alias("weights"))
+    wrong = predicted.where(F.col("label_id") != F.col("prediction"))
+    pushed = F.col("count") * (F.try_element_at("weights", F.col("prediction")) - F.try_element_at("weights", F.col("label_id")))
+    words = counts.select("oid", "term", "count").join(wrong, "oid").join(weights, "term")
+    sums = words.groupBy("label_id", "prediction", "term").agg(F.count(F.lit(1)).alias("n_posts"), F.round(F.sum(pushed), 6).alias("push"))
+    order = Window.partitionBy("label_id", "prediction").orderBy(F.desc("push"), "term")
+    ranked = sums.where(F.col("push") > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("label_id", "prediction", "rank", "term", "n_posts", "push")
