@@ -1,5 +1,7 @@
 """Cleaning rules on small made-up posts."""
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from verdictlab.functions import text as tx
@@ -99,10 +101,11 @@ def test_stop_words_are_removed_case_sensitively(spark):
     assert got == {"o1": ["I", "dog"], "o2": []}
 
 
-def test_two_cleans_give_two_plain_tables(spark, scratch_dir):
-    for run in ("first", "second"):
-        clean.clean(_posts(spark, ["x", None, "Hello there"]), _rules(spark), f"{scratch_dir}/{run}")
-        assert spark.read.parquet(f"{scratch_dir}/{run}").count() == 3
+def test_two_cleans_give_one_table(spark):
+    table = f"cleaned_{uuid.uuid4().hex}"
+    for texts in (["x", None, "Hello there"], ["x", None]):
+        assert clean.clean(_posts(spark, texts), _rules(spark), table).count() == len(texts)
+        assert spark.table(table).count() == len(texts)
 
 
 def test_stacked_clitics_are_removed_together(spark):

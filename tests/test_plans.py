@@ -4,6 +4,8 @@ partial top-k, and no extra shuffle for the ingest join."""
 import pytest
 
 from verdictlab import jobs
+from verdictlab.operators import cleaning, ingest
+from verdictlab.sources import tables
 
 
 def _plan(df) -> str:
@@ -51,3 +53,21 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     )
     assert "EqualTo(http_status,200)" in text and "StringStartsWith(fullname,t3_)" in text
     assert "ReadSchema: struct<sub_id:string,created_utc:bigint,retrieved_at:timestamp,score:bigint,selftext:string>" in text
+
+
+def test_first_page_reads_submissions_once_and_no_text(spark, data_dir):
+    plan = _plan(jobs.newest_before(spark, data_dir))
+    assert plan.count("Scan parquet") - plan.count("post_info") <= 1 and "selftext" not in plan
+
+
+def test_harvest_candidates_carry_no_text(spark, data_dir):
+    labels = jobs.label_set(spark, data_dir)
+    sources = [tables.load(spark, data_dir, name) for name in ("submissions", "post_info")]
+    assert "selftext" not in _plan(ingest.candidates(*sources, labels))
+
+
+def test_lemmas_without_a_lexicon_hold_no_word_list(spark):
+    words = spark.createDataFrame([("dogs",), ("dog",), ("buses",), ("bus",), ("women",), ("glass",), ("as",)], "word string")
+    lemmas = cleaning.own_lemmas(words)
+    assert {tuple(r) for r in lemmas.collect()} == {("dogs", "dog"), ("buses", "bus")}
+    assert " IN (" not in _plan(lemmas) and "INSET" not in _plan(lemmas)
