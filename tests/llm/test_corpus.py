@@ -121,14 +121,18 @@ def test_token_counts_match_every_split():
         assert n == best(word)[1]
 
 
-def test_nearest_neighbours_are_exact(spark):
+@pytest.mark.parametrize("length", [1.0, 1e-7, 1e9])
+def test_nearest_neighbours_are_exact(spark, length):
     numbers = np.random.default_rng(1).standard_normal((300, 8)).round(2)
     numbers[5] = numbers[6] = numbers[7]
+    numbers[40:60] *= 1e-5
+    numbers = numbers * length
     rows = [(i, v.tolist()) for i, v in enumerate(numbers)] + [(300, None), (301, [0.0] * 8), (302, [None] * 8), (303, [float("nan")] * 8)]
     found = hilbert_search.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5)
     got = {}
     for r in found.orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
+        assert r.score == pytest.approx(numbers[r.query_id] @ numbers[r.vec_id], rel=1e-9)
     for i in range(0, 300, 20):
         scores = (numbers * numbers[i]).sum(axis=1)
         assert got[i] == [j for j in np.lexsort((np.arange(300), -scores)) if j != i][:5]

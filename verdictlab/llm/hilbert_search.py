@@ -12,6 +12,7 @@ result is exact. Queries meet blocks in bounded groups of both.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,7 +83,9 @@ def _curve_keys(size: int, seed: int):
 
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, least: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each query, its k nearest of the vectors but itself: ties to the smaller id, none below ``least``."""
-    scores = np.round(queries @ vectors.T, DECIMALS)
+    # Rounding evens out what the order of additions changes, whatever the query's length.
+    unit = np.exp2(np.frexp(np.abs(queries).max(axis=1, initial=0.0))[1])[:, None]
+    scores = np.round((queries / unit) @ vectors.T, DECIMALS) * unit
     scores[query_ids[:, None] == ids[None, :]] = -np.inf
     for i, row in enumerate(scores):
         bar = -np.inf if len(row) <= k else np.partition(row, len(row) - k)[len(row) - k]
@@ -159,9 +162,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, key: st
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.coalesce(queries, F.lit(False)).alias("is_query"), F.col(vector).cast("array<double>").alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & fine)
-    usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    largest = F.max(F.array_max(F.transform("vector", F.abs)))
+    usual = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), largest.alias("largest")).orderBy(F.desc("n"), "size").first()
     size = usual.size if usual else 1
-    rows = rows.where(F.size("vector") == size).groupBy("vec_id").agg(F.max("is_query").alias("is_query"), F.min("vector").alias("vector"))
+    # All numbers are brought near 1 by a power of two, which changes no digit of a score.
+    unit = 2.0 ** math.frexp(usual.largest)[1] if usual else 1.0
+    rows = rows.where(F.size("vector") == size).withColumn("vector", F.transform("vector", lambda x: x / unit)).groupBy("vec_id").agg(F.max("is_query").alias("is_query"), F.min("vector").alias("vector"))
     placed = stored(rows.mapInArrow(_curve_keys(size, seed), "curve int, place long, vec_id long, is_query boolean, vector array<double>"), "curves")
     ordered = placed.repartitionByRange("curve", "place", "vec_id").sortWithinPartitions("curve", "place", "vec_id")
     near = stored(_nearest(ordered.mapInArrow(_search_windows(size, k), _FOUND), k), "near")
@@ -177,4 +183,5 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, key: st
     asks = first.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).join(bars, "query_id", "left").fillna(float("-inf"), ["least"])
     asks = asks.withColumn("least", F.col("least") - 10.0**-DECIMALS).withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int")).withColumn("part", every(parts))
     more = asks.groupBy("part", "group").cogroup(blocks.groupBy("part", "group")).applyInPandas(_scan_blocks(size, k), _FOUND)
-    return _nearest(near.select("query_id", "vec_id", "score").unionByName(more), k).select("query_id", "rank", "vec_id", "score")
+    found = _nearest(near.select("query_id", "vec_id", "score").unionByName(more), k)
+    return found.select("query_id", "rank", "vec_id", (F.col("score") * unit * unit).alias("score"))
