@@ -103,18 +103,6 @@ POSTS = T.StructType(
     ]
 )
 
-# Cleaned posts: the same fields, text replaced by space-joined lemmas.
-CLEANED_POSTS = T.StructType(
-    [
-        T.StructField("oid", T.StringType()),
-        T.StructField("post_id", T.StringType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("header", T.StringType()),
-        T.StructField("content", T.StringType()),
-        T.StructField("created_at", T.LongType()),
-    ]
-)
-
 TABLES = {
     "submissions": SUBMISSIONS,
     "post_info": POST_INFO,

@@ -86,7 +86,6 @@ def ingested_posts(
 # What a post's state holds: whether its first capture was seen, and what is known of the post
 # while it waits. Once the post is stored or turned down, only the flag is left.
 WAITING_SCHEMA = "seen boolean, created_at long, content string, label string, header string"
-POST_EVENTS = "post_id string, at timestamp, is_post boolean, created_at long, content string, label string, header string"
 LATE_POSTS = "post_id string, label string, header string, content string, created_at long"
 
 
