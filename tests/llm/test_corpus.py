@@ -64,6 +64,29 @@ def test_shingle_join(docs):
         assert (r.n_shingles, r.component_id) == (len(dict(rows)[r.doc_id]), label[r.doc_id])
 
 
+def test_groups_keep_every_possible_link(monkeypatch):
+    """Groups cut anywhere by batches, and larger than a leaf, hold together all sets that may be linked."""
+    monkeypatch.setattr(shingle_join, "LEAF", 12)
+    draw = np.random.default_rng(4)
+    sizes = [1, 2, 2, 3, 5, 9, 12, 13, 40, 2]
+    base = draw.integers(0, 9, (4, shingle_join.GROUPS))
+    counts = [base[draw.integers(0, 4)] + (draw.random(shingle_join.GROUPS) < 0.2) for _ in range(sum(sizes))]
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    columns = [pa.array(groups), pa.array(range(len(groups))), pa.array([int(c.sum()) for c in counts]), pa.array([c.astype(np.uint8).tobytes() for c in counts])]
+    whole = pa.RecordBatch.from_arrays(columns, ["group", "shingle_set", "n", "counts"])
+    for step in (1, 7, 100):
+        head = {i: i for i in range(len(groups))}
+        for links in shingle_join._tree_links(85)(whole.slice(i, step) for i in range(0, len(groups), step)):
+            for a, b in zip(links.column(0).to_pylist(), links.column(1).to_pylist()):
+                head = {i: head[b] if h == head[a] else h for i, h in head.items()}
+        for a in range(len(groups)):
+            for b in np.flatnonzero(groups == groups[a]):
+                shared = np.minimum(counts[a], counts[b]).sum()
+                if 100 * shared >= 85 * (counts[a].sum() + counts[b].sum() - shared):
+                    assert head[a] == head[b]
+        assert len({head[i] for i in np.flatnonzero(groups == 6)}) > 1
+
+
 def test_one_row_of_similar_ones_stays_without_unique_ids(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in ("reed", "moss", "oak"))
     rows = [(1, one), (1, one), (None, two), (None, two), (3, three), (2, three), (1, "")]

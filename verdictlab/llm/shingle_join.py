@@ -7,29 +7,33 @@ reach the threshold are verified on the shingles themselves.
 
 The trees are kept small by what any linked pair must share. At the threshold, two sets differ
 in so few shingles that some groups hold the same shingles in both. Each text names its
-fullest groups, one more than can differ, and texts that share a named group fall into one
-tree. Equal sets are one point, however many texts have them. Large trees are cut into
+rarest groups, one more than can differ, and texts that share a named group fall into one
+tree if their points allow a link. Equal sets are one point, however many texts have them. Large trees are cut into
 leaves, and each pair of leaves is a task of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdictlab.functions.ranking import positions
 from verdictlab.llm.components import connected_components
 from verdictlab.llm.tables import stored
 from verdictlab.llm.words import coded_slices
 
 #: Coordinates of a point, and points in a leaf.
-GROUPS, LEAF = 32, 256
+GROUPS, LEAF = 64, 256
 #: Sets with fewer shingles name single shingles instead of groups.
 SMALL = 64
+#: Slots in which groups are counted (as a power of two), and slots that one task adds up.
+SLOT_BITS, BLOCK = 22, 1 << 16
 #: Small trees that are verified in one call.
 TREES_AT_ONCE = 200
 
@@ -64,70 +68,178 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield short
 
 
-def named_groups(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the groups that a set names, of which any linked set names one too.
-
-    A set linked to one of n shingles differs from it in at most ``(100 - percent) * n / percent``;
-    that many groups and one more, in an order that all sets share, cannot all differ. Sets of
-    like sizes use the same number of groups; one near the next size class names groups in both.
-    """
+def _groups(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hash and size of each group of a set's shingles, once for each size class that linked sets can share."""
     n = len(shingles)
-    if not n:
-        return shingles
-    most = (100 - percent) * n // percent
-    named = []
-    for level in range(n.bit_length() - 1, (100 * n // percent).bit_length()):
+    for level in range(n.bit_length() - 1, (100 * n // percent).bit_length()) if n else ():
         if 1 << level < SMALL:
-            size, group = np.ones(n, np.int64), _mix(shingles + np.uint64(level))
+            yield _mix(shingles + np.uint64(level)), np.ones(n, np.int64)
         else:
             count = (1 << level) >> (percent >= 84)
             part = (shingles >> np.uint64(20)) % np.uint64(count)
             order = np.argsort(part, kind="stable")
             part, own = part[order], _mix(shingles[order])
             first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            size = np.diff(np.append(first, n))
-            group = _mix(np.add.reduceat(own, first) + part[first] * _MORE + np.uint64(level))
-        named.append(group[np.lexsort((group, -size))[: most + 1]])
-    return np.unique(np.concatenate(named))
+            yield _mix(np.add.reduceat(own, first) + part[first] * _MORE + np.uint64(level)), np.diff(np.append(first, n))
+
+
+def _slots(groups: np.ndarray) -> np.ndarray:
+    return (groups >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _count_groups(words: int, percent: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.uint32)
+        for batch in batches:
+            found = [_slots(g) for shingles in shingle_sets(batch.column(0), words) for g, _ in _groups(shingles, percent)]
+            if found:
+                slots, often = np.unique(np.concatenate(found), return_counts=True)
+                counts[slots] += often.astype(np.uint32)
+        blocks = counts.reshape(-1, BLOCK)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"])
+
+    return count
 
 
-def _describe(words: int, percent: int):
+def _rank_block(blocks: pd.DataFrame) -> pd.DataFrame:
+    total = np.zeros(BLOCK)
+    for counts in blocks.counts:
+        total += np.frombuffer(counts, np.uint32)
+    ranks = np.log2(np.maximum(1, total / (2 * total.mean() + 4))).astype(np.uint8)
+    return pd.DataFrame({"block": [blocks.block.iloc[0]], "ranks": [ranks.tobytes()]})
+
+
+def group_ranks(texts: DataFrame, words: int, percent: int) -> np.ndarray:
+    """How common the groups of each hash slot are: 0, or doublings beyond what chance puts there.
+
+    The table has a fixed size. It only sets the order in which groups are named, so groups
+    that share a slot cost time at most.
+    """
+    counts = texts.mapInArrow(_count_groups(words, percent), "block int, counts binary")
+    ranks = np.zeros(((1 << SLOT_BITS) // BLOCK, BLOCK), np.uint8)
+    for row in counts.groupBy("block").applyInPandas(_rank_block, "block int, ranks binary").collect():
+        ranks[row.block] = np.frombuffer(row.ranks, np.uint8)
+    return ranks.ravel()
+
+
+def named_groups(shingles: np.ndarray, percent: int, ranks: np.ndarray) -> np.ndarray:
+    """Hashes of the groups that a set names, of which any linked set names one too.
+
+    A set linked to one of n shingles differs from it in at most ``(100 - percent) * n / percent``;
+    that many groups and one more, in an order that all sets share, cannot all differ. Sets of
+    like sizes use the same number of groups; one near the next size class names groups in both.
+    Rare groups come first, so that a passage in many texts brings few of them together.
+    """
+    most = (100 - percent) * len(shingles) // percent
+    named = [group[np.lexsort((group, -size, ranks[_slots(group)]))[: most + 1]] for group, size in _groups(shingles, percent)]
+    return np.unique(np.concatenate(named)) if named else shingles
+
+
+def _counts(shingles: np.ndarray) -> np.ndarray:
+    return np.bincount((shingles >> np.uint64(7)).astype(np.int64) % GROUPS, minlength=GROUPS)
+
+
+def _describe(words: int, percent: int, ranks: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, groups = [], []
+            rows, groups, counts = [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 whole = int(np.bitwise_xor.reduce(_mix(shingles)).astype(np.int64)) if len(shingles) else 0
                 rows.append((len(shingles), whole))
-                groups.append(named_groups(shingles, percent).astype(np.int64))
+                groups.append(named_groups(shingles, percent, ranks).astype(np.int64))
+                counts.append(np.minimum(_counts(shingles), 255).astype(np.uint8).tobytes())
             n, whole = np.array(rows, np.int64).reshape(-1, 2).T
             ends = np.concatenate([[0], np.cumsum([len(g) for g in groups])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*groups, np.zeros(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n), pa.array(whole), lists], ["key", "text_hash", "n", "shingle_set", "named"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n), pa.array(whole), lists, pa.array(counts, pa.binary())], ["key", "text_hash", "n", "shingle_set", "named", "counts"])
 
     return describe
 
 
-def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by group and set: a link from each set to the first of its group."""
-    group, first = None, None
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by group and set: the different sets of each group that more than one names."""
+    group, head, last = None, 0, 0
     for batch in batches:
         groups, sets = (c.to_numpy() for c in batch.columns)
         if not len(groups):
             continue
         new = np.append(groups[0] != group, groups[1:] != groups[:-1])
-        starts = np.flatnonzero(new)
-        run = np.cumsum(new) - 1
-        heads = np.where(run >= 0, sets[starts[np.maximum(run, 0)]] if len(starts) else 0, first if first is not None else 0)
-        group, first = groups[-1], heads[-1]
-        links = np.unique(np.stack([sets, heads], axis=1)[sets != heads], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+        starts, run = np.flatnonzero(new), np.cumsum(new) - 1
+        heads = np.where(run >= 0, sets[starts[np.maximum(run, 0)]] if len(starts) else 0, head)
+        before = np.append(last, sets[:-1])
+        other = (sets != heads) & (sets != before)
+        second = other & (before == heads)
+        group, head, last = groups[-1], heads[-1], sets[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(groups[other], groups[second])), pa.array(np.append(sets[other], heads[second]))], ["group", "shingle_set"])
+
+
+def _in_reach(n: np.ndarray, counts: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the counts of the sets a and b allow a link; full counters allow any."""
+    reach = np.minimum(counts[a], counts[b]).sum(axis=-1, dtype=np.int64)
+    reach = np.where((counts[a] == 255).any(axis=-1) & (counts[b] == 255).any(axis=-1), np.minimum(n[a], n[b]), reach)
+    return 100 * reach >= percent * (n[a] + n[b] - reach)
+
+
+def _components(linked: np.ndarray) -> np.ndarray:
+    """The least index that each index of a symmetric link matrix reaches."""
+    label = np.arange(len(linked))
+    while True:
+        least = np.minimum(label, np.where(linked, label[None, :], len(linked)).min(axis=1))
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _tree_links(percent: int):
+    """From points sorted by group: links that hold together the sets of a group that may be linked.
+
+    A group of more points than a leaf takes stays together as it is.
+    """
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest, wide = None, None
+        for batch in chain((x for x in batches if x.num_rows), [None]):
+            if batch is not None:
+                columns = [c.to_numpy() for c in batch.columns[:3]]
+                columns.append(np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, GROUPS))
+                rest = columns if rest is None else [np.concatenate(x) for x in zip(rest, columns)]
+            if rest is None:
+                return
+            group, sets, n, counts = rest
+            starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            sizes = np.diff(np.append(starts, len(group)))
+            done = len(starts) - (batch is not None)
+            twos = starts[:done][sizes[:done] == 2]
+            twos = twos[(group[twos] == wide) | _in_reach(n, counts, twos, twos + 1, percent)]
+            a, b = [sets[twos + 1]], [sets[twos]]
+            for start, size in zip(starts.tolist(), sizes.tolist()):
+                own = np.arange(start, start + size)
+                if size > LEAF or size > 2 and group[start] == wide:
+                    heads = np.full(size, start)
+                elif size > 2 and start < (starts[done] if done < len(starts) else len(group)):
+                    heads = start + _components(_in_reach(n, counts, own[:, None], own[None, :], percent))
+                else:
+                    continue
+                a.append(sets[own])
+                b.append(sets[heads])
+            if done < len(starts):
+                last = slice(starts[-1], None)
+                if sizes[-1] > LEAF:
+                    wide, last = group[-1], slice(starts[-1], starts[-1] + 1)
+                rest = [x[last] for x in rest]
+            found = np.stack([np.concatenate(a), np.concatenate(b)], axis=1)
+            found = np.unique(found[found[:, 0] != found[:, 1]], axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    return links
 
 
 def _points(words: int):
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), words))
-            counts = [np.bincount((s >> np.uint64(7)).astype(np.int64) % GROUPS, minlength=GROUPS).astype(np.int32) for s in sets]
+            counts = [_counts(s).astype(np.int32) for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))], ["shingle_set", "shingles", "counts"])
 
     return points
@@ -167,13 +279,7 @@ def _verified(points: pd.DataFrame, percent: int) -> Iterator[tuple[int, int, in
     shared = _overlaps([points.shingles.iloc[i] for i in some]).astype(np.int64)
     linked = open_[np.ix_(some, some)] & (100 * shared >= percent * (total[np.ix_(some, some)] - shared))
     names = points.shingle_set.to_numpy()[some]
-    label = np.arange(len(some))
-    while True:
-        least = np.minimum(label, np.where(linked, label[None, :], len(some)).min(axis=1))
-        least = least[least]
-        if (least == label).all():
-            break
-        label = least
+    label = _components(linked)
     for i in np.flatnonzero(linked.any(axis=1)):
         yield int(names[i]), int(names[label[i]]), int(linked[i].sum())
 
@@ -194,15 +300,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     linked to the text's own. Texts without words (null, empty, blank) are linked with nothing.
     """
     typed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
-    described = typed.mapInArrow(_describe(words, percent), f"key {typed.schema['key'].dataType.simpleString()}, text_hash long, n long, shingle_set long, named array<long>")
+    ranks = group_ranks(typed.select("text"), words, percent)
+    described = typed.mapInArrow(_describe(words, percent, ranks), f"key {typed.schema['key'].dataType.simpleString()}, text_hash long, n long, shingle_set long, named array<long>, counts binary")
     described = stored(described, "shingle_sets")
 
     named = described.select(F.explode("named").alias("group"), "shingle_set").repartition("group").sortWithinPartitions("group", "shingle_set")
-    trees = stored(connected_components(named.mapInArrow(_to_first, "a long, b long")), "trees")
+    shared = stored(named.mapInArrow(_shared, "group long, shingle_set long"), "shared_groups")
+    sets = described.select("shingle_set", "n", "counts").dropDuplicates(["shingle_set"])
+    members = shared.join(sets, "shingle_set").select("group", "shingle_set", "n", "counts").repartition("group").sortWithinPartitions("group", "n", "shingle_set")
+    trees = stored(connected_components(members.mapInArrow(_tree_links(percent), "a long, b long")), "trees")
 
     texts = described.join(trees, F.col("shingle_set") == F.col("node")).groupBy("shingle_set").agg(F.min("text_hash").alias("text_hash"), F.first("n").alias("n"), F.first("component").alias("tree"))
-    place = F.row_number().over(Window.partitionBy("tree").orderBy("n", "shingle_set")) - 1
-    placed = stored(texts.withColumn("leaf", F.floor(place / LEAF)), "leaves")
+    placed = positions(texts, [F.col("n"), F.col("shingle_set")], ["tree"], "place")
+    placed = stored(placed.withColumn("leaf", F.floor(F.col("place") / LEAF)).drop("place"), "leaves")
     own = typed.select("text_hash", "text").join(placed.select("text_hash", "shingle_set"), "text_hash").select("shingle_set", "text", "text_hash").dropDuplicates(["shingle_set"])
     points = own.select("shingle_set", "text").mapInArrow(_points(words), "shingle_set long, shingles array<long>, counts array<int>")
     points = stored(points.join(placed, "shingle_set").drop("text_hash"), "points")
