@@ -70,9 +70,10 @@ def _documents(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """One row per line: the text's hash, place in the tree, masked line."""
+    """One row per line: the text's hash, number of words, leaf (a hash of that and the leading words), masked line."""
     masked = _split(docs, text).select("body", F.trim(_masked(F.trim("line"))).alias("line"))
-    return masked.select("body", F.size(F.split("line", " ")).alias("n"), F.substring_index("line", " ", DEPTH).alias("lead"), "line")
+    n = F.size(F.split("line", " "))
+    return masked.select("body", n.alias("n"), F.xxhash64(n, F.substring_index("line", " ", DEPTH)).alias("leaf"), "line")
 
 
 def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -82,12 +83,12 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     template, and those rows are the bulk of what is shuffled.
     """
     lines = _lines(docs, text)
-    leaves = lines.select("n", "lead", "body").distinct().groupBy("n", "lead").agg(F.count(F.lit(1)).alias("d"))
-    leaves = stored(leaves.where(F.col("d") >= _least(F.col("n"))).select("n", "lead"), "leaves")
-    found = lines.join(leaves, ["n", "lead"]).join(_documents(docs, text), "body", "left")
-    held = stored(found.select("n", "lead", "line", F.coalesce("document", F.lit(0)).alias("document")).distinct(), "leaf_lines")
-    by_line = held.groupBy("n", "lead", "line").agg(F.count(F.lit(1)).alias("documents"))
-    words = by_line.select("n", F.xxhash64("n", "lead").alias("leaf"), F.xxhash64("line").alias("line"), "documents", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    leaves = lines.select("n", "leaf", "body").distinct().groupBy("n", "leaf").agg(F.count(F.lit(1)).alias("d"))
+    leaves = stored(leaves.where(F.col("d") >= _least(F.col("n"))).select("leaf"), "leaves")
+    found = lines.join(leaves, "leaf").join(_documents(docs, text), "body", "left")
+    held = stored(found.select("n", "leaf", "line", F.coalesce("document", F.lit(0)).alias("document")).distinct(), "leaf_lines")
+    by_line = held.groupBy("n", "leaf", "line").agg(F.count(F.lit(1)).alias("documents"))
+    words = by_line.select("n", "leaf", F.xxhash64("line").alias("line"), "documents", F.posexplode(F.split("line", " ")).alias("at", "word"))
     constant = words.groupBy("n", "leaf", "at", "word").agg(F.sum("documents").alias("d")).where(F.col("d") >= _least(F.col("n"))).drop("n", "d")
     fields = words.join(constant.withColumn("constant", F.lit(True)), ["leaf", "at", "word"], "left")
     template = F.transform(F.array_sort(F.collect_list(F.struct("at", F.when(F.col("constant"), F.col("word")).otherwise(FIELD).alias("word")))), lambda x: x["word"])
