@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -232,6 +233,41 @@ def test_toxic_passages_are_found(spark):
     assert scores[0] > 0.5 > max(scores[1:])
 
 
+def test_segments_are_maximal_and_found_in_linear_time():
+    scanner = toxicity._Scanner(toxicity.ToxicityModel(other=-0.5))
+
+    def plain(scores, start, end):
+        """The best segment of a stretch, then those on either side of it."""
+        options = [(sum(scores[a:b]), a - b, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
+        best = max(options, default=(0, 0, 0, 0))
+        if best[0] <= 0:
+            return []
+        return [*plain(scores, start, best[2]), (best[2], best[3], best[0]), *plain(scores, best[3], end)]
+
+    draw = random.Random(6)
+    for _ in range(300):
+        # Uneven scores, so that no two segments tie.
+        hits = {i: draw.uniform(0.1, 2) for i in range(14) if draw.random() < 0.4}
+        found = scanner.segments(hits.items())
+        wanted = plain([hits.get(i, -0.5) for i in range(14)], 0, 14)
+        assert [s[:2] for s in found] == [s[:2] for s in wanted] and [s[2] for s in found] == pytest.approx([s[2] for s in wanted])
+    started = time.process_time()
+    assert len(scanner.segments((100 * i, 1.0) for i in range(200_000))) == 200_000
+    assert time.process_time() - started < 10
+
+
+def test_a_long_directory_of_numbers():
+    # Invented numbers.
+    text = "tel +1 555 0100 22, phone 555-010-2345; " * 20_000
+    started = time.process_time()
+    plain = personal_data.plain_spans(text)
+    added = personal_data.added_spans(text, plain)
+    assert time.process_time() - started < 20
+    assert len(plain) == 20_000 and all(p[0] == "phone" for p in plain)
+    some = personal_data.added_spans(text[:400], personal_data.plain_spans(text[:400]))
+    assert len(added) == 2000 * len(some)
+
+
 def test_suffix_tree_is_a_distribution_and_beats_spelling_at_random(docs):
     scored = {r.doc_id: r for r in suffix_tree.score_texts(docs.where("doc_id is not null"), F.col("doc_id") % 5 != 0).collect()}
     assert scored[0].n_tokens == 1 and all(r.score < 0 for r in scored.values())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -102,8 +103,14 @@ def added_spans(text: str, plain: list[Span]) -> list[Span]:
     found += [("phone", *m.span()) for m in _PHONE_ALONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     found += [("iban", *m.span()) for m in _IBAN.finditer(text) if 15 <= len(a := m[0].replace(" ", "")) <= 34 and mod97(a)]
     found += [("ssn", *m.span()) for m in _SSN.finditer(text)]
-    taken = {kind: [p for p in plain if p[0] == kind] for kind in ("card", "phone")}
-    free = lambda s: not any(p[1] < s[2] and s[1] < p[2] for p in taken.get(s[0], ()))
+    starts, ends = ({kind: [p[i] for p in plain if p[0] == kind] for kind in KINDS} for i in (1, 2))
+
+    def free(span: Span) -> bool:
+        """Of the plain spans, which are in order, only the last that begins before the end can overlap."""
+        kind, start, end = span
+        before = bisect_left(starts[kind], end)
+        return not before or ends[kind][before - 1] <= start
+
     return [s for s in found if free(s) and _score(text, s) >= LEAST_SCORE]
 
 

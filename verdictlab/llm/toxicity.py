@@ -109,8 +109,9 @@ class _Scanner:
         that starts it or ends it is positive. Words outside the model all score the same
         small loss, so the scan only stops at the model's words.
         """
-        # Each open segment: start, end, total before it, total at its end.
-        segments: list[tuple[int, int, float, float]] = []
+        # Each segment so far: start, end, total before it, total at its end, and the last one
+        # before it that starts at a lower total (searches go from one to the next of these).
+        segments: list[tuple[int, int, float, float, int]] = []
         total, last = 0.0, 0
         for i, odds in hits:
             before = total + self.model.other * (i - last)
@@ -119,13 +120,13 @@ class _Scanner:
             while True:
                 j = len(segments) - 1
                 while j >= 0 and segments[j][2] >= low:
-                    j -= 1
+                    j = segments[j][4]
                 if j < 0 or segments[j][3] >= total:
                     break
                 start, low = segments[j][0], segments[j][2]
                 del segments[j:]
-            segments.append((start, i + 1, low, total))
-        return [(s, e, high - low) for s, e, low, high in segments]
+            segments.append((start, i + 1, low, total, j))
+        return [(s, e, high - low) for s, e, low, high, _ in segments]
 
     def evidence(self, n: int, found: list[tuple[int, int, float]]) -> float:
         """Log of how much rarer the passages are than those of a clean text of n words."""
