@@ -185,7 +185,9 @@ def test_equal_vectors_are_split_over_tasks(spark, monkeypatch):
 def test_recurring_lines_go_and_others_stay(spark):
     line = lambda i, k: " ".join(f"{w}{chr(97 + (i * 7 + k) % 26)}{chr(97 + i % 26)}" for w in ("ab", "cd", "ef", "gh", "ij", "kl"))
     rows = [(i, f"{line(i, 1)}\nPage {i} of this long report was printed by the old mill press\n{line(i, 2)}") for i in range(20)] + [(99, None), (98, "")]
-    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"_text": F.lit("own"), "_places": F.lit(7), "row": F.col("doc_id")})
+    got = {r.doc_id: r for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert all((r._text, r._places, r.row) == ("own", 7, r.doc_id) for r in got.values())
     assert all(got[i].text == f"{line(i, 1)}\n{line(i, 2)}" and got[i].dropped_lines == 1 for i in range(20))
     assert got[99].text is None and got[98].text == ""
 

@@ -112,7 +112,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", count: str = "drop
     lines = docs.where(F.length(text) > 0).select(*key, F.posexplode(F.split(text, "\n")).alias("at", "line"))
     lines = lines.select("_text", "_length", "at", F.xxhash64(F.trim(_masked(F.trim("line")))).alias("line"))
     places = stored(lines.join(dropped, "line", "left_semi").groupBy("_text", "_length").agg(F.collect_set("at").alias("_places")), "dropped_places")
-    marked = docs.drop(count).withColumns({"_text": F.xxhash64(text), "_length": F.length(text)}).join(places.hint("merge"), ["_text", "_length"], "left")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("_places", at)), "\n")
-    marked = marked.withColumns({count: F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")), text: F.when(F.col("_places").isNull(), F.col(text)).otherwise(kept)})
-    return marked.select(*docs.drop(count).columns, count)
+    # The caller's columns travel in one struct, so that none can clash with those added here.
+    kept_columns = docs.drop(count)
+    marked = kept_columns.select(F.struct(*kept_columns.columns).alias("row"), *key).join(places.hint("merge"), ["_text", "_length"], "left")
+    whole, intact = F.col("row")[text], F.col("_places").isNull()
+    kept = F.array_join(F.filter(F.split(whole, "\n"), lambda _, at: ~F.array_contains("_places", at)), "\n")
+    changed = F.col("row").withField(text, F.when(intact, whole).otherwise(kept))
+    return marked.select(changed.alias("row"), F.when(intact, 0).otherwise(F.size("_places")).alias("dropped")).select("row.*", F.col("dropped").alias(count))
