@@ -65,6 +65,30 @@ def test_shingle_join(docs):
         assert (r.n_shingles, r.component_id) == (len(dict(rows)[r.doc_id]), label[r.doc_id])
 
 
+def test_shingles_of_large_batches_are_handed_on_in_parts():
+    """A task holds the shingles of few texts at once, and a named group takes few bytes."""
+    rows = 2500
+    texts = pa.array([" ".join(f"w{i * j % 997}" for j in range(1, 40)) for i in range(rows)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(rows)), texts, pa.array(range(rows))], ["key", "text", "text_hash"])
+    ranks = np.zeros(1 << shingle_join.SLOT_BITS, np.uint8)
+    described = list(shingle_join._describe(4, 85, ranks)([batch]))
+    assert [b.num_rows for b in described] == [1000, 1000, 500]
+    assert [b.num_rows for b in shingle_join._points(4)([batch])] == [1000, 1000, 500]
+    names = [shingle_join.named_groups(s, 85, ranks) for s in shingle_join.shingle_sets(texts, 4)]
+    assert sum(len(x) for b in described for x in b.column(4).to_pylist()) == 5 * sum(map(len, names))
+    packed = (pa.RecordBatch.from_arrays([b.column(4), b.column(0)], ["named", "shingle_set"]) for b in described)
+    found = [(g, i) for b in shingle_join._unpacked(packed) for g, i in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+    assert len(found) == len(set(found))
+    shared = {}
+    for g, i in found:
+        shared.setdefault(g, set()).add(i)
+    expected = {}
+    for i, groups in enumerate(names):
+        for g in groups.tolist():
+            expected.setdefault(g, set()).add(i)
+    assert sorted(map(sorted, shared.values())) == sorted(map(sorted, expected.values()))
+
+
 def test_groups_keep_every_possible_link(monkeypatch):
     """Groups cut anywhere by batches, and larger than a leaf, hold together all sets that may be linked."""
     monkeypatch.setattr(shingle_join, "LEAF", 12)

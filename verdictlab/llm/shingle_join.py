@@ -14,12 +14,14 @@ leaves, and each pair of leaves is a task of its own.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,21 @@ GROUPS, LEAF = 64, 256
 SMALL = 64
 #: Slots in which groups are counted (as a power of two), and slots that one task adds up.
 SLOT_BITS, BLOCK = 22, 1 << 16
+#: Bytes of text that are cut into shingles at once, and texts whose results are held at once.
+SLICE_BYTES, ROWS_AT_ONCE = 2 << 20, 1000
+#: Bytes of a named group's hash that are kept. Groups that agree in them cost a comparison at most.
+NAME_BYTES = 5
 #: Small trees that are verified in one call.
 TREES_AT_ONCE = 200
 
 _MIX, _MORE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that a task holds the results of few texts."""
+    return (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _MIX
     return x ^ (x >> np.uint64(29))
@@ -50,7 +61,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
     A text of fewer words has one shingle, all of them; one without words has none.
     """
-    for coded in coded_slices(texts, lower=True):
+    for coded in coded_slices(texts, lower=True, size=SLICE_BYTES):
         hashes = pd.util.hash_array(np.array(coded.words, dtype=object), categorize=False)
         filled = coded.filled[coded.codes]
         tokens = hashes[coded.codes][filled]
@@ -90,13 +101,13 @@ def _slots(groups: np.ndarray) -> np.ndarray:
 def _count_groups(words: int, percent: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.uint32)
-        for batch in batches:
+        for batch in _slices(batches):
             found = [_slots(g) for shingles in shingle_sets(batch.column(0), words) for g, _ in _groups(shingles, percent)]
             if found:
                 slots, often = np.unique(np.concatenate(found), return_counts=True)
                 counts[slots] += often.astype(np.uint32)
-        blocks = counts.reshape(-1, BLOCK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"])
+        blocks = [zlib.compress(b.tobytes(), 1) for b in counts.reshape(-1, BLOCK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], ["block", "counts"])
 
     return count
 
@@ -104,7 +115,7 @@ def _count_groups(words: int, percent: int):
 def _rank_block(blocks: pd.DataFrame) -> pd.DataFrame:
     total = np.zeros(BLOCK)
     for counts in blocks.counts:
-        total += np.frombuffer(counts, np.uint32)
+        total += np.frombuffer(zlib.decompress(counts), np.uint32)
     ranks = np.log2(np.maximum(1, total / (2 * total.mean() + 4))).astype(np.uint8)
     return pd.DataFrame({"block": [blocks.block.iloc[0]], "ranks": [ranks.tobytes()]})
 
@@ -139,19 +150,33 @@ def _counts(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles >> np.uint64(7)).astype(np.int64) % GROUPS, minlength=GROUPS)
 
 
+def _packed(groups: np.ndarray) -> bytes:
+    """The highest bytes of each group's hash."""
+    return groups.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - NAME_BYTES :].tobytes()
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each named group of each set."""
+    for batch in _slices(batches):
+        names = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, NAME_BYTES)
+        groups = np.zeros((len(names), 8), np.uint8)
+        groups[:, :NAME_BYTES] = names
+        often = pc.binary_length(batch.column(0)).to_numpy() // NAME_BYTES
+        sets = np.repeat(batch.column(1).to_numpy(), often)
+        yield pa.RecordBatch.from_arrays([pa.array(groups.view("<i8").ravel()), pa.array(sets)], ["group", "shingle_set"])
+
+
 def _describe(words: int, percent: int, ranks: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows, groups, counts = [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 whole = int(np.bitwise_xor.reduce(_mix(shingles)).astype(np.int64)) if len(shingles) else 0
                 rows.append((len(shingles), whole))
-                groups.append(named_groups(shingles, percent, ranks).astype(np.int64))
+                groups.append(_packed(named_groups(shingles, percent, ranks)))
                 counts.append(np.minimum(_counts(shingles), 255).astype(np.uint8).tobytes())
             n, whole = np.array(rows, np.int64).reshape(-1, 2).T
-            ends = np.concatenate([[0], np.cumsum([len(g) for g in groups])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*groups, np.zeros(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n), pa.array(whole), lists, pa.array(counts, pa.binary())], ["key", "text_hash", "n", "shingle_set", "named", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n), pa.array(whole), pa.array(groups, pa.binary()), pa.array(counts, pa.binary())], ["key", "text_hash", "n", "shingle_set", "named", "counts"])
 
     return describe
 
@@ -237,7 +262,7 @@ def _tree_links(percent: int):
 
 def _points(words: int):
     def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(shingle_sets(batch.column(1), words))
             counts = [_counts(s).astype(np.int32) for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))], ["shingle_set", "shingles", "counts"])
@@ -301,10 +326,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     """
     typed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     ranks = group_ranks(typed.select("text"), words, percent)
-    described = typed.mapInArrow(_describe(words, percent, ranks), f"key {typed.schema['key'].dataType.simpleString()}, text_hash long, n long, shingle_set long, named array<long>, counts binary")
+    described = typed.mapInArrow(_describe(words, percent, ranks), f"key {typed.schema['key'].dataType.simpleString()}, text_hash long, n long, shingle_set long, named binary, counts binary")
     described = stored(described, "shingle_sets")
 
-    named = described.select(F.explode("named").alias("group"), "shingle_set").repartition("group").sortWithinPartitions("group", "shingle_set")
+    named = described.select("named", "shingle_set").mapInArrow(_unpacked, "group long, shingle_set long").repartition("group").sortWithinPartitions("group", "shingle_set")
     shared = stored(named.mapInArrow(_shared, "group long, shingle_set long"), "shared_groups")
     sets = described.select("shingle_set", "n", "counts").dropDuplicates(["shingle_set"])
     members = shared.join(sets, "shingle_set").select("group", "shingle_set", "n", "counts").repartition("group").sortWithinPartitions("group", "n", "shingle_set")

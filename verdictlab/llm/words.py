@@ -48,10 +48,10 @@ class CodedTexts:
         return self.sums(self.filled.astype(np.int64))
 
 
-def coded_slices(texts: pa.Array, lower: bool = False) -> Iterator[CodedTexts]:
-    """The texts in order, a few megabytes at a time; ``lower`` lower-cases A to Z."""
+def coded_slices(texts: pa.Array, lower: bool = False, size: int = SLICE_BYTES) -> Iterator[CodedTexts]:
+    """The texts in order, about ``size`` bytes at a time; ``lower`` lower-cases A to Z."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes) // SLICE_BYTES
+    part = np.cumsum(sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
