@@ -90,6 +90,21 @@ def test_word_vectors_learn_company_in_any_blocks(spark, block_words):
     assert np.isfinite(list(vectors.values())).all() and likeness(True) > likeness(False) + 0.5
 
 
+def test_pairs_of_a_step_share_random_contexts(monkeypatch):
+    """A step moves a context for each pair and a fixed number of random ones, not several for each pair."""
+    moved = []
+    move = embeddings._move
+    monkeypatch.setattr(embeddings, "_move", lambda vectors, sizes, rows, changes: (moved.append(len(rows)), move(vectors, sizes, rows, changes)))
+    draw = np.random.default_rng(3)
+    words, contexts = draw.random((2, 50, 4)).astype(np.float32)
+    sizes = np.zeros((2, 50), np.float32)
+    pairs = np.column_stack([draw.integers(0, 50, (200_000, 2)), np.ones(200_000, np.int64)])
+    embeddings.learn_pairs(words, contexts, *sizes, pairs, np.ones(50), draw)
+    assert np.isfinite(words).all() and np.isfinite(contexts).all()
+    steps = len(moved) // 2
+    assert sum(moved) == 2 * len(pairs) + steps * embeddings.NOISE_CONTEXTS
+
+
 def test_word_pairs_within_the_window(spark):
     docs = spark.createDataFrame([("1", ["a", "b", "a", "c"]), ("2", ["a"]), ("3", [])], "oid string, tokens array<string>")
     found = {(r["word"], r["context"]): r["n"] for r in embeddings.word_pairs(docs, window=2).collect()}
