@@ -105,6 +105,13 @@ def test_pairs_of_a_step_share_random_contexts(monkeypatch):
     assert sum(moved) == 2 * len(pairs) + steps * embeddings.NOISE_CONTEXTS
 
 
+def test_word_vectors_clean_the_texts_once(spark, data_dir, monkeypatch):
+    """What is read several times for the vectors is kept, and not cleaned again from the posts' texts."""
+    monkeypatch.setattr(embeddings, "fit_word_vectors", lambda train: train)
+    train = jobs.word_vectors(spark, data_dir)
+    assert train.count() > 0 and train.inputFiles() == []
+
+
 def test_word_pairs_within_the_window(spark):
     docs = spark.createDataFrame([("1", ["a", "b", "a", "c"]), ("2", ["a"]), ("3", [])], "oid string, tokens array<string>")
     found = {(r["word"], r["context"]): r["n"] for r in embeddings.word_pairs(docs, window=2).collect()}
