@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
+from verdictlab import jobs
 from verdictlab.operators import features, naive_bayes
 from verdictlab.operators.features import FeatureSettings
 from verdictlab.operators.featurizers import clip_to_unit, fit_featurizer
@@ -90,3 +91,10 @@ def test_number_of_topics(spark, docs, posts):
     strange = spark.createDataFrame([("x", ["unseen"])], "oid string, tokens array<string>")
     nothing = tune.tune_topic_count(fitted, strange, (3, 2), max_iter=2).collect()
     assert [tuple(r) for r in nothing] == [(2, 0, None, True), (3, 0, None, False)]
+
+
+def test_embeddings_are_judged_with_empty_folds(spark, data_root):
+    """So few posts that some folds have none."""
+    docs = jobs.token_documents(spark, f"{data_root}/sf0.001")
+    (row,) = tune.tune_featurizers(docs, [("embedding", "vector_size", (5,))]).collect()
+    assert row["best"] and row["n_features"] == 5 and 0 <= row["mean_f1"] <= 1

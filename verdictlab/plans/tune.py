@@ -34,7 +34,14 @@ def _vectors_f1(split: Split, settings: FeatureSettings, k: int, seed: int) -> f
     model = fit_featurizer("embedding", split.train, seed, settings=settings)
     rows = model.transform(split.train).select(F.col("label_id").cast("double").alias("label"), "features", "fold")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    f1 = float(classifiers.cross_validate(NaiveBayes(smoothing=SMOOTHING), [{}], rows, k, seed=seed).avgMetrics[0])
+    # MLlib takes no empty folds. Few posts leave some, which count as 0 here as they do for terms.
+    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    f1 = 0.0
+    if len(folds) > 1:
+        number = F.array_position(F.array(*map(F.lit, folds)), F.col("fold")) - 1
+        filled = rows.withColumn("fold", number.cast("int"))
+        tried = classifiers.cross_validate(NaiveBayes(smoothing=SMOOTHING), [{}], filled, len(folds), seed=seed)
+        f1 = float(tried.avgMetrics[0]) * len(folds) / k
     rows.unpersist()
     return f1
 
