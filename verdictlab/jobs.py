@@ -423,7 +423,7 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lda(spark: SparkSession, data_dir: str):
     docs, vocab = _docs_and_vocab(spark, data_dir)
     vocab = vocab.persist(StorageLevel.MEMORY_AND_DISK)
-    corpus = topics.topic_corpus(docs, vocab).persist(StorageLevel.MEMORY_AND_DISK)
+    corpus = topics.topic_corpus(docs, vocab)
     return topics.fit_lda(corpus), corpus, vocab
 
 
@@ -606,7 +606,7 @@ def _train(spark: SparkSession, data_dir: str, featurizer: str, classifier: str)
 
 def train_own_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train command with parts of the caller's: topic mixtures and a neural network."""
-    topic_mixtures = featurizers.Featurizer("topics", topics.mixture_stages())
+    topic_mixtures = featurizers.Featurizer("topics", [topics.TopicMixtures()])
     network = MultilayerPerceptronClassifier(maxIter=50, seed=DEFAULT_SEED)
     labels = len(label_set(spark, data_dir).ids)
     shapes = [[topics.NUM_TOPICS, 16, 8, labels], [topics.NUM_TOPICS, 32, 16, labels]]

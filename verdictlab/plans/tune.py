@@ -95,7 +95,7 @@ def tune_topic_count(
     """(k, n_words, log_perplexity, best): how well a model of k topics explains the ``test`` posts.
 
     The models and their vocabulary are fitted on ``train``. ``n_words`` counts the test posts'
-    words in that vocabulary. ``log_perplexity`` is the bound of ``topics.held_out_bound`` per
+    words in that vocabulary. ``log_perplexity`` is the bound of ``topics.held_out_bounds`` per
     word, lower being better, and null without words; ties for the best go to the fewer topics.
     """
     vocab = stable(features.fit_vocabulary(train))
@@ -103,18 +103,9 @@ def tune_topic_count(
     n_words = held_out.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).head()["n"]
     found: dict[int, float | None] = dict.fromkeys(sorted(counts))
     if n_words:
-        corpus, judged = (topics.topic_corpus(d, vocab).select("features").persist(StorageLevel.MEMORY_AND_DISK) for d in (train, test))
-
-        def log_perplexity(k: int) -> float:
-            return -topics.held_out_bound(topics.fit_lda(corpus, k, max_iter, seed), judged) / n_words
-
-        with ThreadPool(CONCURRENT_MODELS) as pool:
-            run = inheritable_thread_target(train.sparkSession)(log_perplexity)
-            # The largest models take longest, so they go first.
-            order = sorted(found, reverse=True)
-            found |= dict(zip(order, pool.map(run, order, chunksize=1)))
-        corpus.unpersist()
-        judged.unpersist()
+        corpus, judged = (topics.topic_corpus(d, vocab).select("features") for d in (train, test))
+        bounds = topics.held_out_bounds(topics.fit_topic_models(corpus, list(found), max_iter, seed), judged)
+        found = {k: -bound / n_words for k, bound in zip(found, bounds)}
     best = min(found, key=lambda k: (found[k] or 0.0, k), default=None)
     rows = [(k, n_words, value, k == best) for k, value in found.items()]
     return train.sparkSession.createDataFrame(rows, "k int, n_words bigint, log_perplexity double, best boolean")
