@@ -3,6 +3,7 @@
 import datetime as dt
 import time
 
+import pandas as pd
 import pytest
 
 from verdictlab.operators.labels import LabelSet
@@ -87,3 +88,24 @@ def test_posts_wait_for_late_verdicts(spark, scratch_dir, order):
         ("early", "ASSHOLE", "T", "its verdict came first", 100),
         ("waits", "EVERYONE SUCKS", "T", "", 80),
     ]
+
+
+def test_one_call_finds_the_first_captures_of_many_posts():
+    """Posts of a bucket come in any order and in several parts, and those seen before add nothing."""
+
+    class State:
+        exists, get = True, (["old"],)
+
+        def update(self, value):
+            self.get = value
+
+    def captures(*rows):
+        frame = pd.DataFrame(rows, columns=["sub_id", "retrieved_at", "score"])
+        return frame.assign(retrieved_at=pd.to_datetime(frame["retrieved_at"]), forum="f", created_utc=1, selftext="")
+
+    state = State()
+    parts = [captures(("a", "2024-01-03", 1), ("b", "2024-01-02", 2), ("old", "2024-01-01", 3)), captures(("a", "2024-01-01", 4), ("b", "2024-01-05", 5))]
+    (found,) = streaming._first_captures((0,), iter(parts), state)
+    assert dict(zip(found["sub_id"], found["score"])) == {"a": 4, "b": 2}
+    assert sorted(state.get[0]) == ["a", "b", "old"]
+    assert not list(streaming._first_captures((0,), iter(parts), state))

@@ -1,8 +1,8 @@
 """Streaming ingest of submission dumps, and running counts per verdict.
 
 ``start_ingest`` reads dump files as they arrive (in arrival order, which is
-retrieval order), keeps the first capture of every post with a per-post state
-flag, filters and labels it against the static lookup table and appends it to a
+retrieval order), keeps the first capture of every post with a state of the
+ids seen so far, filters and labels it against the static lookup table and appends it to a
 stored-posts folder (the stored-post schema). The file sink and the state store are checkpointed, so a
 restart after a stop neither loses nor repeats posts. There is no event-time
 watermark: pages arrive newest first and an old post arriving late is still kept.
@@ -36,33 +36,32 @@ CAPTURE_COLUMNS = ["sub_id", "forum", "created_utc", "retrieved_at", "score", "s
 CAPTURE_SCHEMA = (
     "sub_id string, forum string, created_utc long, retrieved_at timestamp, score long, selftext string"
 )
-SEEN_SCHEMA = "seen boolean"
+# Posts share a state by the hash of their id: one call for each post would cost more than its work.
+# The number is part of a stream's checkpoint and must stay the same while it runs on.
+BUCKETS = 1024
+SEEN_SCHEMA = "seen array<string>"
 
 
-def _first_capture(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a post's earliest capture the first time the post is seen, then nothing."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.iloc[[int(pdf["retrieved_at"].values.argmin())]]
-        if best is None or row["retrieved_at"].values[0] < best["retrieved_at"].values[0]:
-            best = row
-    if best is None:
-        return
-    state.update((True,))
-    yield best[CAPTURE_COLUMNS]
+def _first_captures(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the earliest capture of each post of a bucket that was not seen before."""
+    seen = list(state.get[0]) if state.exists else []
+    new = None
+    for captures in batches:
+        captures = captures[~captures["sub_id"].isin(seen)]
+        both = captures if new is None else pd.concat([new, captures])
+        new = both.sort_values("retrieved_at", kind="stable").drop_duplicates("sub_id")
+    if new is not None and len(new):
+        state.update((seen + new["sub_id"].tolist(),))
+        yield new[CAPTURE_COLUMNS]
 
 
 def first_captures_stream(stream: DataFrame) -> DataFrame:
     """The first capture of every post, emitted once, across all micro-batches."""
     return (
-        stream.select(*CAPTURE_COLUMNS)
-        .groupBy("sub_id")
+        stream.select(*CAPTURE_COLUMNS, F.pmod(F.xxhash64("sub_id"), F.lit(BUCKETS)).alias("bucket"))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _first_capture, CAPTURE_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            _first_captures, CAPTURE_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
     )
 
