@@ -15,13 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdictlab.operators.features import fit_vocabulary, vocabulary_list
-from verdictlab.settings import DEFAULT_SEED, work_dir
+from verdictlab.operators.features import vocabulary_list
+from verdictlab.settings import DEFAULT_SEED, VOCAB_CAP, work_dir
 
 NUM_TOPICS = 15
 WORDS_PER_TOPIC = 10
@@ -34,6 +34,8 @@ DELAY, DECAY = 1024, 0.51
 SETTLED, MAX_ROUNDS, FARTHEST = 1e-3, 100, 100
 # Term counts that are fitted at once, and words in a block of the statistics.
 COUNTS_AT_ONCE, BLOCK = 1 << 15, 1 << 16
+# Posts worth a task of their own; starting more tasks for fewer takes longer than the fit.
+POSTS_PER_TASK = 500
 # Posts among which the topics' first examples are chosen.
 EXAMPLES = 500
 FEATURES = "struct<terms:array<int>,counts:array<float>>"
@@ -240,7 +242,7 @@ def fit_topic_models(corpus: DataFrame, counts: Sequence[int], max_iter: int = M
     posts = spark.read.schema(f"features {FEATURES}, part int").parquet(path).select("features.*", "part").where(F.size("terms") > 0)
     found = posts.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.max(F.array_max("terms")).alias("last")).collect()
     sizes = {r["part"]: r["n"] for r in found}
-    parts = {i: posts.where(F.col("part") == i).select("terms", "counts") for i in sizes}
+    parts = {i: posts.where(F.col("part") == i).select("terms", "counts").coalesce(-(-n // POSTS_PER_TASK)) for i, n in sizes.items()}
     n_terms = 1 + max((r["last"] for r in found), default=-1)
     examples = [(r["terms"], r["counts"]) for r in posts.limit(EXAMPLES).collect()]
     models = [TopicModel(_first_weights(examples, n_terms, k, np.random.default_rng(seed))) for k in counts]
@@ -303,26 +305,11 @@ def _mixer(model: TopicModel) -> Callable[[Column], Column]:
     return mixture
 
 
-class TopicMixtures(Estimator):
-    """A pipeline stage from ``tokens`` to the topic mixture ``raw``."""
-
-    def __init__(self, k: int = NUM_TOPICS, max_iter: int = MAX_ITER, seed: int = DEFAULT_SEED) -> None:
-        super().__init__()
-        self.k, self.max_iter, self.seed = k, max_iter, seed
-
-    def _fit(self, dataset: DataFrame) -> TopicMixturesModel:
-        count = _counter(vocabulary_list(fit_vocabulary(dataset)))
-        model = fit_lda(dataset.select(count(F.col("tokens")).alias("features")), self.k, self.max_iter, self.seed)
-        return TopicMixturesModel(count, _mixer(model))
-
-
-class TopicMixturesModel(Model):
-    def __init__(self, count: Callable[[Column], Column], mixture: Callable[[Column], Column]) -> None:
-        super().__init__()
-        self.count, self.mixture = count, mixture
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("raw", array_to_vector(self.mixture(self.count(F.col("tokens")))))
+def mixture_stages(k: int = NUM_TOPICS, max_iter: int = MAX_ITER, seed: int = DEFAULT_SEED) -> list:
+    """Pipeline stages from ``tokens`` to the topic mixture ``raw``, for a featurizer."""
+    counts = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCAB_CAP)
+    lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, optimizeDocConcentration=False, featuresCol="counts")
+    return [counts, lda.setTopicDistributionCol("raw")]
 
 
 def topic_terms(model: TopicModel, vocab: DataFrame, n: int = WORDS_PER_TOPIC) -> DataFrame:
