@@ -259,6 +259,15 @@ def test_toxic_passages_are_found(spark):
     assert scores[0] > 0.5 > max(scores[1:])
 
 
+def test_toxicity_codes_few_texts_at_once():
+    texts = pa.array(["a b c d " * 6_000] * 200)
+    before = pa.total_allocated_bytes()
+    scans = toxicity._Scanner(toxicity.ToxicityModel()).scan(texts)
+    held = [pa.total_allocated_bytes() - before for _ in scans]
+    assert len(held) == len(texts)
+    assert max(held) < texts.nbytes
+
+
 def test_segments_are_maximal_and_found_in_linear_time():
     scanner = toxicity._Scanner(toxicity.ToxicityModel(other=-0.5))
 

@@ -33,6 +33,8 @@ FAN_IN = 16
 CARRIED = 8192
 #: Words whose ids a worker remembers; longer words are not remembered.
 MEMO_WORDS, MEMO_LENGTH = 500_000, 64
+#: Bytes of text that are encoded at once. A worker keeps the memory that it once took.
+SLICE_BYTES = 2 << 20
 
 PIECES = "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, used int"
 _ITEMS = "round_group long, sequence_id long, used int, members array<struct<sequence_id: long, shift: int>>"
@@ -149,7 +151,7 @@ def _pack_partition(definition: str, capacity: int, end_id: int):
         keys, owner, pieces, i = [], [], [], 0
         for batch in batches:
             keys.append(batch.column(0))
-            for texts in coded_slices(batch.column(1)):
+            for texts in coded_slices(batch.column(1), size=SLICE_BYTES):
                 ids, bounds = tokenizer.encode(texts)
                 for first, last in zip(bounds.tolist(), bounds[1:].tolist()):
                     own = ids[first:last].tobytes() + end

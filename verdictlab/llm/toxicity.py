@@ -16,7 +16,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +34,11 @@ LEAST_Z = 3.0
 SIGNIFICANCE = 0.05
 #: Distinct words that a task remembers between texts.
 MEMO_WORDS = 300_000
+#: Bytes of text that are scored at once. A worker keeps the memory that it once took.
+SLICE_BYTES = 2 << 20
 
-RESULT = "score double, passages array<struct<start: int, end: int, score: double>>"
+RESULT = "struct<score: double, passages: array<struct<start: int, end: int, score: double>>>"
+RESULT_ARROW = pa.struct({"score": pa.float64(), "passages": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))})
 _PUNCTUATION = " \t\n.,;:!?\"'()[]{}<>|*&%$#@/\\-_=+~`…«»“”„’‘"
 
 
@@ -67,8 +69,8 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(units, pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["unit", "clean", "toxic"])
 
     for batch in batches:
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = {w.strip(_PUNCTUATION) for w in set((text or "").lower().split())} - {""}
+        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+            words = {w.strip(_PUNCTUATION) for w in set((text.as_py() or "").lower().split())} - {""}
             counts[toxic].update({u for w in words if len(w) <= 64 for u in _units(w)})
             counts[toxic][""] += len(words)
         if len(counts[0]) + len(counts[1]) > MEMO_WORDS:
@@ -93,7 +95,7 @@ class _Scanner:
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
         """For each text, its number of words and its maximal segments."""
-        for coded in coded_slices(texts):
+        for coded in coded_slices(texts, size=SLICE_BYTES):
             memo = self.memo
             odds = np.array([memo[w] if w in memo else self._odds(w) for w in coded.words])[coded.codes]
             hits = np.flatnonzero(odds)
@@ -196,16 +198,16 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     A null, empty or blank text has no passage and gets the score of a clean text.
     """
 
-    @F.pandas_udf(RESULT)
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(RESULT)
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner(model)
         for texts in batches:
-            scores, passages = [], []
-            for n, found in scanner.scan(pa.array(texts, pa.string())):
+            rows = []
+            for n, found in scanner.scan(texts):
                 x = model.slope * min(30.0, scanner.evidence(n, found)) + model.intercept
-                scores.append(1 / (1 + math.exp(-max(-700.0, x))))
                 least = math.log((n + 1) / SIGNIFICANCE)
-                passages.append([{"start": s, "end": e, "score": v} for s, e, v in found if v >= least])
-            yield pd.DataFrame({"score": scores, "passages": passages})
+                passages = [{"start": s, "end": e, "score": v} for s, e, v in found if v >= least]
+                rows.append({"score": 1 / (1 + math.exp(-max(-700.0, x))), "passages": passages})
+            yield pa.array(rows, RESULT_ARROW)
 
     return score(text)
