@@ -109,3 +109,33 @@ def test_one_call_finds_the_first_captures_of_many_posts():
     assert dict(zip(found["sub_id"], found["score"])) == {"a": 4, "b": 2}
     assert sorted(state.get[0]) == ["a", "b", "old"]
     assert not list(streaming._first_captures((0,), iter(parts), state))
+
+
+def test_one_call_matches_many_posts_with_their_verdicts():
+    """Posts and verdicts of a bucket wait for each other, and the first of each counts."""
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def events(*rows):
+        frame = pd.DataFrame(rows, columns=["post_id", "at", "is_post", "created_at", "content", "label", "header"])
+        return frame.assign(at=pd.to_datetime(frame["at"]))
+
+    state = State()
+    start = events(
+        ("a", "2024-01-02", True, 1, "later", None, None), ("a", "2024-01-01", True, 2, "first", None, None),
+        ("b", "2024-01-01", False, None, None, "ASSHOLE", None), ("no", "2024-01-01", True, None, None, None, None),
+    )
+    assert not list(streaming._verdicts_and_posts((0,), iter([start]), state))
+    then = events(
+        ("a", "2024-01-03", False, None, None, "ASSHOLE", "T"), ("b", "2024-01-04", True, 3, "", None, None),
+        ("b", "2024-01-03", False, None, None, "EVERYONE SUCKS", "U"), ("no", "2024-01-03", False, None, None, "ASSHOLE", "T"),
+    )
+    (found,) = streaming._verdicts_and_posts((0,), iter([then]), state)
+    rows = {r.post_id: (r.label, r.header, r.content, r.created_at) for r in found.itertuples()}
+    assert rows == {"a": ("ASSHOLE", "T", "first", 2), "b": ("ASSHOLE", None, "", 3)}
+    assert sorted(state.get[0]) == ["a", "b", "no"] and not any(state.get[1:])
+    assert not list(streaming._verdicts_and_posts((0,), iter([then]), state))
