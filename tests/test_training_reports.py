@@ -47,6 +47,31 @@ def test_backtest_fits_a_model_per_month(docs):
     assert shorter == {m: found[m][0] for m in ("2022-02", "2022-03")}
 
 
+def test_posts_are_judged_once(docs, monkeypatch):
+    """The report's own plan holds no work on the posts: reading it only relates counts per model."""
+    judged, predict = [], naive_bayes.predict_by_fold
+
+    def once(*args):
+        found = predict(*args)
+        seen = docs.sparkSession.sparkContext.accumulator(0)
+        judged.append(seen)
+        return found.sparkSession.createDataFrame(found.rdd.map(lambda r: seen.add(1) or r), found.schema)
+
+    monkeypatch.setattr(naive_bayes, "predict_by_fold", once)
+    report = effects.backtest_by_month(docs)
+    assert sum(r.n_test for r in report.collect()) == judged[0].value
+
+
+def test_backtest_keeps_repeated_and_empty_posts(docs):
+    """A post stored twice in a month is counted twice and judged once, on the words of both rows."""
+    months = docs.where("month < '2022-03'").select("oid", "key", "label_id", "tokens", "month")
+    found = effects.backtest_by_month(months.unionByName(months.where("month = '2022-02'"))).head()
+    train, test = _balanced(months.where("month = '2022-01'")), months.where("month = '2022-02'")
+    expected = _judged(train, test.unionByName(test))
+    assert [found[c] for c in ("n_train", "n_test", *METRICS)] == expected
+    assert effects.backtest_by_month(docs.limit(0)).count() == 0
+
+
 def test_learning_curve_fits_a_model_per_share(docs):
     split = sampling.train_test_split(docs)
     balanced, test = _balanced(split.where("split = 'train'")), split.where("split = 'test'")

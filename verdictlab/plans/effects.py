@@ -98,7 +98,8 @@ def _report_by_fold(training: DataFrame, models: DataFrame, held_out: DataFrame)
     sums = stable(naive_bayes.label_sums(words, sorted({c for n in sizes.values() for c in n})))
     counts = features.term_counts(held_out, ("label_id", "fold"), keep_empty=True)
     predicted = naive_bayes.predict_by_fold(sums, sizes, counts).where(F.col("prediction").isNotNull())
-    confusion = predicted.groupBy("fold", "label_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    # The metrics read these few counts more than once, and must not judge the posts anew each time.
+    confusion = stable(predicted.groupBy("fold", "label_id", "prediction").agg(F.count(F.lit(1)).alias("n")))
     return tested.join(metrics_from_confusion(confusion, ["fold"]).select("fold", *metrics), "fold", "left")
 
 
