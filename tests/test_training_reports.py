@@ -82,6 +82,29 @@ def test_learning_curve_fits_a_model_per_share(docs):
         assert [found[share][c] for c in ("n_train", "n_test", *METRICS)] == _judged(part, test)
 
 
+def test_learning_curve_counts_held_out_terms_once(docs, monkeypatch):
+    """However many models judge a post, its terms are counted and joined once."""
+    split = sampling.train_test_split(docs)
+    counted, count = [], features.term_counts
+    monkeypatch.setattr(features, "term_counts", lambda rows, *more, **named: counted.append(rows.count()) or count(rows, *more, **named))
+    effects.learning_curve(split, (0.3, 0.6, 1.0))
+    assert counted == [split.where("split = 'test'").count()]
+
+
+def test_posts_without_a_fold_are_judged_by_every_model(spark):
+    """Predictions are those of the posts listed under each fold; one post is stored twice, one is empty, one has new words."""
+    sums = spark.createDataFrame([(0, "a", 3.0, 0.0), (0, "b", 1.0, 2.0), (2, "a", 0.0, 4.0), (2, "c", 5.0, 1.0)], "fold int, term string, s0 double, s1 double")
+    sizes = {0: {0: 3, 1: 2}, 2: {0: 4, 1: 4}, 3: {1: 2}}
+    posts = [("p", 0, list("aab")), ("p", 0, ["c"]), ("q", 1, []), ("r", 1, ["x"]), ("s", 0, list("cb")), ("t", 1, ["b"])]
+    held_out = spark.createDataFrame(posts, "oid string, label_id int, tokens array<string>")
+    listed = held_out.select("*", F.explode(F.array(*map(F.lit, sizes))).alias("fold"))
+    found, expected = (
+        sorted(tuple(r) for r in naive_bayes.predict_by_fold(sums, sizes, counts, (0.0, 1.0)).collect())
+        for counts in (features.term_counts(held_out, ("label_id",), keep_empty=True), features.term_counts(listed, ("label_id", "fold"), keep_empty=True))
+    )
+    assert found == expected and len(found) == 5 * len(sizes) * 2
+
+
 def test_misleading_words(spark):
     weights = {(0, "a"): -1.0, (1, "a"): -3.0, (0, "b"): -2.0, (1, "b"): -1.0, (0, "c"): -4.0, (1, "c"): -1.5}
     model = spark.createDataFrame([(c, t, 0.0, w) for (c, t), w in weights.items()], "label_id int, term string, log_prior double, log_theta double")

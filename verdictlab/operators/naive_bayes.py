@@ -123,7 +123,8 @@ def predict_by_fold(
 
     ``sums`` (fold, term, s<label>...) holds each model's terms and is read twice. ``sizes`` gives
     each model's training rows by label, and ``held_out`` (oid, label_id, fold, term, count) what
-    to judge, a row without a term for each document included. ``setting`` numbers the smoothings.
+    to judge, a row without a term for each document included. Without a ``fold`` there, every
+    model judges all rows. ``setting`` numbers the smoothings.
 
     A model is one row per term with a weight per smoothing and label, so a term of a post
     meets one row, and a post's scores under all smoothings come from one aggregation.
@@ -143,8 +144,18 @@ def predict_by_fold(
 
     weights = [(_safe_log(F.col(f"s{c}") + F.lit(float(smoothings[i]))) - F.col("size")[at]).alias(f"w{at}") for at, (i, c) in enumerate(grid)]
     model = sums.join(figures, "fold").select("fold", "term", *weights)
-    scores = [F.coalesce(F.sum(F.col("count") * F.col(f"w{at}")), F.lit(0.0)).alias(f"w{at}") for at in range(len(grid))]
-    scored = held_out.join(model, ["fold", "term"], "left").groupBy("oid", "label_id", "fold").agg(*scores).join(figures, "fold")
+    names = [f"w{at}" for at in range(len(grid))]
+    score_of = lambda w: F.coalesce(F.sum(F.col("count") * F.col(w)), F.lit(0.0)).alias(w)
+    if "fold" in held_out.columns:
+        scored = held_out.join(model, ["fold", "term"], "left").groupBy("oid", "label_id", "fold").agg(*map(score_of, names))
+    else:
+        # One row per term holds the weights of all models, so the counts are not repeated for each.
+        wide = {(f, w): f"{w}_{f}" for f in sorted(sizes) for w in names}
+        every = model.groupBy("term").agg(*[F.max(F.when(F.col("fold") == f, F.col(w))).alias(c) for (f, w), c in wide.items()])
+        by_fold = F.array(*[F.struct(F.lit(f).alias("fold"), *[F.col(wide[f, w]).alias(w) for w in names]) for f in sorted(sizes)])
+        judged = held_out.join(every, "term", "left").groupBy("oid", "label_id").agg(*map(score_of, wide.values()))
+        scored = judged.select("oid", "label_id", F.inline(by_fold))
+    scored = scored.join(figures, "fold")
     # Labels that a model never saw have no prior, and array_max passes over nulls.
     score = lambda at, c: F.when(F.col("prior")[at].isNotNull(), F.struct((F.col("prior")[at] + F.col(f"w{at}")).alias("score"), F.lit(-c).alias("neg_c")))
     best = [F.array_max(F.array(*[score(at, c) for at, (j, c) in enumerate(grid) if j == i])).getField("neg_c") for i in range(len(smoothings))]
