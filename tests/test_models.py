@@ -7,6 +7,7 @@ from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import types as T
 
+from verdictlab import jobs
 from verdictlab.functions.calendar import epoch_weekday
 from verdictlab.operators import classifiers, features, metrics, naive_bayes, sampling
 from pyspark.sql import functions as F
@@ -29,6 +30,18 @@ def test_idf_and_scaling(spark):
     assert scaled == {("d0", "a"): 1.0, ("d0", "b"): 0.5, ("d2", "b"): 1.0, ("d1", "c"): 1.0}
 
 
+def test_scaling_counts_the_terms_once(spark, monkeypatch):
+    """The scaled counts come from those kept for the vocabulary; posts repeated, empty or without an id included."""
+    rows = [("d0", ["a", "a", "b"]), ("d1", []), ("d2", ["a", "c"]), ("d2", ["c"]), (None, ["b", "b"])]
+    docs = spark.createDataFrame(rows, "oid string, tokens array<string>")
+    monkeypatch.setattr(jobs, "token_documents", lambda *_: docs)
+    scaled = jobs.min_max_scale(spark, "")
+    leaves = scaled._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert not any("tokens" in leaves.apply(i).output().toString() for i in range(leaves.size()))
+    found = {(r["oid"], r["term"]): r["value"] for r in scaled.collect()}
+    assert found == {("d0", "a"): 1.0, ("d0", "b"): 0.5, ("d2", "a"): 0.5, ("d2", "c"): 1.0, (None, "b"): 1.0}
+
+
 def test_metrics_example(spark):
     pairs = [(0, 0), (0, 0), (0, 0), (0, 1), (1, 1), (1, 0), (2, 2), (3, 0)]
     pred = spark.createDataFrame(pairs, "label_id int, prediction int")

min_max_scale: count the posts' terms once

Symptom: Scaling the term counts shuffled 221 MB for a 0.03 GB table.
Evidence: The vocabulary, the range of each term and the result each counted the terms of all posts anew, a shuffle of 3.9 million rows and 72 MB every time.
Fix: The counts are kept on the executors' disks, compressed by column, and all three read them. They take about a third of the room of one such shuffle, and none of the memory.
Effect: at 1 GB of input CPU 848 -> 905 s, shuffle 2.87 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 2.20 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4381 -> 3871 s, shuffle 17.24 -> 5.83 GB, spill 12.42 -> 4.36 GB, read 1.66 -> 12.98 GB, longest task 64 -> 80 s, peak JVM execution memory of a task 1409 -> 1040 MB; with hot keys, at 1 GB of input CPU 850 -> 916 s, shuffle 2.87 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 2.20 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -392,8 +392,16 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.fit_vocabulary(token_documents(spark, data_dir))
 
 
-def _docs_and_vocab(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _docs_and_vocab(spark: SparkSession, data_dir: str, keep_counts: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The posts' words and their vocabulary.
+
+    ``keep_counts`` is for jobs that count the terms of the same posts again: Spark then reads the
+    kept counts wherever ``features.term_counts(docs)`` is part of a plan. They stay on the executors'
+    disks until the session ends or clears its cache, as the job's result is read later.
+    """
     docs = stable(token_documents(spark, data_dir))
+    if keep_counts:
+        features.term_counts(docs).persist(StorageLevel.DISK_ONLY)
     return docs, features.fit_vocabulary(docs)
 
 
@@ -413,7 +421,7 @@ def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs, vocab = _docs_and_vocab(spark, data_dir)
+    docs, vocab = _docs_and_vocab(spark, data_dir, keep_counts=True)
     return features.min_max_scale(features.bag_of_words(docs, vocab), docs.count())
 
 
